@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.operators.cleaning import rejection_counts, standardize_names
-from bazaar.plans.specs import DEFAULT_RUN_TS, FEEDS, SPECS, text_limits
+from bazaar.plans.specs import DEFAULT_RUN_TS, FEEDS, text_limits
 from bazaar.plans.warehouse import Warehouse
 
 
@@ -151,5 +151,3 @@ def validate_feed_schemas(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(
         rows, "feed_name string, missing_columns array<string>, extra_columns array<string>, ok boolean")
 
-
-__all__ = ["SPECS"]

@@ -34,15 +34,25 @@ CALENDAR_END = dt.date(2022, 1, 1)
 
 
 class Warehouse:
-    """All models of one run over the tables in ``root``."""
+    """All models of one run over the tables in ``root``.
+
+    ``history`` is the customer history stored before the run (default: the replay of
+    the archived extracts); ``applied_history`` is an already stored result of applying
+    this run's extract, used instead of applying it again. ``silver_root`` points at
+    stored cleaned tables to read instead of cleaning the feeds again.
+    """
 
     def __init__(self, spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS,
-                 history: DataFrame | None = None):
+                 history: DataFrame | None = None, silver_root: str | None = None,
+                 applied_history: DataFrame | None = None):
         self.spark = spark
         self.root = root
         self.run_ts = run_ts
         self._stored_history = history
+        self.silver_root = silver_root
         self._memo: dict[str, DataFrame] = {}
+        if applied_history is not None:
+            self._memo["history"] = applied_history
 
     def _once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if name not in self._memo:
@@ -55,7 +65,9 @@ class Warehouse:
         return self._once(f"feed:{name}", lambda: read_feed(self.spark, self.root, BRONZE_TABLE[name]))
 
     def silver(self, name: str) -> DataFrame:
-        """Cleaned table of a source name."""
+        """Cleaned table of a source name (read from ``silver_root`` when it was stored)."""
+        if self.silver_root is not None:
+            return self._once(f"silver:{name}", lambda: self.spark.read.parquet(f"{self.silver_root}/{name}"))
         return self._once(f"silver:{name}", lambda: clean(self.feed(name), SPECS[name], self.run_ts))
 
     # ---- intermediate models -----------------------------------------------------
