@@ -112,21 +112,9 @@ class Warehouse:
 
     # ---- customer history --------------------------------------------------------
     def customer_loads(self) -> DataFrame:
-        """Archived extracts cleaned per run: one row per account and run.
-
-        Value rules and the NULL-key drop are those of the customer cleaner; within a
-        run the row from the greatest source file wins, then the usual survivor order.
-        """
-        def build():
-            raw = read_table(self.spark, self.root, "customer_extracts")
-            typed = typed_feed(raw.withColumn(LINEAGE_FILE, F.col("source_file")), CUSTOMERS, None,
-                               run_ts_column="run_ts")
-            typed = typed.where(Required(("customer_id", "customer_unique_id")).keep())
-            order = [F.col(LINEAGE_FILE).desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in CUSTOMER_TRACKED]
-            w = Window.partitionBy("customer_id", LINEAGE_TIME).orderBy(*order)
-            return (typed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-                    .select("customer_id", *CUSTOMER_TRACKED, LINEAGE_TIME, LINEAGE_FILE))
-        return self._once("customer_loads", build)
+        """Archived extracts cleaned per run: one row per account and run (see :func:`customer_loads_of`)."""
+        return self._once("customer_loads", lambda: customer_loads_of(
+            read_table(self.spark, self.root, "customer_extracts")))
 
     def dedupe_customer_loads(self) -> DataFrame:
         return self.customer_loads().select(
@@ -288,3 +276,19 @@ class Warehouse:
             "int_order_items_enriched": self.enrich_order_items(),
         }
 
+
+
+def customer_loads_of(raw: DataFrame) -> DataFrame:
+    """Clean archived customer extracts (columns of the feed plus ``run_ts``, ``source_file``).
+
+    Value rules and the NULL-key drop are those of the customer cleaner; load time and
+    file come from the extract. Within a run the row from the greatest source file wins,
+    then the usual survivor order. The window is per account and run, so it spans at
+    most one row per file of that run.
+    """
+    typed = typed_feed(raw.withColumn(LINEAGE_FILE, F.col("source_file")), CUSTOMERS, None, run_ts_column="run_ts")
+    typed = typed.where(Required(("customer_id", "customer_unique_id")).keep())
+    order = [F.col(LINEAGE_FILE).desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in CUSTOMER_TRACKED]
+    w = Window.partitionBy("customer_id", LINEAGE_TIME).orderBy(*order)
+    return (typed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+            .select("customer_id", *CUSTOMER_TRACKED, LINEAGE_TIME, LINEAGE_FILE))
