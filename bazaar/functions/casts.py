@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 # An optional sign, digits, and an optional '.' fraction that is cut off.
-INT_TEXT = r"^([+-]?[0-9]+)(\.[0-9]*)?$"
+INT_TEXT = r"^([+-]?[0-9]+)(\.[0-9]*)?\z"
 # Plain decimal text, optionally with an exponent; no spaces, commas or words.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# The one accepted timestamp layout: yyyy-MM-dd HH:mm:ss.
-TIMESTAMP_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# The one accepted timestamp layout: yyyy-MM-dd HH:mm:ss. Patterns end in \z, not $,
+# because $ would also match before a trailing line break.
+TIMESTAMP_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 

@@ -48,7 +48,7 @@ def read_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> Dat
     else:
         parent, name = path.rstrip("/").rsplit("/", 1)
         df = reader.option("pathGlobFilter", name).parquet(parent)
-    return df.withColumn("source_file_name", F.col("_metadata.file_path"))
+    return df.withColumn("source_file_name", F.col("_metadata.file_name"))
 
 
 class VersionedTable:
