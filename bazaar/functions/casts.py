@@ -3,66 +3,107 @@
 Feeds arrive as text. Every parser here returns NULL for text it does not accept
 instead of failing the job, and each accepts exactly one documented form, so the
 result does not depend on ANSI mode or on how lenient Spark's own casts are.
+
+The rules are written as Spark SQL expressions over a column name (``*_sql``) and
+wrapped as Columns; a wide projection of many rules is then one ``selectExpr`` call,
+parsed inside the JVM, instead of hundreds of small expression-building calls.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
-# An optional sign, digits, and an optional '.' fraction that is cut off.
+# An optional sign, digits, and an optional '.' fraction that is cut off. Patterns end
+# in \z, not $, because $ would also match before a trailing line break.
 INT_TEXT = r"^([+-]?[0-9]+)(\.[0-9]*)?\z"
 # Plain decimal text, optionally with an exponent; no spaces, commas or words.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-# The one accepted timestamp layout: yyyy-MM-dd HH:mm:ss. Patterns end in \z, not $,
-# because $ would also match before a trailing line break.
-TIMESTAMP_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
-TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
-
+# The one accepted timestamp layout: yyyy-MM-dd HH:mm:ss.
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+# Whitespace that normalized text collapses: space, tab, LF, VT, FF, CR.
+WHITESPACE_RUN = "[ \t\n\u000b\u000c\r]+"
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
 
+def quote(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
 
-def trim_spaces(c: Column | str) -> Column:
-    """Remove leading and trailing U+0020 spaces only; tabs and line breaks stay."""
-    return F.trim(_col(c))
 
+def sql_string(text: str) -> str:
+    """A Python string as a Spark SQL string literal."""
+    out = []
+    for ch in text:
+        if ch == "\\":
+            out.append("\\\\")
+        elif ch == "'":
+            out.append("\\'")
+        elif ord(ch) < 32:
+            out.append(f"\\u{ord(ch):04x}")
+        else:
+            out.append(ch)
+    return "'" + "".join(out) + "'"
 
-def normalize_text(c: Column | str) -> Column:
-    """Trim spaces, then turn every whitespace run (space, tab, CR, LF, FF, VT) into one space.
 
-    Trimming comes first, so an edge tab or newline leaves an edge space.
-    """
-    return F.regexp_replace(F.trim(_col(c)), r"[ \t\n\x0B\f\r]+", " ")
+def trim_sql(x: str) -> str:
+    """Remove leading and trailing U+0020 spaces only; tabs and line breaks stay."""
+    return f"trim({x})"
 
 
-def cast_string(c: Column | str) -> Column:
-    return _col(c).cast("string")
+def normalize_sql(x: str) -> str:
+    """Trim spaces, then turn every whitespace run into one space (edge tabs leave a space)."""
+    return f"regexp_replace(trim({x}), {sql_string(WHITESPACE_RUN)}, ' ')"
 
 
-def cast_int(c: Column | str) -> Column:
+def int_sql(x: str) -> str:
     """Integer part of signed decimal text ('1.5' -> 1, '01' -> 1); anything else or overflow -> NULL."""
-    c = _col(c)
-    whole = F.regexp_extract(c, INT_TEXT, 1)
-    return F.when(c.rlike(INT_TEXT), whole.try_cast("int"))
+    return (f"CASE WHEN {x} RLIKE {sql_string(INT_TEXT)} "
+            f"THEN try_cast(regexp_extract({x}, {sql_string('^([+-]?[0-9]+)')}, 1) AS INT) END")
 
 
-def cast_decimal(c: Column | str, precision: int = 12, scale: int = 2) -> Column:
+def decimal_sql(x: str, precision: int = 12, scale: int = 2) -> str:
     """Decimal text (exponent allowed) rounded half up; bad text or overflow -> NULL."""
-    c = _col(c)
-    return F.when(c.rlike(DECIMAL_TEXT), c.try_cast(DecimalType(precision, scale)))
+    return f"CASE WHEN {x} RLIKE {sql_string(DECIMAL_TEXT)} THEN try_cast({x} AS DECIMAL({precision},{scale})) END"
 
 
-def parse_timestamp(c: Column | str) -> Column:
+def timestamp_sql(x: str) -> str:
     """``yyyy-MM-dd HH:mm:ss`` naming a real date and time -> timestamp_ntz, else NULL.
 
     The fields are validated by ``try_make_timestamp_ntz`` (February 30 or hour 24 give
-    NULL); a seconds field of 60 is rejected explicitly because that function would
-    roll it into the next minute.
+    NULL); a seconds field of 60 is rejected explicitly because that function would roll
+    it into the next minute.
     """
-    c = _col(c)
-    part = [F.regexp_extract(c, TIMESTAMP_TEXT, i).try_cast("int") for i in range(1, 7)]
-    made = F.try_make_timestamp_ntz(part[0], part[1], part[2], part[3], part[4], part[5])
-    return F.when(c.rlike(TIMESTAMP_TEXT) & (part[5] < 60), made)
+    part = [f"try_cast(substr({x}, {start}, {length}) AS INT)"
+            for start, length in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
+    return (f"CASE WHEN {x} RLIKE {sql_string(TIMESTAMP_TEXT)} AND {part[5]} < 60 "
+            f"THEN try_make_timestamp_ntz({', '.join(part)}) END")
+
+
+def _wrap(builder, c: str | Column, *args) -> Column:
+    if isinstance(c, Column):
+        raise TypeError("pass the column name; these rules are built as SQL expressions")
+    return F.expr(builder(quote(c), *args))
+
+
+def trim_spaces(c: str) -> Column:
+    return _wrap(trim_sql, c)
+
+
+def normalize_text(c: str) -> Column:
+    return _wrap(normalize_sql, c)
+
+
+def cast_string(c: str) -> Column:
+    return F.col(c).cast("string")
+
+
+def cast_int(c: str) -> Column:
+    return _wrap(int_sql, c)
+
+
+def cast_decimal(c: str, precision: int = 12, scale: int = 2) -> Column:
+    return _wrap(decimal_sql, c, precision, scale)
+
+
+def parse_timestamp(c: str) -> Column:
+    return _wrap(timestamp_sql, c)

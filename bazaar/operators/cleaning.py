@@ -21,25 +21,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, StringType, TimestampNTZType
 
 from bazaar.functions.casts import (
-    cast_decimal,
-    cast_int,
-    normalize_text,
-    parse_timestamp,
-    trim_spaces,
+    decimal_sql,
+    int_sql,
+    normalize_sql,
+    quote,
+    sql_string,
+    timestamp_sql,
+    trim_sql,
 )
 
 LINEAGE_TIME = "ingestion_timestamp"
 LINEAGE_FILE = "source_file_name"
 
-# Value rules: name -> (converter of the trimmed text, Spark type of the result)
+# Value rules: name -> (SQL of the rule over the raw text, Spark type of the result).
+# Every rule first trims U+0020 spaces from both ends.
 RULES = {
-    "text": (lambda c: c, StringType()),
-    "lower": (F.lower, StringType()),
-    "upper": (F.upper, StringType()),
-    "normalize": (normalize_text, StringType()),
-    "int": (cast_int, IntegerType()),
-    "decimal": (cast_decimal, DecimalType(12, 2)),
-    "timestamp": (parse_timestamp, TimestampNTZType()),
+    "text": (lambda x: trim_sql(x), StringType()),
+    "lower": (lambda x: f"lower({trim_sql(x)})", StringType()),
+    "upper": (lambda x: f"upper({trim_sql(x)})", StringType()),
+    "normalize": (normalize_sql, StringType()),
+    "int": (lambda x: int_sql(trim_sql(x)), IntegerType()),
+    "decimal": (lambda x: decimal_sql(trim_sql(x)), DecimalType(12, 2)),
+    "timestamp": (lambda x: timestamp_sql(trim_sql(x)), TimestampNTZType()),
 }
 
 
@@ -49,11 +52,11 @@ class Required:
     columns: tuple[str, ...]
     reason: str = "required_null"
 
+    def keep_sql(self) -> str:
+        return " AND ".join(f"{quote(c)} IS NOT NULL" for c in self.columns)
+
     def keep(self) -> Column:
-        cond = F.lit(True)
-        for c in self.columns:
-            cond = cond & F.col(c).isNotNull()
-        return cond
+        return F.expr(self.keep_sql())
 
 
 @dataclass(frozen=True)
@@ -62,11 +65,11 @@ class NonNegative:
     columns: tuple[str, ...]
     reason: str = "negative_value"
 
+    def keep_sql(self) -> str:
+        return " AND ".join(f"coalesce({quote(c)} >= 0, true)" for c in self.columns)
+
     def keep(self) -> Column:
-        cond = F.lit(True)
-        for c in self.columns:
-            cond = cond & F.coalesce(F.col(c) >= 0, F.lit(True))
-        return cond
+        return F.expr(self.keep_sql())
 
 
 @dataclass(frozen=True)
@@ -77,8 +80,11 @@ class Between:
     high: int
     reason: str = "score_out_of_range"
 
+    def keep_sql(self) -> str:
+        return f"coalesce({quote(self.column)} BETWEEN {self.low} AND {self.high}, false)"
+
     def keep(self) -> Column:
-        return F.coalesce(F.col(self.column).between(self.low, self.high), F.lit(False))
+        return F.expr(self.keep_sql())
 
 
 @dataclass(frozen=True)
@@ -128,7 +134,8 @@ def standardize_names(df: DataFrame) -> DataFrame:
 def trim_strings(df: DataFrame) -> DataFrame:
     """Trim U+0020 spaces from both ends of every string column in one projection."""
     string_cols = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
-    return df.select([trim_spaces(F.col(c)).alias(c) if c in string_cols else F.col(c) for c in df.columns])
+    return df.selectExpr(*[f"{trim_sql(quote(c))} AS {quote(c)}" if c in string_cols else quote(c)
+                           for c in df.columns])
 
 
 def keep_first(df: DataFrame, keys: list[str] | tuple[str, ...], order: list[str] | None = None) -> DataFrame:
@@ -141,15 +148,14 @@ def keep_first(df: DataFrame, keys: list[str] | tuple[str, ...], order: list[str
     rest = [c for c in df.columns if c not in keys]
     order = list(order) if order is not None else rest
     payload = [c for c in rest if c not in order]
-    packed = F.struct(
-        *[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")).alias(f"o{i}") for i, c in enumerate(order)],
-        *[F.col(c).alias(f"p{i}") for i, c in enumerate(payload)],
-    )
-    agg = df.groupBy(*keys).agg(F.min(packed).alias("_first"))
-    out = {c: F.col(c) for c in keys}
-    out.update({c: F.col(f"_first.o{i}.v").alias(c) for i, c in enumerate(order)})
-    out.update({c: F.col(f"_first.p{i}").alias(c) for i, c in enumerate(payload)})
-    return agg.select([out[c] for c in df.columns])
+    fields = [f"named_struct('n', {quote(c)} IS NULL, 'v', {quote(c)}) AS o{i}" for i, c in enumerate(order)]
+    fields += [f"{quote(c)} AS p{i}" for i, c in enumerate(payload)]
+    packed = F.expr(f"min(struct({', '.join(fields)}))").alias("_first")
+    agg = df.groupBy(*keys).agg(packed)
+    out = {c: quote(c) for c in keys}
+    out.update({c: f"_first.o{i}.v AS {quote(c)}" for i, c in enumerate(order)})
+    out.update({c: f"_first.p{i} AS {quote(c)}" for i, c in enumerate(payload)})
+    return agg.selectExpr(*[out[c] for c in df.columns])
 
 
 def typed_feed(df: DataFrame, spec: FeedSpec, run_ts: dt.datetime | None,
@@ -165,20 +171,20 @@ def typed_feed(df: DataFrame, spec: FeedSpec, run_ts: dt.datetime | None,
     present = set(df.columns)
     cols = []
     for name, rule in spec.columns:
-        convert, dtype = RULES[rule]
+        build, dtype = RULES[rule]
         if name in present:
-            cols.append(convert(trim_spaces(F.col(name).cast("string"))).cast(dtype).alias(name))
+            cols.append(f"CAST({build(f'CAST({quote(name)} AS STRING)')} AS {dtype.simpleString()}) AS {quote(name)}")
         else:
-            cols.append(F.lit(None).cast(dtype).alias(name))
+            cols.append(f"CAST(NULL AS {dtype.simpleString()}) AS {quote(name)}")
     if run_ts_column is not None:
-        cols.append(F.col(run_ts_column).cast(TimestampNTZType()).alias(LINEAGE_TIME))
+        cols.append(f"CAST({quote(run_ts_column)} AS TIMESTAMP_NTZ) AS {LINEAGE_TIME}")
     else:
-        cols.append(F.lit(run_ts).cast(TimestampNTZType()).alias(LINEAGE_TIME))
+        cols.append(f"CAST({sql_string(run_ts.isoformat(sep=' '))} AS TIMESTAMP_NTZ) AS {LINEAGE_TIME}")
     if LINEAGE_FILE in present:
-        cols.append(F.col(LINEAGE_FILE).cast("string").alias(LINEAGE_FILE))
+        cols.append(f"CAST({quote(LINEAGE_FILE)} AS STRING) AS {LINEAGE_FILE}")
     else:
-        cols.append(F.lit(None).cast("string").alias(LINEAGE_FILE))
-    return df.select(cols)
+        cols.append(f"CAST(NULL AS STRING) AS {LINEAGE_FILE}")
+    return df.selectExpr(*cols)
 
 
 def apply_steps(typed: DataFrame, spec: FeedSpec) -> DataFrame:

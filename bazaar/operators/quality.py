@@ -3,15 +3,20 @@
 * not_null: rows whose column is NULL. All not_null rules of one table are counted in a
   single aggregation pass.
 * unique: distinct non-NULL values that occur more than once.
-* relationships: child rows whose non-NULL value has no equal parent value, as a left
-  anti join (no pairs are formed).
+* relationships: child rows whose non-NULL value has no equal parent value (anti join).
+
+Rules of the same kind are evaluated together: each rule's values are tagged with the
+rule's number and unioned, so all unique rules share one aggregation and all
+relationship rules one anti join on (rule, value), instead of one shuffle per rule.
+Values are compared as text, which is exact for the key types involved (text ids,
+integer keys, dates).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 NOT_NULL, UNIQUE, RELATIONSHIPS = "not_null", "unique", "relationships"
@@ -30,6 +35,23 @@ class Rule:
         return f"{self.parent_model}.{self.parent_column}" if self.parent_model else None
 
 
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _tagged(df: DataFrame, rule_id: int, column: str) -> DataFrame:
+    return (df.select(F.lit(rule_id).alias("_rule"), F.col(column).cast("string").alias("_v"))
+            .where(F.col("_v").isNotNull()))
+
+
+def _rule_table(spark: SparkSession, rules: list[tuple[int, Rule]]) -> DataFrame:
+    rows = [(i, r.model, r.column, r.check, r.parent) for i, r in rules]
+    return spark.createDataFrame(rows, "_rule int, model string, column_name string, check_name string, parent string")
+
+
 def null_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     """``column_name, failures`` for each column: rows where it is NULL (one pass)."""
     agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(columns)])
@@ -38,43 +60,47 @@ def null_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     return agg.select(F.inline(pairs))
 
 
-def repeated_values(df: DataFrame, column: str) -> DataFrame:
-    """``value, occurrences`` for every non-NULL value occurring more than once."""
-    return (df.select(F.col(column).alias("v")).where(F.col("v").isNotNull())
-            .groupBy("v").agg(F.count(F.lit(1)).alias("occurrences"))
-            .where(F.col("occurrences") > 1)
-            .select(F.col("v").cast("string").alias("value"), F.col("occurrences").cast("bigint")))
+def repeated_values(models: dict[str, DataFrame], rules: list[tuple[int, Rule]]) -> DataFrame:
+    """``_rule, value, occurrences`` for every non-NULL value occurring more than once."""
+    values = _union([_tagged(models[r.model], i, r.column) for i, r in rules])
+    return (values.groupBy("_rule", "_v").agg(F.count(F.lit(1)).cast("bigint").alias("occurrences"))
+            .where(F.col("occurrences") > 1).select("_rule", F.col("_v").alias("value"), "occurrences"))
+
 
+def orphan_values(models: dict[str, DataFrame], rules: list[tuple[int, Rule]]) -> DataFrame:
+    """``_rule, value`` of every child row whose non-NULL value matches no parent value."""
+    children = _union([_tagged(models[r.model], i, r.column) for i, r in rules])
+    parents = _union([_tagged(models[r.parent_model], i, r.parent_column) for i, r in rules]).distinct()
+    return children.join(parents, ["_rule", "_v"], "left_anti").select("_rule", F.col("_v").alias("value"))
 
-def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Child rows whose non-NULL ``column`` matches no parent value."""
-    keys = parent.select(F.col(parent_column).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
-    return (child.where(F.col(column).isNotNull())
-            .join(keys, F.col(column) == F.col("_pk"), "left_anti"))
+
+def per_rule_counts(spark: SparkSession, rules: list[tuple[int, Rule]], failing: DataFrame,
+                    name: str) -> DataFrame:
+    """One row per rule with the number of failing rows (zero included)."""
+    counts = failing.groupBy("_rule").agg(F.count(F.lit(1)).cast("bigint").alias(name))
+    return (_rule_table(spark, rules).join(counts, "_rule", "left")
+            .withColumn(name, F.coalesce(F.col(name), F.lit(0).cast("bigint"))))
 
 
 def evaluate(models: dict[str, DataFrame], rules: list[Rule]) -> DataFrame:
     """``model, column_name, check_name, failures, passed`` for every rule."""
+    spark = next(iter(models.values())).sparkSession
+    numbered = list(enumerate(rules))
     parts: list[DataFrame] = []
     by_model: dict[str, list[str]] = {}
-    for r in rules:
+    for _, r in numbered:
         if r.check == NOT_NULL:
             by_model.setdefault(r.model, []).append(r.column)
     for model, columns in by_model.items():
         parts.append(null_counts(models[model], columns)
                      .select(F.lit(model).alias("model"), "column_name",
                              F.lit(NOT_NULL).alias("check_name"), "failures"))
-    for r in rules:
-        if r.check == UNIQUE:
-            failing = repeated_values(models[r.model], r.column).agg(F.count(F.lit(1)).alias("failures"))
-        elif r.check == RELATIONSHIPS:
-            failing = orphans(models[r.model], r.column, models[r.parent_model], r.parent_column).agg(
-                F.count(F.lit(1)).alias("failures"))
-        else:
-            continue
-        parts.append(failing.select(F.lit(r.model).alias("model"), F.lit(r.column).alias("column_name"),
-                                    F.lit(r.check).alias("check_name"), F.col("failures").cast("bigint")))
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
-    return report.withColumn("passed", F.col("failures") == 0)
+    unique = [(i, r) for i, r in numbered if r.check == UNIQUE]
+    if unique:
+        parts.append(per_rule_counts(spark, unique, repeated_values(models, unique), "failures")
+                     .select("model", "column_name", "check_name", "failures"))
+    related = [(i, r) for i, r in numbered if r.check == RELATIONSHIPS]
+    if related:
+        parts.append(per_rule_counts(spark, related, orphan_values(models, related), "failures")
+                     .select("model", "column_name", "check_name", "failures"))
+    return _union(parts).withColumn("passed", F.col("failures") == 0)

@@ -11,8 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.operators.quality import NOT_NULL, RELATIONSHIPS, UNIQUE, Rule, evaluate, orphans, repeated_values
+from bazaar.operators.quality import (
+    NOT_NULL,
+    RELATIONSHIPS,
+    UNIQUE,
+    Rule,
+    evaluate,
+    orphan_values,
+    per_rule_counts,
+    repeated_values,
+)
 from bazaar.plans.warehouse import Warehouse
+from bazaar.session import fresh_location
 
 
 def _nn(model: str, *columns: str) -> list[Rule]:
@@ -107,17 +117,17 @@ def quality_report_of(models: dict[str, DataFrame]) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """Evaluate every assertion over freshly built and stored models and store the report.
+    """Evaluate every assertion over the warehouse models and store the report.
 
-    The models are written once and read back, so the 112 rules scan stored tables
-    instead of each recomputing the warehouse; the report is stored next to them.
+    Each model is stored once in the shared checkpoint folder as it is built, so the 112
+    rules scan stored tables instead of each re-deriving the warehouse; the report is
+    written next to them and read back.
     """
-    from bazaar.plans.runs import materialize_warehouse
-
-    stored, location = materialize_warehouse(spark, root)
-    report = quality_report_of(stored)
-    report.write.parquet(f"{location}/quality_report")
-    return spark.read.parquet(f"{location}/quality_report")
+    wh = Warehouse(spark, root, stored_models=True)
+    report = quality_report_of(warehouse_models(wh))
+    location = fresh_location(spark, "quality-report")
+    report.write.parquet(location)
+    return spark.read.parquet(location)
 
 
 # Cleaned tables are named by their feed in the listings below.
@@ -161,28 +171,23 @@ def _named_models(wh: Warehouse) -> dict[str, DataFrame]:
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
     """Every value breaking a uniqueness rule, with its number of occurrences."""
-    models = _named_models(Warehouse(spark, root))
-    parts = [repeated_values(models[m], c).select(F.lit(m).alias("model"), F.lit(c).alias("column_name"),
-                                                  "value", "occurrences") for m, c in UNIQUE_RULES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    wh = Warehouse(spark, root, stored_models=True)
+    rules = [(i, Rule(m, c, UNIQUE)) for i, (m, c) in enumerate(UNIQUE_RULES)]
+    repeated = repeated_values(_named_models(wh), rules)
+    names = spark.createDataFrame([(i, r.model, r.column) for i, r in rules],
+                                  "_rule int, model string, column_name string")
+    return repeated.join(names, "_rule").select("model", "column_name", "value", "occurrences")
 
 
 def check_relationships(spark: SparkSession, root: str) -> DataFrame:
     """Orphan child rows per parent-child rule (25 rules, zero rows when a rule passes)."""
-    models = _named_models(Warehouse(spark, root))
-    parts = []
-    for model, column, parent in RELATIONSHIP_RULES:
+    models = _named_models(Warehouse(spark, root, stored_models=True))
+    rules = []
+    for i, (model, column, parent) in enumerate(RELATIONSHIP_RULES):
         pm, pc = parent.split(".")
-        n = orphans(models[model], column, models[pm], pc).agg(F.count(F.lit(1)).alias("orphan_rows"))
-        parts.append(n.select(F.lit(model).alias("model"), F.lit(column).alias("column_name"),
-                              F.lit(parent).alias("parent"), F.col("orphan_rows").cast("bigint")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        rules.append((i, Rule(model, column, RELATIONSHIPS, pm, pc)))
+    counts = per_rule_counts(spark, rules, orphan_values(models, rules), "orphan_rows")
+    return counts.select("model", "column_name", "parent", "orphan_rows")
 
 
 TIMELINE_RULES = (

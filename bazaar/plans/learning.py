@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from bazaar.plans.analytics import customer_purchasing_of
 from bazaar.plans.warehouse import Warehouse
-from bazaar.session import checkpoint_root
+from bazaar.session import stored_copy
 
 SEED = 7
 
@@ -36,8 +36,7 @@ def stored(df: DataFrame) -> DataFrame:
     Estimators scan their input several times (indexers, then every boosting round);
     without this each scan would rebuild the warehouse plan from the raw feeds.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return stored_copy(df, "examples")
 
 
 def order_features(wh: Warehouse) -> DataFrame:

@@ -25,6 +25,7 @@ from bazaar.operators.history import VALID_FROM, VALID_TO, scd2_apply, scd2_repl
 from bazaar.operators.lookups import attach, lookup_current, lookup_key
 from bazaar.operators.ranking import enumerate_values
 from bazaar.plans.specs import BRONZE_TABLE, CUSTOMERS, DEFAULT_RUN_TS, ORDER_TIMESTAMPS, PRODUCT_MEASURES, SPECS
+from bazaar.session import stored_copy
 from bazaar.sources.tables import read_feed, read_table
 
 CUSTOMER_KEYS = ["customer_id"]
@@ -40,23 +41,33 @@ class Warehouse:
     the archived extracts); ``applied_history`` is an already stored result of applying
     this run's extract, used instead of applying it again. ``silver_root`` points at
     stored cleaned tables to read instead of cleaning the feeds again.
+
+    With ``stored_models`` every model is written as Parquet to the shared checkpoint
+    folder when first built and read from there afterwards. Queries that
+    combine many models (the data assertions) then plan and run over stored tables
+    instead of re-deriving each model from the raw feeds in every branch.
     """
 
     def __init__(self, spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS,
                  history: DataFrame | None = None, silver_root: str | None = None,
-                 applied_history: DataFrame | None = None):
+                 applied_history: DataFrame | None = None, stored_models: bool = False):
         self.spark = spark
         self.root = root
         self.run_ts = run_ts
         self._stored_history = history
         self.silver_root = silver_root
         self._memo: dict[str, DataFrame] = {}
+        self.stored_models = stored_models
         if applied_history is not None:
             self._memo["history"] = applied_history
 
     def _once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if name not in self._memo:
-            self._memo[name] = build()
+            df = build()
+            if self.stored_models and not name.startswith("feed:"):
+                df = stored_copy(df, name.replace(":", "-").strip("_"))
+
+            self._memo[name] = df
         return self._memo[name]
 
     # ---- feeds and silver tables -------------------------------------------------
@@ -104,11 +115,11 @@ class Warehouse:
 
     def enrich_order_items(self) -> DataFrame:
         """Every cleaned line once, with its order, categories, seller and line total."""
-        return self._items_joined().select(
+        return self._once("enrich_order_items", lambda: self._items_joined().select(
             "order_id", "order_item_id", "customer_id", "order_status", *ORDER_TIMESTAMPS,
             "product_id", "product_category_name", "product_category_name_english",
             "seller_id", "seller_zip_code_prefix", "seller_city", "seller_state",
-            "shipping_limit_date", "price", "freight_value", "total_item_value", LINEAGE_TIME, LINEAGE_FILE)
+            "shipping_limit_date", "price", "freight_value", "total_item_value", LINEAGE_TIME, LINEAGE_FILE))
 
     # ---- customer history --------------------------------------------------------
     def customer_loads(self) -> DataFrame:
@@ -117,10 +128,10 @@ class Warehouse:
             read_table(self.spark, self.root, "customer_extracts")))
 
     def dedupe_customer_loads(self) -> DataFrame:
-        return self.customer_loads().select(
+        return self._once("dedupe_customer_loads", lambda: self.customer_loads().select(
             "customer_id", *CUSTOMER_TRACKED, LINEAGE_TIME,
             F.col(LINEAGE_TIME).cast("date").alias("record_effective_date"), LINEAGE_FILE,
-            attribute_hash(*CUSTOMER_TRACKED).alias("customer_attr_hash"))
+            attribute_hash(*CUSTOMER_TRACKED).alias("customer_attr_hash")))
 
     def replayed_history(self) -> DataFrame:
         """History rebuilt from the archived extracts, applied in run order."""

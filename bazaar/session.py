@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -117,3 +117,15 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
     reader.close()
     return "\n".join(lines)
 
+
+
+def stored_copy(df: DataFrame, label: str = "stored") -> DataFrame:
+    """Write ``df`` once as Parquet below the shared checkpoint folder and read it back.
+
+    This cuts the lineage (later plans start from the stored files, and a lost executor
+    does not force a recomputation from the raw feeds) at the cost of one write job.
+    """
+    spark = df.sparkSession
+    location = fresh_location(spark, label)
+    df.write.parquet(location)
+    return spark.read.parquet(location)
