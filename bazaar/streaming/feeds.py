@@ -167,13 +167,16 @@ def low_score_alerts(silver_reviews: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def stream_customer_history(spark: SparkSession, source: str, history_root: str, checkpoint: str,
-                            prepare, keys: list[str], tracked: list[str], files_per_batch: int = 1) -> DataFrame:
+                            prepare, keys: list[str], tracked: list[str], files_per_batch: int = 1,
+                            source_complete: bool = True) -> DataFrame:
     """Apply archived full extracts arriving as a stream, one run at a time, each once.
 
-    Rows are staged per batch; a run is applied when rows of a later run have arrived
-    (runs land in run order) or when the stream has been consumed. ``prepare`` turns a
-    run's staged raw rows into its extract (one row per key). Applied runs are recorded
-    next to the versioned history, so a restart resumes at the next unapplied run.
+    Rows are staged per batch; a run is applied once rows of a later run have arrived
+    (runs land in run order). The latest run is applied at the end only when
+    ``source_complete`` says no more of its rows can arrive; otherwise it waits for the
+    next start. ``prepare`` turns a run's staged raw rows into its extract (one row per
+    key). Applied runs are recorded next to the versioned history, so a restart resumes
+    at the next unapplied run and never applies a run twice or in part.
     """
     staged_root = f"{history_root}/staged"
     history = VersionedTable(spark, f"{history_root}/versions")
@@ -217,5 +220,9 @@ def stream_customer_history(spark: SparkSession, source: str, history_root: str,
     query = (raw.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    apply_runs(None)
-    return spark.read.parquet(history.current())
+    if source_complete:
+        apply_runs(None)
+    current = history.current()
+    if current is None:
+        return spark.createDataFrame([], raw.schema)
+    return spark.read.parquet(current)
