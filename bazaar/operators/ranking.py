@@ -31,7 +31,7 @@ def top_n(df: DataFrame, group: list[str], order: list[Column], n: int, rank: st
     return df.withColumn(rank, F.row_number().over(w).cast("int")).where(F.col(rank) <= n)
 
 
-def rank_counts(df: DataFrame, value: str, buckets: int = 64) -> DataFrame:
+def rank_counts(df: DataFrame, value: str, buckets: int | None = None) -> DataFrame:
     """Exact ``value, below, equal, total`` for every distinct non-NULL value of a column.
 
     ``below`` counts rows with a strictly smaller value, ``equal`` rows with this value and
@@ -40,6 +40,8 @@ def rank_counts(df: DataFrame, value: str, buckets: int = 64) -> DataFrame:
     partitioned: running counts are computed inside each range and offset by the sizes of
     the ranges before it, so no single task ever orders the whole column.
     """
+    if buckets is None:
+        buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("equal"))
     ranged = counts.repartitionByRange(buckets, value).withColumn("_part", F.spark_partition_id())
     inside = Window.partitionBy("_part").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)

@@ -16,6 +16,7 @@ from pyspark.sql.types import DecimalType
 
 from bazaar.operators.ranking import rank_counts, top_n
 from bazaar.plans.warehouse import Warehouse
+from bazaar.session import stored_copy
 
 REFERENCE_DAY = dt.date(2018, 11, 1)
 LOW_SCORE = 2
@@ -143,15 +144,16 @@ def rfm_scores(spark: SparkSession, root: str, today: dt.date = REFERENCE_DAY) -
     """Recency, frequency and monetary value per person with 1-5 scores by exact rank.
 
     Scores come from exact per-value rank counts (see ``rank_counts``), which stay
-    distributed however many people there are; ties share a score.
+    distributed however many people there are; ties share a score. The per-person table
+    is stored once, because each of the three rankings scans it several times.
     """
     people = customer_purchasing_of(Warehouse(spark, root)).where(F.col("last_purchase").isNotNull())
-    rfm = people.select(
+    rfm = stored_copy(people.select(
         "customer_unique_id",
         F.datediff(F.lit(today), F.to_date("last_purchase")).cast("int").alias("recency_days"),
         F.col("orders").cast("bigint").alias("frequency"),
         F.col("spend").alias("monetary"),
-    )
+    ), "rfm")
     r = _score(rank_counts(rfm, "recency_days"), "recency_days", False, "r_score")
     f = _score(rank_counts(rfm, "frequency"), "frequency", True, "f_score")
     m = _score(rank_counts(rfm, "monetary"), "monetary", True, "m_score")

@@ -62,13 +62,13 @@ def approx_top_products(spark: SparkSession, root: str, share: float = 0.01) ->
     """Products on at least ``share`` of all cleaned lines, with their line counts.
 
     Counts are exact (partial aggregation per partition, then a shuffle of one row per
-    product and partition); the total is a one-row aggregate joined on a constant key.
+    product and partition). The line total is computed first as one number and used as a
+    literal threshold.
     """
     lines = Warehouse(spark, root).silver("order_items")
+    total = lines.count()
     per_product = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    total = lines.agg(F.count(F.lit(1)).alias("total")).withColumn("_k", F.lit(0))
-    joined = per_product.withColumn("_k", F.lit(0)).join(F.broadcast(total), "_k")
-    return joined.where(F.col("n") >= F.col("total") * share).select(
+    return per_product.where(F.col("n") >= F.lit(total * share)).select(
         "product_id", F.col("n").cast("double").alias("lines_estimate"))
 
 
@@ -85,7 +85,8 @@ def category_basket_pairs(spark: SparkSession, root: str) -> DataFrame:
 
     Each order is first reduced to its distinct categories, so the pairs of one order are
     bounded by the number of categories (a closed, small domain) however many lines the
-    order has; pairs are then counted with map-side combining.
+    order has; pairs are then counted with map-side combining. The number of baskets is
+    computed first as one number.
     """
     baskets = category_baskets(Warehouse(spark, root))
     a = baskets.select("order_id", F.col("category").alias("cat_a"))
@@ -93,11 +94,10 @@ def category_basket_pairs(spark: SparkSession, root: str) -> DataFrame:
     pairs = a.join(b, "order_id").where(F.col("cat_a") < F.col("cat_b")).groupBy("cat_a", "cat_b").agg(
         F.count(F.lit(1)).alias("orders"))
     singles = baskets.groupBy("category").agg(F.count(F.lit(1)).alias("n_cat"))
-    n = baskets.agg(F.count_distinct("order_id").alias("n")).withColumn("_k", F.lit(0))
+    n = baskets.select("order_id").distinct().count()
     out = (pairs.join(singles.select(F.col("category").alias("cat_a"), F.col("n_cat").alias("n_a")), "cat_a")
-           .join(singles.select(F.col("category").alias("cat_b"), F.col("n_cat").alias("n_b")), "cat_b")
-           .withColumn("_k", F.lit(0)).join(F.broadcast(n), "_k"))
-    lift = (F.col("orders").cast("double") * F.col("n")) / (F.col("n_a").cast("double") * F.col("n_b"))
+           .join(singles.select(F.col("category").alias("cat_b"), F.col("n_cat").alias("n_b")), "cat_b"))
+    lift = (F.col("orders").cast("double") * F.lit(float(n))) / (F.col("n_a").cast("double") * F.col("n_b"))
     return out.select("cat_a", "cat_b", F.col("orders").cast("bigint"), lift.alias("lift"))
 
 

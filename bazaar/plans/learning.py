@@ -200,9 +200,11 @@ def forecast_category_revenue(spark: SparkSession, root: str, months: int = 12)
     monthly = lines.groupBy(F.col("product_category_name_english").alias("category_english"),
                             month_ix.alias("m")).agg(
         F.coalesce(F.sum("total_item_value"), F.lit(0)).cast("double").alias("revenue"))
-    last = monthly.agg(F.max("m").alias("last_m")).withColumn("_k", F.lit(0))
-    recent = (monthly.withColumn("_k", F.lit(0)).join(F.broadcast(last), "_k")
-              .where(F.col("m") > F.col("last_m") - months))
+    last_m = monthly.agg(F.max("m")).collect()[0][0]
+    if last_m is None:
+        return spark.createDataFrame([], "category_english string, forecast_month date, forecast_revenue double, "
+                                         "history_months int")
+    recent = monthly.where(F.col("m") > last_m - months).withColumn("last_m", F.lit(last_m))
     fit = recent.groupBy("category_english", "last_m").agg(
         F.count(F.lit(1)).cast("double").alias("n"), F.sum("m").cast("double").alias("sx"),
         F.sum("revenue").alias("sy"), F.sum(F.col("m") * F.col("revenue")).alias("sxy"),

@@ -102,12 +102,13 @@ def land_bronze(spark: SparkSession, root: str, bronze_root: str) -> DataFrame:
         target = f"{bronze_root}/{spec.name}"
         land_feed(source, target)
         landed = read_landed(spark, target).drop("source_file_name")
-        rows = landed.agg(F.count(F.lit(1)).cast("bigint").alias("rows_written"))
-        check = same_rows(source.select([F.col(c).cast("string").alias(c) for c in source.columns]), landed)
-        parts.append(rows.select(F.lit(1).alias("_k"), "rows_written").join(check.select(F.lit(1).alias("_k"),
-                                                                                      "identical"), "_k")
-                     .select(F.lit(spec.name).alias("feed_name"), "rows_written", "identical"))
-    return _union(parts)
+        rows = landed.agg(F.count(F.lit(1)).cast("bigint").alias("n")).select(
+            F.lit(spec.name).alias("feed_name"), "n", F.lit(None).cast("boolean").alias("same"))
+        check = same_rows(source.select([F.col(c).cast("string").alias(c) for c in source.columns]), landed).select(
+            F.lit(spec.name).alias("feed_name"), F.lit(None).cast("bigint").alias("n"), F.col("identical").alias("same"))
+        parts += [rows, check]
+    return _union(parts).groupBy("feed_name").agg(F.max("n").alias("rows_written"),
+                                                  F.max("same").alias("identical"))
 
 
 def land_bronze_feeds(spark: SparkSession, root: str) -> DataFrame:
@@ -131,13 +132,12 @@ def bronze_to_silver_at(spark: SparkSession, root: str, silver_root: str,
     for spec, _ in FEEDS:
         feed = read_landed(spark, f"{bronze_root}/{spec.name}") if bronze_root else wh.feed(spec.name)
         clean(feed, spec, run_ts).write.mode("overwrite").parquet(f"{silver_root}/{spec.name}")
-        raw_n = feed.agg(F.count(F.lit(1)).cast("bigint").alias("raw_count"))
-        kept = spark.read.parquet(f"{silver_root}/{spec.name}").agg(
-            F.count(F.lit(1)).cast("bigint").alias("clean_count"))
-        counts.append(raw_n.select(F.lit(1).alias("_k"), "raw_count").join(
-            kept.select(F.lit(1).alias("_k"), "clean_count"), "_k")
-            .select(F.lit(spec.name).alias("table_name"), "raw_count", "clean_count"))
-    return _union(counts)
+        counts.append(feed.select(F.lit(spec.name).alias("table_name"), F.lit(1).alias("raw"),
+                                  F.lit(0).alias("kept")))
+        counts.append(spark.read.parquet(f"{silver_root}/{spec.name}").select(
+            F.lit(spec.name).alias("table_name"), F.lit(0).alias("raw"), F.lit(1).alias("kept")))
+    return _union(counts).groupBy("table_name").agg(F.sum("raw").cast("bigint").alias("raw_count"),
+                                                    F.sum("kept").cast("bigint").alias("clean_count"))
 
 
 def bronze_to_silver(spark: SparkSession, root: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from bazaar.plans import analytics, marts, silver
+from bazaar.plans import analytics, approx, checks, marts, runs, silver
 from bazaar.plans.warehouse import Warehouse
 
 from conftest import data_dir
@@ -15,7 +15,9 @@ def plan_text(df) -> str:
 
 
 @pytest.mark.parametrize("query", [silver.clean_orders, marts.fct_order_items, analytics.revenue_by_category_year,
-                                   analytics.customer_purchasing, analytics.order_summary, marts.dim_customers])
+                                   analytics.customer_purchasing, analytics.order_summary, marts.dim_customers,
+                                   analytics.rfm_scores, approx.category_basket_pairs, approx.approx_top_products,
+                                   checks.check_relationships, runs.bronze_to_silver])
 def test_no_python_udf_or_cartesian_product(spark, query):
     text = plan_text(query(spark, data_dir("sf0.001")))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
