@@ -205,9 +205,9 @@ ENRICH_PRODUCTS_SQL = f"{_with(PRODUCTS_CTE, TRANSLATION_CTE, ENRICH_PRODUCTS_CT
 ENRICH_ORDER_ITEMS_SQL = (f"{_with(ALL_CLEAN, ENRICH_PRODUCTS_CTE, LINES_CTE)} SELECT * EXCLUDE (product_found, "
                           f"seller_found) FROM lines")
 
-# Customer history: every load (two archived runs, then the current extract) in one
+# Customer history: every load (the archived runs, then the current extract) in one
 # islands query. A version is a maximal run of consecutive loads with equal values.
-HISTORY_CTE = f"""
+HISTORY_TEMPLATE = f"""
 ext_typed AS (
   SELECT {_trim('customer_id')} AS customer_id, {_trim('customer_unique_id')} AS customer_unique_id,
          {_trim('customer_zip_code_prefix')} AS customer_zip_code_prefix, {_norm('customer_city')} AS customer_city,
@@ -220,8 +220,7 @@ ext_loads AS (
     {_asc('customer_unique_id, customer_zip_code_prefix, customer_city, customer_state')}) = 1),
 all_loads AS (
   SELECT * FROM ext_loads
-  UNION ALL SELECT customer_id, customer_unique_id, customer_zip_code_prefix, customer_city, customer_state,
-                   ingestion_timestamp, source_file_name FROM customers_c),
+  CURRENT_EXTRACT),
 runs AS (SELECT t, row_number() OVER (ORDER BY t) AS ix FROM (SELECT DISTINCT ingestion_timestamp AS t FROM all_loads)),
 marked AS (
   SELECT l.*, r.ix,
@@ -246,6 +245,12 @@ dim_customers AS (
          valid_from AS effective_date, valid_to AS end_date, valid_to IS NULL AS is_current
   FROM history)"""
 
+HISTORY_CTE = HISTORY_TEMPLATE.replace("CURRENT_EXTRACT", """UNION ALL SELECT customer_id, customer_unique_id,
+    customer_zip_code_prefix, customer_city, customer_state, ingestion_timestamp, source_file_name FROM customers_c""")
+ARCHIVE_HISTORY_CTE = HISTORY_TEMPLATE.replace("CURRENT_EXTRACT", "")
+
+REPLAY_CUSTOMER_HISTORY_SQL = f"{_with(ARCHIVE_HISTORY_CTE)} SELECT * FROM history"
+
 SNAPSHOT_CUSTOMERS_SQL = f"{_with(CUSTOMERS_CTE, HISTORY_CTE)} SELECT * FROM history"
 DIM_CUSTOMERS_SQL = f"{_with(CUSTOMERS_CTE, HISTORY_CTE)} SELECT * FROM dim_customers"
 
@@ -374,6 +379,167 @@ act AS (SELECT coh.cohort_month, CAST(date_diff('month', coh.cohort_month, a.m)
 SELECT act.cohort_month, months_since, cohort_size, active, CAST(active AS DOUBLE) / cohort_size AS retention
 FROM act JOIN sizes USING (cohort_month)"""
 
+
+
+FULL = _with(ALL_CLEAN, ENRICH_PRODUCTS_CTE, LINES_CTE, HISTORY_CTE, FACT_LINES_CTE)
+
+DIM_PRODUCTS_SQL = f"""{_with(PRODUCTS_CTE, TRANSLATION_CTE, ENRICH_PRODUCTS_CTE)}
+SELECT md5(product_id) AS product_key, product_id, product_category_name, product_category_name_english,
+       {', '.join(MEASURES)} FROM products_en"""
+
+DIM_SELLERS_SQL = f"""{_with(SELLERS_CTE)}
+SELECT md5(seller_id) AS seller_key, seller_id, seller_zip_code_prefix, seller_city, seller_state FROM sellers_c"""
+
+ORDER_HEADER_CTE = """
+header AS (
+  SELECT o.*, c.customer_key, s.order_status_key
+  FROM orders_c o
+  LEFT JOIN (SELECT * FROM dim_customers WHERE is_current) c ON o.customer_id = c.customer_id
+  LEFT JOIN status_dim s ON o.order_status = s.order_status)"""
+
+FCT_ORDER_PAYMENTS_SQL = f"""{FULL}, {ORDER_HEADER_CTE},
+type_dim AS (
+  SELECT CAST(row_number() OVER (ORDER BY payment_type) AS BIGINT) AS payment_type_key, payment_type
+  FROM (SELECT DISTINCT payment_type FROM payments_c WHERE payment_type IS NOT NULL))
+SELECT md5(p.order_id || '-' || CAST(p.payment_sequential AS VARCHAR)) AS order_payment_fact_key, p.order_id,
+       p.payment_sequential, h.customer_key, h.order_status_key, t.payment_type_key,
+       {_date_key('h.order_purchase_timestamp')} AS purchase_date_key,
+       {_date_key('h.order_approved_at')} AS approved_date_key,
+       p.payment_installments, p.payment_value, 1 AS payment_count
+FROM payments_c p LEFT JOIN header h ON p.order_id = h.order_id
+LEFT JOIN type_dim t ON p.payment_type = t.payment_type"""
+
+FCT_ORDER_REVIEWS_SQL = f"""{FULL}, {ORDER_HEADER_CTE}
+SELECT md5(r.review_id || '-' || r.order_id) AS order_review_fact_key, r.review_id, r.order_id, h.customer_key,
+       h.order_status_key, {_date_key('h.order_purchase_timestamp')} AS purchase_date_key,
+       {_date_key('h.order_delivered_customer_date')} AS delivered_customer_date_key,
+       {_date_key('r.review_creation_date')} AS review_creation_date_key,
+       {_date_key('r.review_answer_timestamp')} AS review_answer_date_key, r.review_score,
+       coalesce(r.review_comment_title, '') <> '' OR coalesce(r.review_comment_message, '') <> '' AS has_review_comment
+FROM reviews_c r LEFT JOIN header h ON r.order_id = h.order_id"""
+
+REVENUE_BY_PRODUCT_SQL = f"""{_with(ALL_CLEAN, ENRICH_PRODUCTS_CTE, LINES_CTE)}
+SELECT CASE WHEN product_found THEN product_id END AS product_id,
+       CASE WHEN product_found THEN product_category_name_english END AS category_english,
+       count(*) AS items, count(DISTINCT order_id) AS orders, CAST(sum(price) AS DECIMAL(22,2)) AS price_sum,
+       CAST(sum(total_item_value) AS DECIMAL(23,2)) AS total_sum
+FROM lines GROUP BY 1, 2"""
+
+MONTHLY_REVENUE_BY_STATE_SQL = f"""{FULL}
+SELECT current_state AS customer_state, CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS purchase_month,
+       count(DISTINCT order_id) AS orders, CAST(coalesce(sum(total_item_value), 0) AS DECIMAL(23,2)) AS revenue
+FROM fact_lines GROUP BY 1, 2"""
+
+FREIGHT_SHARE_BY_CATEGORY_SQL = f"""{_with(ALL_CLEAN, ENRICH_PRODUCTS_CTE, LINES_CTE)},
+g AS (SELECT product_category_name_english AS category_english, count(*) AS items,
+             CAST(sum(price) AS DECIMAL(22,2)) AS price_sum, CAST(sum(freight_value) AS DECIMAL(22,2)) AS freight_sum,
+             avg(CAST(freight_value AS DOUBLE)) AS avg_freight
+      FROM lines WHERE price IS NOT NULL AND freight_value IS NOT NULL GROUP BY 1)
+SELECT category_english, items, price_sum, freight_sum,
+       CASE WHEN price_sum + freight_sum <> 0 THEN CAST(freight_sum AS DOUBLE) / CAST(price_sum + freight_sum AS DOUBLE)
+       END AS freight_ratio, avg_freight
+FROM g"""
+
+TOP_SELLERS_PER_CATEGORY_SQL = f"""{_with(ALL_CLEAN, ENRICH_PRODUCTS_CTE, LINES_CTE)},
+r AS (SELECT product_category_name_english AS category_english, seller_id, CAST(sum(price) AS DECIMAL(22,2)) AS revenue
+      FROM lines WHERE product_category_name_english IS NOT NULL AND seller_found AND price IS NOT NULL GROUP BY 1, 2),
+k AS (SELECT *, CAST(row_number() OVER (PARTITION BY category_english ORDER BY revenue DESC, seller_id ASC) AS INTEGER)
+             AS rank FROM r)
+SELECT category_english, rank, seller_id, revenue FROM k WHERE rank <= 5"""
+
+TOP_CATEGORIES_PER_STATE_SQL = f"""{FULL},
+r AS (SELECT current_state AS customer_state, product_category_name_english AS category_english, count(*) AS items
+      FROM fact_lines WHERE customer_key IS NOT NULL AND current_state IS NOT NULL
+        AND product_category_name_english IS NOT NULL GROUP BY 1, 2),
+k AS (SELECT *, CAST(row_number() OVER (PARTITION BY customer_state ORDER BY items DESC, category_english ASC)
+             AS INTEGER) AS rank FROM r)
+SELECT customer_state, rank, category_english, items FROM k WHERE rank <= 3"""
+
+ON_TIME_DELIVERY_BY_MONTH_SQL = f"""{_with(ORDERS_CTE)},
+d AS (SELECT CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS purchase_month,
+             CAST(order_delivered_customer_date AS DATE) <= CAST(order_estimated_delivery_date AS DATE) AS on_time
+      FROM orders_c WHERE order_status = 'delivered' AND order_purchase_timestamp IS NOT NULL
+        AND order_delivered_customer_date IS NOT NULL AND order_estimated_delivery_date IS NOT NULL)
+SELECT purchase_month, count(*) AS delivered_orders, count(*) FILTER (WHERE on_time) AS on_time_orders,
+       CAST(count(*) FILTER (WHERE on_time) AS DOUBLE) / count(*) AS on_time_share FROM d GROUP BY 1"""
+
+DELIVERY_VS_REVIEWS_SQL = f"""{_with(ORDERS_CTE, REVIEWS_CTE)}
+SELECT CAST(date_diff('day', CAST(o.order_estimated_delivery_date AS DATE), CAST(o.order_delivered_customer_date AS DATE))
+            AS INTEGER) AS days_late,
+       count(*) AS reviews, avg(r.review_score) AS avg_score, avg(CASE WHEN r.review_score <= 2 THEN 1.0 ELSE 0.0 END)
+       AS low_share
+FROM reviews_c r LEFT JOIN orders_c o ON r.order_id = o.order_id GROUP BY 1"""
+
+INSTALLMENTS_VS_ORDER_VALUE_SQL = f"""{_with(PAYMENTS_CTE)},
+o AS (SELECT order_id, max(payment_installments) AS max_installments,
+             CAST(coalesce(sum(payment_value), 0) AS DECIMAL(22,2)) AS order_value FROM payments_c GROUP BY order_id)
+SELECT max_installments, count(*) AS orders, avg(CAST(order_value AS DOUBLE)) AS avg_order_value,
+       CAST(sum(order_value) AS DECIMAL(32,2)) AS total_value FROM o GROUP BY 1"""
+
+REVIEW_SCORE_BY_CATEGORY_SQL = f"""{_with(ALL_CLEAN, ENRICH_PRODUCTS_CTE, LINES_CTE)},
+c AS (SELECT DISTINCT order_id, product_category_name_english AS category_english FROM lines
+      WHERE product_category_name_english IS NOT NULL)
+SELECT c.category_english, count(*) AS reviews, avg(r.review_score) AS avg_score,
+       avg(CASE WHEN r.review_score <= 2 THEN 1.0 ELSE 0.0 END) AS low_share
+FROM reviews_c r JOIN c ON r.order_id = c.order_id GROUP BY 1"""
+
+SELLER_REVIEW_SCORES_SQL = f"""{_with(ITEMS_CTE, REVIEWS_CTE, SELLERS_CTE)},
+t AS (SELECT DISTINCT i.order_id, i.seller_id FROM items_c i WHERE i.seller_id IN (SELECT seller_id FROM sellers_c))
+SELECT t.seller_id, count(*) AS reviews, count(DISTINCT r.order_id) AS orders, avg(r.review_score) AS avg_score,
+       avg(CASE WHEN r.review_score <= 2 THEN 1.0 ELSE 0.0 END) AS low_share
+FROM reviews_c r JOIN t ON r.order_id = t.order_id GROUP BY 1"""
+
+CUMULATIVE_DAILY_REVENUE_SQL = f"""{_with(ALL_CLEAN, ENRICH_PRODUCTS_CTE, LINES_CTE)},
+d AS (SELECT CAST(order_purchase_timestamp AS DATE) AS purchase_date,
+             CAST(coalesce(sum(total_item_value), 0) AS DECIMAL(23,2)) AS revenue
+      FROM lines WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1)
+SELECT purchase_date, revenue,
+       CAST(sum(revenue) OVER (ORDER BY purchase_date ROWS UNBOUNDED PRECEDING) AS DECIMAL(33,2)) AS cumulative_revenue,
+       CAST(sum(revenue) OVER (ORDER BY purchase_date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)
+            AS DECIMAL(33,2)) AS trailing_7d_revenue
+FROM d"""
+
+DELIVERY_ROUTE_PERFORMANCE_SQL = f"""{FULL},
+r AS (SELECT DISTINCT order_id, seller_state, current_state AS customer_state,
+             date_diff('day', CAST(order_purchase_timestamp AS DATE), CAST(order_delivered_customer_date AS DATE)) AS days,
+             coalesce(CAST(order_delivered_customer_date AS DATE) > CAST(order_estimated_delivery_date AS DATE), false)
+               AS late
+      FROM fact_lines WHERE seller_state IS NOT NULL AND order_delivered_customer_date IS NOT NULL
+        AND current_state IS NOT NULL)
+SELECT seller_state, customer_state, count(*) AS orders, avg(CAST(days AS DOUBLE)) AS avg_delivery_days,
+       avg(CASE WHEN late THEN 1.0 ELSE 0.0 END) AS late_share FROM r GROUP BY 1, 2"""
+
+CUSTOMERS_AS_OF_SQL = f"""{_with(CUSTOMERS_CTE, HISTORY_CTE)}
+SELECT customer_id, customer_unique_id, customer_zip_code_prefix, customer_city, customer_state, valid_from
+FROM history WHERE valid_from <= TIMESTAMP '2018-08-15 00:00:00'
+  AND (valid_to IS NULL OR valid_to > TIMESTAMP '2018-08-15 00:00:00')"""
+
+CUSTOMER_HISTORY_CHANGES_SQL = f"""{_with(CUSTOMERS_CTE, HISTORY_CTE)},
+t AS (SELECT valid_from AS run_ts FROM history UNION SELECT valid_to FROM history WHERE valid_to IS NOT NULL),
+o AS (SELECT valid_from AS run_ts, customer_id FROM history),
+c AS (SELECT valid_to AS run_ts, customer_id FROM history WHERE valid_to IS NOT NULL)
+SELECT t.run_ts,
+       (SELECT count(*) FROM o WHERE o.run_ts = t.run_ts) AS opened,
+       (SELECT count(*) FROM c WHERE c.run_ts = t.run_ts) AS closed,
+       (SELECT count(*) FROM history h WHERE h.valid_from <= t.run_ts AND (h.valid_to IS NULL OR h.valid_to > t.run_ts))
+         AS open_after,
+       (SELECT count(DISTINCT o.customer_id) FROM o JOIN c ON o.customer_id = c.customer_id AND o.run_ts = c.run_ts
+        WHERE o.run_ts = t.run_ts) AS accounts_changed
+FROM t"""
+
+CHECK_HISTORY_INTEGRITY_SQL = f"""{_with(CUSTOMERS_CTE, HISTORY_CTE)},
+v AS (SELECT customer_id, count(*) AS versions, count(*) FILTER (WHERE valid_to IS NULL) AS open_rows,
+             count(*) FILTER (WHERE valid_to <= valid_from) AS empty_rows FROM history GROUP BY 1),
+ov AS (SELECT DISTINCT a.customer_id FROM history a JOIN history b ON a.customer_id = b.customer_id
+         AND (a.valid_from, a.valid_to) IS DISTINCT FROM (b.valid_from, b.valid_to)
+       WHERE coalesce(a.valid_to, TIMESTAMP '9999-12-31') > a.valid_from
+         AND coalesce(b.valid_to, TIMESTAMP '9999-12-31') > b.valid_from
+         AND greatest(a.valid_from, b.valid_from) < least(coalesce(a.valid_to, TIMESTAMP '9999-12-31'),
+                                                        coalesce(b.valid_to, TIMESTAMP '9999-12-31')))
+SELECT customer_id, 'many_open' AS problem, versions FROM v WHERE open_rows > 1
+UNION ALL SELECT customer_id, 'empty_interval', versions FROM v WHERE empty_rows > 0
+UNION ALL SELECT v.customer_id, 'overlap', versions FROM v JOIN ov USING (customer_id)"""
+
 REFERENCE_SQL = {
     "clean_orders": CLEAN_ORDERS_SQL,
     "clean_order_items": CLEAN_ORDER_ITEMS_SQL,
@@ -403,4 +569,24 @@ REFERENCE_SQL = {
     "category_translation_coverage": CATEGORY_TRANSLATION_COVERAGE_SQL,
     "review_response_times": REVIEW_RESPONSE_TIMES_SQL,
     "customer_cohort_retention": CUSTOMER_COHORT_RETENTION_SQL,
+    "replay_customer_history": REPLAY_CUSTOMER_HISTORY_SQL,
+    "dim_products": DIM_PRODUCTS_SQL,
+    "dim_sellers": DIM_SELLERS_SQL,
+    "fct_order_payments": FCT_ORDER_PAYMENTS_SQL,
+    "fct_order_reviews": FCT_ORDER_REVIEWS_SQL,
+    "revenue_by_product": REVENUE_BY_PRODUCT_SQL,
+    "monthly_revenue_by_state": MONTHLY_REVENUE_BY_STATE_SQL,
+    "freight_share_by_category": FREIGHT_SHARE_BY_CATEGORY_SQL,
+    "top_sellers_per_category": TOP_SELLERS_PER_CATEGORY_SQL,
+    "top_categories_per_state": TOP_CATEGORIES_PER_STATE_SQL,
+    "on_time_delivery_by_month": ON_TIME_DELIVERY_BY_MONTH_SQL,
+    "delivery_vs_reviews": DELIVERY_VS_REVIEWS_SQL,
+    "installments_vs_order_value": INSTALLMENTS_VS_ORDER_VALUE_SQL,
+    "review_score_by_category": REVIEW_SCORE_BY_CATEGORY_SQL,
+    "seller_review_scores": SELLER_REVIEW_SCORES_SQL,
+    "cumulative_daily_revenue": CUMULATIVE_DAILY_REVENUE_SQL,
+    "delivery_route_performance": DELIVERY_ROUTE_PERFORMANCE_SQL,
+    "customers_as_of": CUSTOMERS_AS_OF_SQL,
+    "customer_history_changes": CUSTOMER_HISTORY_CHANGES_SQL,
+    "check_history_integrity": CHECK_HISTORY_INTEGRITY_SQL,
 }

@@ -70,7 +70,7 @@ def audit_feeds_at(spark: SparkSession, root: str) -> DataFrame:
     """``feed_name, status, row_count`` for every expected feed, whether or not it exists.
 
     A missing or zero-byte file is ``missing_or_empty`` with NULL rows (the two are not
-    told apart); a feed that reads zero rows is ``missing_or_empty`` too. A failed feed
+    told apart); a feed file holding zero rows is ``missing_or_empty`` with 0 rows. A failed feed
     does not stop the others being checked.
     """
     parts = []
@@ -85,8 +85,7 @@ def audit_feeds_at(spark: SparkSession, root: str) -> DataFrame:
                      .select(F.lit(spec.name).alias("feed_name"), "row_count"))
     rows = _union(parts)
     status = F.when(F.coalesce(F.col("row_count"), F.lit(0)) > 0, F.lit("ok")).otherwise(F.lit("missing_or_empty"))
-    return rows.select("feed_name", status.alias("status"),
-                       F.when(F.col("row_count") > 0, F.col("row_count")).alias("row_count"))
+    return rows.select("feed_name", status.alias("status"), "row_count")
 
 
 def audit_feeds(spark: SparkSession, root: str) -> DataFrame:
