@@ -540,6 +540,96 @@ SELECT customer_id, 'many_open' AS problem, versions FROM v WHERE open_rows > 1
 UNION ALL SELECT customer_id, 'empty_interval', versions FROM v WHERE empty_rows > 0
 UNION ALL SELECT v.customer_id, 'overlap', versions FROM v JOIN ov USING (customer_id)"""
 
+
+STREAM_HOURLY_ORDER_COUNTS_SQL = f"""{_with(ORDERS_CTE)}
+SELECT date_trunc('hour', order_purchase_timestamp) AS window_start, count(DISTINCT order_id) AS orders
+FROM orders_c WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1"""
+
+STREAM_PAYMENT_TOTALS_BY_TYPE_SQL = f"""{_with(PAYMENTS_CTE)}
+SELECT payment_type, count(*) AS payments, CAST(coalesce(sum(payment_value), 0) AS DECIMAL(22,2)) AS value_sum
+FROM payments_c GROUP BY payment_type"""
+
+STREAM_LOW_SCORE_ALERTS_SQL = f"""{_with(ORDERS_CTE, REVIEWS_CTE)}
+SELECT r.review_id, r.order_id, r.review_score,
+       CAST(date_diff('day', CAST(o.order_estimated_delivery_date AS DATE), CAST(o.order_delivered_customer_date AS DATE))
+            AS INTEGER) AS days_late
+FROM reviews_c r JOIN orders_c o ON r.order_id = o.order_id
+WHERE r.review_score <= 2 AND (o.order_delivered_customer_date IS NULL
+  OR coalesce(CAST(o.order_delivered_customer_date AS DATE) > CAST(o.order_estimated_delivery_date AS DATE), false))"""
+
+
+REJECTED_ROWS_REPORT_SQL = f"""{_with(ALL_CLEAN)},
+counts AS (
+  SELECT 'customers' AS table_name, 'required_null' AS reason,
+         (SELECT count(*) FROM customers_typed WHERE customer_id IS NULL OR customer_unique_id IS NULL) AS n
+  UNION ALL SELECT 'customers', 'duplicate_key', (SELECT count(*) FROM customers_typed
+    WHERE customer_id IS NOT NULL AND customer_unique_id IS NOT NULL) - (SELECT count(*) FROM customers_c)
+  UNION ALL SELECT 'orders', 'required_null',
+    (SELECT count(*) FROM orders_typed WHERE order_id IS NULL OR customer_id IS NULL)
+  UNION ALL SELECT 'orders', 'duplicate_key', (SELECT count(*) FROM orders_typed
+    WHERE order_id IS NOT NULL AND customer_id IS NOT NULL) - (SELECT count(*) FROM orders_c)
+  UNION ALL SELECT 'order_items', 'required_null', (SELECT count(*) FROM items_typed
+    WHERE order_id IS NULL OR order_item_id IS NULL OR product_id IS NULL OR seller_id IS NULL)
+  UNION ALL SELECT 'order_items', 'negative_value', (SELECT count(*) FROM items_typed
+    WHERE order_id IS NOT NULL AND order_item_id IS NOT NULL AND product_id IS NOT NULL AND seller_id IS NOT NULL
+      AND NOT (coalesce(price >= 0, true) AND coalesce(freight_value >= 0, true)))
+  UNION ALL SELECT 'order_items', 'duplicate_key', (SELECT count(*) FROM items_typed
+    WHERE order_id IS NOT NULL AND order_item_id IS NOT NULL AND product_id IS NOT NULL AND seller_id IS NOT NULL
+      AND coalesce(price >= 0, true) AND coalesce(freight_value >= 0, true)) - (SELECT count(*) FROM items_c)
+  UNION ALL SELECT 'order_payments', 'required_null', (SELECT count(*) FROM payments_typed
+    WHERE order_id IS NULL OR payment_sequential IS NULL)
+  UNION ALL SELECT 'order_payments', 'negative_value', (SELECT count(*) FROM payments_typed
+    WHERE order_id IS NOT NULL AND payment_sequential IS NOT NULL
+      AND NOT (coalesce(payment_value >= 0, true) AND coalesce(payment_installments >= 0, true)))
+  UNION ALL SELECT 'order_payments', 'duplicate_key', (SELECT count(*) FROM payments_typed
+    WHERE order_id IS NOT NULL AND payment_sequential IS NOT NULL
+      AND coalesce(payment_value >= 0, true) AND coalesce(payment_installments >= 0, true))
+    - (SELECT count(*) FROM payments_c)
+  UNION ALL SELECT 'order_reviews', 'required_null', (SELECT count(*) FROM reviews_typed
+    WHERE review_id IS NULL OR order_id IS NULL)
+  UNION ALL SELECT 'order_reviews', 'score_out_of_range', (SELECT count(*) FROM reviews_typed
+    WHERE review_id IS NOT NULL AND order_id IS NOT NULL AND NOT coalesce(review_score BETWEEN 1 AND 5, false))
+  UNION ALL SELECT 'order_reviews', 'duplicate_key', (SELECT count(*) FROM reviews_typed
+    WHERE review_id IS NOT NULL AND order_id IS NOT NULL AND review_score BETWEEN 1 AND 5)
+    - (SELECT count(*) FROM reviews_c)
+  UNION ALL SELECT 'products', 'required_null', (SELECT count(*) FROM products_typed WHERE product_id IS NULL)
+  UNION ALL SELECT 'products', 'duplicate_key', (SELECT count(*) FROM products_typed WHERE product_id IS NOT NULL)
+    - (SELECT count(*) FROM products_first)
+  UNION ALL SELECT 'products', 'negative_value', (SELECT count(*) FROM products_first)
+    - (SELECT count(*) FROM products_c)
+  UNION ALL SELECT 'sellers', 'required_null', (SELECT count(*) FROM sellers_typed WHERE seller_id IS NULL)
+  UNION ALL SELECT 'sellers', 'duplicate_key', (SELECT count(*) FROM sellers_typed WHERE seller_id IS NOT NULL)
+    - (SELECT count(*) FROM sellers_c)
+  UNION ALL SELECT 'product_category_name_translation', 'required_null',
+    (SELECT count(*) FROM translation_typed WHERE product_category_name IS NULL)
+  UNION ALL SELECT 'product_category_name_translation', 'duplicate_key',
+    (SELECT count(*) FROM translation_typed WHERE product_category_name IS NOT NULL)
+    - (SELECT count(*) FROM translation_c))
+SELECT table_name, reason, CAST(n AS BIGINT) AS rejected_rows FROM counts"""
+
+TEXT_LIMITS = {
+    "customers": ("customers_c", {"customer_id": 50, "customer_unique_id": 50, "customer_zip_code_prefix": 20,
+                                  "customer_city": 100, "customer_state": 5, "source_file_name": 1000}),
+    "orders": ("orders_c", {"order_id": 50, "customer_id": 50, "order_status": 30, "source_file_name": 1000}),
+    "order_items": ("items_c", {"order_id": 50, "product_id": 50, "seller_id": 50, "source_file_name": 1000}),
+    "order_payments": ("payments_c", {"order_id": 50, "payment_type": 50, "source_file_name": 1000}),
+    "order_reviews": ("reviews_c", {"review_id": 50, "order_id": 50, "review_comment_title": 255,
+                                    "review_comment_message": 2000, "source_file_name": 1000}),
+    "products": ("products_c", {"product_id": 50, "product_category_name": 100, "source_file_name": 1000}),
+    "sellers": ("sellers_c", {"seller_id": 50, "seller_zip_code_prefix": 20, "seller_city": 100, "seller_state": 5,
+                              "source_file_name": 1000}),
+    "product_category_name_translation": ("translation_c", {"product_category_name": 100,
+                                                            "product_category_name_english": 100,
+                                                            "source_file_name": 1000}),
+}
+
+CHECK_TEXT_LENGTHS_SQL = f"""{_with(ALL_CLEAN)}
+SELECT * FROM (""" + "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {n} AS declared_length, "
+    f"count(*) FILTER (WHERE length({c}) > {n}) AS overlong_rows, CAST(max(length({c})) AS INTEGER) AS max_length "
+    f"FROM {cte}"
+    for t, (cte, limits) in TEXT_LIMITS.items() for c, n in limits.items()) + ") WHERE overlong_rows > 0"
+
 REFERENCE_SQL = {
     "clean_orders": CLEAN_ORDERS_SQL,
     "clean_order_items": CLEAN_ORDER_ITEMS_SQL,
@@ -589,4 +679,11 @@ REFERENCE_SQL = {
     "customers_as_of": CUSTOMERS_AS_OF_SQL,
     "customer_history_changes": CUSTOMER_HISTORY_CHANGES_SQL,
     "check_history_integrity": CHECK_HISTORY_INTEGRITY_SQL,
+    "stream_orders_to_silver": CLEAN_ORDERS_SQL,
+    "stream_hourly_order_counts": STREAM_HOURLY_ORDER_COUNTS_SQL,
+    "stream_payment_totals_by_type": STREAM_PAYMENT_TOTALS_BY_TYPE_SQL,
+    "stream_low_score_alerts": STREAM_LOW_SCORE_ALERTS_SQL,
+    "stream_customer_snapshots": REPLAY_CUSTOMER_HISTORY_SQL,
+    "rejected_rows_report": REJECTED_ROWS_REPORT_SQL,
+    "check_text_lengths": CHECK_TEXT_LENGTHS_SQL,
 }
