@@ -390,3 +390,24 @@ def review_terms_by_score(spark: SparkSession, root: str, n: int = 10) -> DataFr
               .groupBy("review_score", "term").agg(F.count(F.lit(1)).alias("reviews")))
     ranked = top_n(counts, ["review_score"], [F.col("reviews").desc(), F.col("term").asc()], n)
     return ranked.select("review_score", "rank", "term", F.col("reviews").cast("bigint"))
+
+
+def seller_dispatch_times(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
+    """How long each known seller takes from order approval to hand-over to the carrier.
+
+    Each (seller, order) pair counts once. Median and 90th percentile come from Spark's
+    mergeable quantile sketch (rank error at most orders / ``accuracy``), so a seller
+    holding a large share of the orders is summarized per partition and merged, never
+    gathered in one task.
+    """
+    lines = Warehouse(spark, root).fact_lines().where(
+        F.col("_seller_found").isNotNull() & F.col("order_approved_at").isNotNull()
+        & F.col("order_delivered_carrier_date").isNotNull())
+    hours = F.timestamp_diff("SECOND", F.col("order_approved_at"),
+                             F.col("order_delivered_carrier_date")).cast("double") / 3600.0
+    pairs = lines.select("seller_id", "order_id", hours.alias("h")).distinct()
+    out = pairs.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.avg("h").alias("avg_dispatch_hours"),
+        F.percentile_approx("h", [0.5, 0.9], accuracy).alias("q"))
+    return out.select("seller_id", "orders", "avg_dispatch_hours", F.col("q")[0].alias("p50_dispatch_hours"),
+                      F.col("q")[1].alias("p90_dispatch_hours"))

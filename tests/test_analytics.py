@@ -112,3 +112,17 @@ def test_heavy_hitters_bounds(spark):
             assert p not in got
     for p, est in got.items():
         assert abs(est - exact[p]) <= 0.001 * n
+
+
+def test_dispatch_times_brute_force(spark):
+    out = {r.seller_id: r for r in analytics.seller_dispatch_times(spark, data_dir(ROOT)).collect()}
+    lines = Warehouse(spark, data_dir(ROOT)).fact_lines().where(
+        "_seller_found AND order_approved_at IS NOT NULL AND order_delivered_carrier_date IS NOT NULL").select(
+        "seller_id", "order_id", "order_approved_at", "order_delivered_carrier_date").distinct().toPandas()
+    lines["h"] = (lines.order_delivered_carrier_date - lines.order_approved_at).dt.total_seconds() / 3600
+    for seller, g in lines.groupby("seller_id"):
+        r = out[seller]
+        assert r.orders == len(g) and math.isclose(r.avg_dispatch_hours, g.h.mean(), rel_tol=1e-9)
+        ordered = sorted(g.h)
+        assert r.p50_dispatch_hours in ordered and r.p90_dispatch_hours in ordered
+    assert set(out) == set(lines.seller_id)
