@@ -14,7 +14,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, IDF, OneHotEncoder, RegexTokenizer, StandardScaler, StringIndexer, \
     VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -139,8 +139,9 @@ def customer_segments(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
 def predict_delivery_days(spark: SparkSession, root: str) -> DataFrame:
     """Days from purchase to delivery predicted from what is known at purchase time.
 
-    Trained on delivered orders whose id does not end in 0, 1 or 2; returns the held-out
-    delivered orders with their actual and predicted days.
+    A regularized linear model on the promised days, calendar, size, money, weight and
+    the seller and customer states, trained on delivered orders whose id does not end in
+    0, 1 or 2; returns the held-out delivered orders with their actual and predicted days.
     """
     wh = Warehouse(spark, root)
     orders = wh.silver("orders").where(F.col("order_purchase_timestamp").isNotNull()
@@ -179,7 +180,7 @@ def predict_delivery_days(spark: SparkSession, root: str) -> DataFrame:
         VectorAssembler(inputCols=["promised_days", "month", "weekday", "item_lines", "price_total",
                                    "freight_total", "sellers", "weight_g", "ss_vec", "cs_vec"],
                         outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="label", maxIter=30, maxDepth=5, seed=SEED),
+        LinearRegression(featuresCol="features", labelCol="label", regParam=0.1),
     ]
     model = Pipeline(stages=stages).fit(data.where(~held_out("order_id")))
     scored = model.transform(data.where(held_out("order_id")))

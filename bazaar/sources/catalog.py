@@ -55,6 +55,3 @@ def materialize_table(df: DataFrame, table: str) -> DataFrame:
     df.write.mode("overwrite").format("parquet").saveAsTable(table)
     return df.sparkSession.table(table)
 
-
-def row_count(spark: SparkSession, table: str) -> int:
-    return spark.table(table).count()

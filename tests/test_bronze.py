@@ -32,3 +32,21 @@ def test_audit_reports_missing_and_empty(spark):
     assert len(got) == 8
     assert got["orders"][0] == "ok" and got["orders"][1] > 0
     assert got["sellers"] == ("missing_or_empty", None) and got["customers"] == ("missing_or_empty", None)
+
+
+def test_exported_csv_reader_and_table_helpers(spark, tmp_path):
+    from bazaar.operators.cleaning import trim_strings
+    from bazaar.sources.bronze import read_bronze_csv
+    from bazaar.sources.catalog import materialize_table
+    # Made-up export with a quoted line break and a doubled quote.
+    path = tmp_path / "reviews.csv"
+    path.write_text('review_id,review_comment_message\nr1,"good ""fast""\nthanks"\nr2,ok\n', encoding="utf-8")
+    one_line = read_bronze_csv(spark, str(path)).count()
+    multi = read_bronze_csv(spark, str(path), multi_line=True)
+    assert one_line == 3 and multi.count() == 2
+    assert multi.where("review_id = 'r1'").first().review_comment_message == 'good "fast"\nthanks'
+    trimmed = trim_strings(spark.createDataFrame([(" a ", 1)], "s string, n int")).first()
+    assert tuple(trimmed) == ("a", 1)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS t_helpers LOCATION '{tmp_path}/db'")
+    stored = materialize_table(spark.range(3), "t_helpers.three")
+    assert stored.count() == 3 and materialize_table(spark.range(2), "t_helpers.three").count() == 2
