@@ -10,6 +10,8 @@ Spark queries with them.
 
 from __future__ import annotations
 
+from bazaar.plans.checks import RELATIONSHIP_RULES, UNIQUE_RULES, warehouse_rules
+
 RUN_TS = "TIMESTAMP '2018-11-01 03:00:00'"
 
 TS_TEXT = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
@@ -277,7 +279,7 @@ def _date_key(c: str) -> str:
     return f"CAST(year({c}) * 10000 + month({c}) * 100 + day({c}) AS INTEGER)"
 
 
-FCT_ORDER_ITEMS_SQL = f"""{_with(ALL_CLEAN, ENRICH_PRODUCTS_CTE, LINES_CTE, HISTORY_CTE, FACT_LINES_CTE)}
+FCT_ITEMS_BODY = f"""
 SELECT md5(order_id || '-' || CAST(order_item_id AS VARCHAR)) AS order_item_fact_key, order_id, order_item_id,
        customer_key, CASE WHEN product_found THEN md5(product_id) END AS product_key,
        CASE WHEN seller_found THEN md5(seller_id) END AS seller_key, order_status_key,
@@ -290,6 +292,8 @@ SELECT md5(order_id || '-' || CAST(order_item_id AS VARCHAR)) AS order_item_fact
        price, freight_value, total_item_value, 1 AS item_count
 FROM fact_lines"""
 
+FCT_ORDER_ITEMS_SQL = f"{_with(ALL_CLEAN, ENRICH_PRODUCTS_CTE, LINES_CTE, HISTORY_CTE, FACT_LINES_CTE)} {FCT_ITEMS_BODY}"
+
 REVENUE_BY_CATEGORY_YEAR_SQL = f"""{_with(ALL_CLEAN, ENRICH_PRODUCTS_CTE, LINES_CTE)}
 SELECT product_category_name_english AS category_english, CAST(year(order_purchase_timestamp) AS INTEGER) AS year,
        count(*) AS items, CAST(sum(price) AS DECIMAL(22,2)) AS price_sum,
@@ -397,10 +401,12 @@ header AS (
   LEFT JOIN (SELECT * FROM dim_customers WHERE is_current) c ON o.customer_id = c.customer_id
   LEFT JOIN status_dim s ON o.order_status = s.order_status)"""
 
-FCT_ORDER_PAYMENTS_SQL = f"""{FULL}, {ORDER_HEADER_CTE},
+TYPE_DIM_CTE = """
 type_dim AS (
   SELECT CAST(row_number() OVER (ORDER BY payment_type) AS BIGINT) AS payment_type_key, payment_type
-  FROM (SELECT DISTINCT payment_type FROM payments_c WHERE payment_type IS NOT NULL))
+  FROM (SELECT DISTINCT payment_type FROM payments_c WHERE payment_type IS NOT NULL))"""
+
+FCT_PAYMENTS_BODY = f"""
 SELECT md5(p.order_id || '-' || CAST(p.payment_sequential AS VARCHAR)) AS order_payment_fact_key, p.order_id,
        p.payment_sequential, h.customer_key, h.order_status_key, t.payment_type_key,
        {_date_key('h.order_purchase_timestamp')} AS purchase_date_key,
@@ -409,7 +415,9 @@ SELECT md5(p.order_id || '-' || CAST(p.payment_sequential AS VARCHAR)) AS order_
 FROM payments_c p LEFT JOIN header h ON p.order_id = h.order_id
 LEFT JOIN type_dim t ON p.payment_type = t.payment_type"""
 
-FCT_ORDER_REVIEWS_SQL = f"""{FULL}, {ORDER_HEADER_CTE}
+FCT_ORDER_PAYMENTS_SQL = f"{FULL}, {ORDER_HEADER_CTE}, {TYPE_DIM_CTE} {FCT_PAYMENTS_BODY}"
+
+FCT_REVIEWS_BODY = f"""
 SELECT md5(r.review_id || '-' || r.order_id) AS order_review_fact_key, r.review_id, r.order_id, h.customer_key,
        h.order_status_key, {_date_key('h.order_purchase_timestamp')} AS purchase_date_key,
        {_date_key('h.order_delivered_customer_date')} AS delivered_customer_date_key,
@@ -418,6 +426,8 @@ SELECT md5(r.review_id || '-' || r.order_id) AS order_review_fact_key, r.review_
        coalesce(r.review_comment_title, '') <> '' OR coalesce(r.review_comment_message, '') <> '' AS has_review_comment
 FROM reviews_c r LEFT JOIN header h ON r.order_id = h.order_id"""
 
+FCT_ORDER_REVIEWS_SQL = f"{FULL}, {ORDER_HEADER_CTE} {FCT_REVIEWS_BODY}"
+
 REVENUE_BY_PRODUCT_SQL = f"""{_with(ALL_CLEAN, ENRICH_PRODUCTS_CTE, LINES_CTE)}
 SELECT CASE WHEN product_found THEN product_id END AS product_id,
        CASE WHEN product_found THEN product_category_name_english END AS category_english,
@@ -630,6 +640,113 @@ SELECT * FROM (""" + "\nUNION ALL ".join(
     f"FROM {cte}"
     for t, (cte, limits) in TEXT_LIMITS.items() for c, n in limits.items()) + ") WHERE overlong_rows > 0"
 
+
+# ---- assertions -------------------------------------------------------------------
+
+WAREHOUSE_CTE = f"""{FULL}, {ORDER_HEADER_CTE}, {TYPE_DIM_CTE},
+int_customers_deduped AS (
+  SELECT *, md5(concat_ws('|', coalesce(customer_unique_id, ''), coalesce(customer_zip_code_prefix, ''),
+                          coalesce(customer_city, ''), coalesce(customer_state, ''))) AS customer_attr_hash
+  FROM ext_loads),
+dim_products AS (SELECT md5(product_id) AS product_key, * FROM products_en),
+dim_sellers AS (SELECT md5(seller_id) AS seller_key, * FROM sellers_c),
+dim_date AS (SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, CAST(d AS DATE) AS full_date
+             FROM range(TIMESTAMP '2015-01-01', TIMESTAMP '2022-01-01', INTERVAL 1 DAY) t(d)),
+fct_order_items AS ({FCT_ITEMS_BODY}),
+fct_order_payments AS ({FCT_PAYMENTS_BODY}),
+fct_order_reviews AS ({FCT_REVIEWS_BODY})"""
+
+# Model names of the assertions -> relations of WAREHOUSE_CTE.
+MODEL_RELATION = {
+    "stg_customers": "customers_c", "stg_orders": "orders_c", "stg_order_items": "items_c",
+    "stg_order_payments": "payments_c", "stg_order_reviews": "reviews_c", "stg_products": "products_c",
+    "stg_sellers": "sellers_c", "stg_product_category_translation": "translation_c",
+    "int_customers_deduped": "int_customers_deduped", "int_products_enriched": "products_en",
+    "int_orders_enriched": "orders_c", "int_order_items_enriched": "lines",
+    "dim_customers": "dim_customers", "dim_products": "dim_products", "dim_sellers": "dim_sellers",
+    "dim_order_status": "status_dim", "dim_payment_type": "type_dim", "dim_date": "dim_date",
+    "fct_order_items": "fct_order_items", "fct_order_payments": "fct_order_payments",
+    "fct_order_reviews": "fct_order_reviews",
+    "customers": "customers_c", "orders": "orders_c", "order_items": "items_c", "order_payments": "payments_c",
+    "order_reviews": "reviews_c", "products": "products_c", "sellers": "sellers_c",
+    "product_category_name_translation": "translation_c",
+}
+
+
+def _failures(model: str, column: str, check: str, parent: str | None) -> str:
+    rel = MODEL_RELATION[model]
+    if check == "not_null":
+        return f"(SELECT count(*) FROM {rel} WHERE {column} IS NULL)"
+    if check == "unique":
+        return (f"(SELECT count(*) FROM (SELECT {column} FROM {rel} WHERE {column} IS NOT NULL "
+                f"GROUP BY {column} HAVING count(*) > 1))")
+    pm, pc = parent.split(".")
+    return (f"(SELECT count(*) FROM {rel} c WHERE c.{column} IS NOT NULL AND NOT EXISTS "
+            f"(SELECT 1 FROM {MODEL_RELATION[pm]} p WHERE p.{pc} = c.{column}))")
+
+
+def quality_report_sql(rules: list[tuple[str, str, str, str | None]]) -> str:
+    """One row per (model, column, check, parent) rule with its failure count."""
+    rows = [f"SELECT '{m}' AS model, '{c}' AS column_name, '{k}' AS check_name, "
+            f"CAST({_failures(m, c, k, p)} AS BIGINT) AS failures" for m, c, k, p in rules]
+    return f"{WAREHOUSE_CTE} SELECT *, failures = 0 AS passed FROM (" + "\nUNION ALL ".join(rows) + ")"
+
+
+def check_unique_sql(rules: list[tuple[str, str]]) -> str:
+    rows = [f"SELECT '{m}' AS model, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS occurrences "
+            f"FROM {MODEL_RELATION[m]} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1" for m, c in rules]
+    return f"{WAREHOUSE_CTE} " + "\nUNION ALL ".join(rows)
+
+
+def check_relationships_sql(rules: list[tuple[str, str, str]]) -> str:
+    rows = [f"SELECT '{m}' AS model, '{c}' AS column_name, '{p}' AS parent, "
+            f"CAST({_failures(m, c, 'relationships', p)} AS BIGINT) AS orphan_rows" for m, c, p in rules]
+    return f"{WAREHOUSE_CTE} " + "\nUNION ALL ".join(rows)
+
+QUALITY_REPORT_SQL = quality_report_sql([(r.model, r.column, r.check, r.parent) for r in warehouse_rules()])
+CHECK_UNIQUE_SQL = check_unique_sql(list(UNIQUE_RULES))
+CHECK_RELATIONSHIPS_SQL = check_relationships_sql(list(RELATIONSHIP_RULES))
+
+
+FEED_TABLES = {"customers": "bronze_customers", "orders": "bronze_orders", "order_items": "bronze_order_items",
+               "order_payments": "bronze_order_payments", "order_reviews": "bronze_order_reviews",
+               "products": "bronze_products", "sellers": "bronze_sellers",
+               "product_category_name_translation": "bronze_category_translation"}
+
+AUDIT_FEEDS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{f}' AS feed_name, CASE WHEN count(*) > 0 THEN 'ok' ELSE 'missing_or_empty' END AS status, "
+    f"count(*) AS row_count FROM {t}" for f, t in FEED_TABLES.items())
+
+LAND_BRONZE_FEEDS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{f}' AS feed_name, count(*) AS rows_written, true AS identical FROM {t}" for f, t in FEED_TABLES.items())
+
+SILVER_COLUMNS = {
+    "customers": ("customers_c", "customer_id, customer_unique_id, customer_zip_code_prefix, customer_city, "
+                                 "customer_state"),
+    "orders": ("orders_c", "order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at, "
+                           "order_delivered_carrier_date, order_delivered_customer_date, order_estimated_delivery_date"),
+    "order_items": ("items_c", "order_id, order_item_id, product_id, seller_id, shipping_limit_date, price, "
+                               "freight_value"),
+    "order_payments": ("payments_c", "order_id, payment_sequential, payment_type, payment_installments, "
+                                     "payment_value"),
+    "order_reviews": ("reviews_c", "review_id, order_id, review_score, review_comment_title, review_comment_message, "
+                                   "review_creation_date, review_answer_timestamp"),
+    "products": ("products_c", "product_id, product_category_name, " + ", ".join(MEASURES)),
+    "sellers": ("sellers_c", "seller_id, seller_zip_code_prefix, seller_city, seller_state"),
+    "product_category_name_translation": ("translation_c", "product_category_name, product_category_name_english"),
+}
+
+PROFILE_SILVER_COLUMNS_SQL = f"{_with(ALL_CLEAN)} " + "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS row_count, count(*) - count({c}) AS null_count, "
+    f"count(DISTINCT {c}) AS distinct_count FROM {rel}"
+    for t, (rel, cols) in SILVER_COLUMNS.items()
+    for c in [x.strip() for x in cols.split(",")] + ["ingestion_timestamp", "source_file_name"])
+
+BUILD_MARTS_SQL = f"{WAREHOUSE_CTE} " + "\nUNION ALL ".join(
+    f"SELECT '{m}' AS table_name, count(*) AS row_count FROM {MODEL_RELATION[m]}"
+    for m in ("dim_customers", "dim_products", "dim_sellers", "dim_order_status", "dim_payment_type", "dim_date",
+              "fct_order_items", "fct_order_payments", "fct_order_reviews"))
+
 REFERENCE_SQL = {
     "clean_orders": CLEAN_ORDERS_SQL,
     "clean_order_items": CLEAN_ORDER_ITEMS_SQL,
@@ -686,4 +803,12 @@ REFERENCE_SQL = {
     "stream_customer_snapshots": REPLAY_CUSTOMER_HISTORY_SQL,
     "rejected_rows_report": REJECTED_ROWS_REPORT_SQL,
     "check_text_lengths": CHECK_TEXT_LENGTHS_SQL,
+    "quality_report": QUALITY_REPORT_SQL,
+    "check_unique": CHECK_UNIQUE_SQL,
+    "check_relationships": CHECK_RELATIONSHIPS_SQL,
+    "audit_feeds": AUDIT_FEEDS_SQL,
+    "land_bronze_feeds": LAND_BRONZE_FEEDS_SQL,
+    "bronze_to_silver": ROW_COUNT_AUDIT_SQL,
+    "profile_silver_columns": PROFILE_SILVER_COLUMNS_SQL,
+    "build_marts": BUILD_MARTS_SQL,
 }

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from bazaar.plans import analytics, checks, marts, silver
+from bazaar.plans import analytics, checks, marts, runs, silver
 from bazaar.plans.reference_sql import REFERENCE_SQL
 from bazaar.streaming import jobs as streams
 
@@ -66,11 +66,23 @@ QUERIES = {
     "stream_customer_snapshots": streams.stream_customer_snapshots,
     "rejected_rows_report": silver.rejected_rows_report,
     "check_text_lengths": silver.check_text_lengths,
+    "audit_feeds": runs.audit_feeds,
+    "land_bronze_feeds": runs.land_bronze_feeds,
+    "bronze_to_silver": runs.bronze_to_silver,
+    "profile_silver_columns": silver.profile_silver_columns,
+}
+
+# Queries over the whole warehouse, compared on the dirty copy only (they take longest).
+WAREHOUSE_QUERIES = {
+    "quality_report": checks.quality_report,
+    "check_unique": checks.check_unique,
+    "check_relationships": checks.check_relationships,
+    "build_marts": runs.build_marts,
 }
 
 
 def test_every_reference_has_a_query():
-    assert set(REFERENCE_SQL) == set(QUERIES)
+    assert set(REFERENCE_SQL) == set(QUERIES) | set(WAREHOUSE_QUERIES)
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
@@ -80,3 +92,11 @@ def test_query_matches_reference(spark, folder, name):
     got = QUERIES[name](spark, root)
     want = duck_views(root).execute(REFERENCE_SQL[name]).fetchall()
     assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("name", sorted(WAREHOUSE_QUERIES))
+def test_warehouse_query_matches_reference(spark, name):
+    root = data_dir("odd")
+    got = WAREHOUSE_QUERIES[name](spark, root)
+    want = duck_views(root).execute(REFERENCE_SQL[name]).fetchall()
+    assert_same_rows(got, want)
