@@ -747,6 +747,54 @@ BUILD_MARTS_SQL = f"{WAREHOUSE_CTE} " + "\nUNION ALL ".join(
     for m in ("dim_customers", "dim_products", "dim_sellers", "dim_order_status", "dim_payment_type", "dim_date",
               "fct_order_items", "fct_order_payments", "fct_order_reviews"))
 
+
+# Raw tables in load order with the cleaned relation loaded into each.
+RAW_LOAD_ORDER = (("stg_orders_raw", "orders"), ("stg_customers_raw", "customers"),
+                  ("stg_order_items_raw", "order_items"), ("stg_order_payments_raw", "order_payments"),
+                  ("stg_order_reviews_raw", "order_reviews"), ("stg_products_raw", "products"),
+                  ("stg_sellers_raw", "sellers"),
+                  ("stg_product_category_translation_raw", "product_category_name_translation"))
+
+
+def _overlong(feed: str) -> str:
+    rel, limits = TEXT_LIMITS[feed]
+    return f"(SELECT count(*) > 0 FROM {rel} WHERE " + " OR ".join(
+        f"length({c}) > {n}" for c, n in limits.items()) + ")"
+
+
+RAW_LOAD_CTE = f"""
+raw_load AS (
+  SELECT *, CASE WHEN bad THEN 'failed' WHEN coalesce(bool_or(bad) OVER (ORDER BY ord ROWS BETWEEN UNBOUNDED PRECEDING
+                 AND 1 PRECEDING), false) THEN 'skipped' ELSE 'loaded' END AS status
+  FROM (""" + "\nUNION ALL ".join(
+    f"SELECT {i} AS ord, '{t}' AS table_name, {_overlong(f)} AS bad, (SELECT count(*) FROM {TEXT_LIMITS[f][0]}) AS n"
+    for i, (t, f) in enumerate(RAW_LOAD_ORDER)) + "))"
+
+LOAD_RAW_TABLES_SQL = f"""{_with(ALL_CLEAN, RAW_LOAD_CTE)}
+SELECT table_name, status, CASE WHEN status = 'loaded' THEN n ELSE 0 END AS row_count FROM raw_load"""
+
+SILVER_COUNTS = "\nUNION ALL ".join(
+    f"SELECT 'silver_{t}' AS table_name, count(*) AS row_count FROM {rel}" for t, (rel, _) in SILVER_COLUMNS.items())
+
+DAILY_WAREHOUSE_RUN_SQL = f"""{WAREHOUSE_CTE}, {RAW_LOAD_CTE.lstrip()},
+quality AS ({quality_report_sql([(r.model, r.column, r.check, r.parent) for r in warehouse_rules()])
+             .replace(WAREHOUSE_CTE, "")}),
+load_failed AS (SELECT bool_or(status <> 'loaded') AS f FROM raw_load),
+run_failed AS (SELECT (SELECT f FROM load_failed) OR (SELECT bool_or(NOT passed) FROM quality) AS f),
+rows AS (
+  {SILVER_COUNTS}
+  UNION ALL SELECT table_name, CASE WHEN status = 'loaded' THEN n ELSE 0 END FROM raw_load
+  UNION ALL SELECT 'customers_snapshot', n FROM (SELECT count(*) AS n FROM history)
+    WHERE NOT (SELECT f FROM load_failed)
+  UNION ALL SELECT t, n FROM (""" + "\nUNION ALL ".join(
+    f"SELECT '{m}' AS t, count(*) AS n FROM {MODEL_RELATION[m]}"
+    for m in ("dim_customers", "dim_products", "dim_sellers", "dim_order_status", "dim_payment_type", "dim_date",
+              "fct_order_items", "fct_order_payments", "fct_order_reviews")) + """) WHERE NOT (SELECT f FROM load_failed)
+  UNION ALL SELECT 'quality_report', n FROM (SELECT count(*) AS n FROM quality)
+    WHERE NOT (SELECT f FROM load_failed))
+SELECT table_name, row_count, CASE WHEN (SELECT f FROM run_failed) THEN 'failed' ELSE 'passed' END AS status
+FROM rows"""
+
 REFERENCE_SQL = {
     "clean_orders": CLEAN_ORDERS_SQL,
     "clean_order_items": CLEAN_ORDER_ITEMS_SQL,
@@ -811,4 +859,7 @@ REFERENCE_SQL = {
     "bronze_to_silver": ROW_COUNT_AUDIT_SQL,
     "profile_silver_columns": PROFILE_SILVER_COLUMNS_SQL,
     "build_marts": BUILD_MARTS_SQL,
+    "load_raw_tables": LOAD_RAW_TABLES_SQL,
+    "daily_warehouse_run": DAILY_WAREHOUSE_RUN_SQL,
+    "resume_daily_run": DAILY_WAREHOUSE_RUN_SQL,
 }
