@@ -795,6 +795,53 @@ rows AS (
 SELECT table_name, row_count, CASE WHEN (SELECT f FROM run_failed) THEN 'failed' ELSE 'passed' END AS status
 FROM rows"""
 
+
+RFM_SCORES_SQL = f"""{FULL},
+p AS (SELECT current_unique_id AS customer_unique_id, count(DISTINCT order_id) AS frequency,
+             CAST(coalesce(sum(total_item_value), 0) AS DECIMAL(23,2)) AS monetary,
+             max(order_purchase_timestamp) AS last_purchase
+      FROM fact_lines WHERE customer_key IS NOT NULL GROUP BY 1),
+q AS (SELECT customer_unique_id, CAST(date_diff('day', CAST(last_purchase AS DATE), DATE '2018-11-01') AS INTEGER)
+             AS recency_days, frequency, monetary FROM p WHERE last_purchase IS NOT NULL)
+SELECT customer_unique_id, recency_days, frequency, monetary,
+       CAST(1 + floor(5 * (rank() OVER (ORDER BY recency_days DESC) - 1) / count(*) OVER ()) AS INTEGER) AS r_score,
+       CAST(1 + floor(5 * (rank() OVER (ORDER BY frequency ASC) - 1) / count(*) OVER ()) AS INTEGER) AS f_score,
+       CAST(1 + floor(5 * (rank() OVER (ORDER BY monetary ASC) - 1) / count(*) OVER ()) AS INTEGER) AS m_score
+FROM q"""
+
+CATEGORY_BASKET_PAIRS_SQL = f"""{_with(ALL_CLEAN, ENRICH_PRODUCTS_CTE, LINES_CTE)},
+b AS (SELECT DISTINCT order_id, product_category_name_english AS c FROM lines
+      WHERE product_category_name_english IS NOT NULL),
+n AS (SELECT count(DISTINCT order_id) AS n FROM b),
+s AS (SELECT c, count(*) AS k FROM b GROUP BY c),
+pr AS (SELECT x.c AS cat_a, y.c AS cat_b, count(*) AS orders FROM b x JOIN b y ON x.order_id = y.order_id AND x.c < y.c
+       GROUP BY 1, 2)
+SELECT cat_a, cat_b, orders, CAST(orders AS DOUBLE) * (SELECT n FROM n) / (CAST(sa.k AS DOUBLE) * sb.k) AS lift
+FROM pr JOIN s sa ON sa.c = pr.cat_a JOIN s sb ON sb.c = pr.cat_b"""
+
+REVIEW_TERMS_BY_SCORE_SQL = rf"""{_with(REVIEWS_CTE)},
+t AS (SELECT review_id, review_score,
+             unnest(list_distinct(regexp_extract_all(lower(review_comment_message), '[\p{{L}}\p{{Nd}}]+'))) AS term
+      FROM reviews_c WHERE review_comment_message IS NOT NULL),
+c AS (SELECT review_score, term, count(*) AS reviews FROM t WHERE length(term) >= 3 GROUP BY 1, 2),
+k AS (SELECT *, CAST(row_number() OVER (PARTITION BY review_score ORDER BY reviews DESC, term ASC) AS INTEGER) AS rank
+      FROM c)
+SELECT review_score, rank, term, reviews FROM k WHERE rank <= 10"""
+
+EXPECTED_COLUMNS = {f: [c.strip() for c in cols.split(",")] for f, (_, cols) in SILVER_COLUMNS.items()}
+
+
+def _schema_row(feed: str) -> str:
+    want = "[" + ", ".join(f"'{c}'" for c in EXPECTED_COLUMNS[feed]) + "]"
+    return (f"SELECT '{feed}' AS feed_name, list_sort(list_filter({want}, lambda x: NOT list_contains(h, x))) "
+            f"AS missing_columns, list_sort(list_filter(h, lambda x: NOT list_contains({want}, x))) AS extra_columns, "
+            f"len(list_filter({want}, lambda x: NOT list_contains(h, x))) = 0 AND "
+            f"len(list_filter(h, lambda x: NOT list_contains({want}, x))) = 0 AS ok "
+            f"FROM (SELECT list(lower(trim(column_name))) AS h FROM (DESCRIBE {FEED_TABLES[feed]}))")
+
+
+VALIDATE_FEED_SCHEMAS_SQL = "\nUNION ALL ".join(_schema_row(f) for f in FEED_TABLES)
+
 REFERENCE_SQL = {
     "clean_orders": CLEAN_ORDERS_SQL,
     "clean_order_items": CLEAN_ORDER_ITEMS_SQL,
@@ -860,6 +907,10 @@ REFERENCE_SQL = {
     "profile_silver_columns": PROFILE_SILVER_COLUMNS_SQL,
     "build_marts": BUILD_MARTS_SQL,
     "load_raw_tables": LOAD_RAW_TABLES_SQL,
+    "rfm_scores": RFM_SCORES_SQL,
+    "category_basket_pairs": CATEGORY_BASKET_PAIRS_SQL,
+    "review_terms_by_score": REVIEW_TERMS_BY_SCORE_SQL,
+    "validate_feed_schemas": VALIDATE_FEED_SCHEMAS_SQL,
     "daily_warehouse_run": DAILY_WAREHOUSE_RUN_SQL,
     "resume_daily_run": DAILY_WAREHOUSE_RUN_SQL,
 }
