@@ -30,6 +30,9 @@ from bazaar.sources.tables import read_feed, read_table
 
 CUSTOMER_KEYS = ["customer_id"]
 CUSTOMER_TRACKED = ["customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state"]
+# Models not worth a stored copy: projections of stored inputs, or read by one consumer only.
+NOT_STORED = {"items_joined", "enrich_order_items", "replayed_history", "dedupe_customer_loads", "dim_products",
+              "dim_sellers", "dim_date"}
 CALENDAR_START = dt.date(2015, 1, 1)
 CALENDAR_END = dt.date(2022, 1, 1)
 
@@ -64,7 +67,7 @@ class Warehouse:
     def _once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if name not in self._memo:
             df = build()
-            if self.stored_models and not name.startswith("feed:"):
+            if self.stored_models and not name.startswith("feed:") and name not in NOT_STORED:
                 df = stored_copy(df, name.replace(":", "-").strip("_"))
 
             self._memo[name] = df
