@@ -21,6 +21,13 @@ def test_landing_round_trip(spark):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
 
 
+def test_same_rows_counts_repeats(spark):
+    a = spark.createDataFrame([("x", None), ("x", None), ("y", "1")], "a string, b string")
+    b = spark.createDataFrame([("x", None), ("y", "1"), ("y", "1")], "a string, b string")
+    assert not same_rows(a, b).first().identical
+    assert same_rows(a, a.orderBy("b")).first().identical
+
+
 def test_audit_reports_missing_and_empty(spark):
     from bazaar.plans.runs import audit_feeds_at
     from conftest import data_dir
