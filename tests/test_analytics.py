@@ -27,13 +27,15 @@ def test_rank_counts_brute_force(spark):
 
 
 def test_rfm_scores_by_rank(spark):
+    import bisect
     out = analytics.rfm_scores(spark, data_dir(ROOT)).toPandas()
     n = len(out)
     for col, score, greater_is_better in (("recency_days", "r_score", False), ("frequency", "f_score", True),
                                           ("monetary", "m_score", True)):
         vals = out[col].tolist()
-        for v, s in zip(vals[:200], out[score].tolist()[:200]):
-            worse = sum(x < v for x in vals) if greater_is_better else sum(x > v for x in vals)
+        ordered = sorted(vals)
+        for v, s in zip(vals, out[score].tolist()):
+            worse = bisect.bisect_left(ordered, v) if greater_is_better else n - bisect.bisect_right(ordered, v)
             assert s == 1 + math.floor(5 * worse / n)
 
 
