@@ -108,8 +108,7 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
     return "\n".join(lines)
 
 
-
-def stored_copy(df: DataFrame, label: str = "stored") -> DataFrame:
+def stored_copy(df: DataFrame, label: str = "stored", compression: str = "snappy") -> DataFrame:
     """Write ``df`` once as Parquet below the shared checkpoint folder and read it back.
 
     This cuts the lineage (later plans start from the stored files, and a lost executor
@@ -117,5 +116,5 @@ def stored_copy(df: DataFrame, label: str = "stored") -> DataFrame:
     """
     spark = df.sparkSession
     location = fresh_location(spark, label)
-    df.write.parquet(location)
+    df.write.parquet(location, compression=compression)
     return spark.read.parquet(location)
