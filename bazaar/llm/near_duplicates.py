@@ -131,7 +131,7 @@ def duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_id",
     """One row per document: its key, ``copy_of`` (smallest key with the same text) and ``class_id``
     (smallest key that links of at least ``least`` similarity reach)."""
     every = stored_copy(signed(docs, text, key), "signed")
-    distinct = every.groupBy("digest").agg(F.min(F.struct("key", "buckets")).alias("x")).select("digest", "x.key", "x.buckets")
+    distinct = every.groupBy("digest").agg(F.min(F.when(F.col("key").isNotNull(), F.struct("key", "buckets"))).alias("x")).select("digest", "x.key", "x.buckets")
     members = distinct.where("key is not null").select("key", F.explode("buckets").alias("bucket"))
     crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     place = F.pmod(F.xxhash64("key", "bucket"), F.lit(1 << 40)) / (1 << 40)
