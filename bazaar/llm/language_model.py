@@ -5,7 +5,7 @@ Texts are handled in blocks of a few megabytes; each block asks once for the cor
 each of its distinct words, so a word travels once per block and not once per occurrence.
 
 The second model is the causal self-attention model of ``attention``. It learns from stretches of
-every training text, one per 8,192 characters: tasks train copies on their share, and the copies'
+every training text, one per 16,384 characters: tasks train copies on their share, and the copies'
 weights are averaged after each round.
 
 Words are compared by 62-bit hashes. Null texts count as empty. Rows with a null key are scored and
@@ -28,7 +28,7 @@ from bazaar.llm.byte_pairs import SPLIT
 from bazaar.llm.texts import blocks, word_hash
 from bazaar.session import stored_copy
 
-STRETCH, EVERY = 256, 8192
+STRETCH, EVERY = 256, 16384
 REPLICA_TOKENS = 500_000
 BLOCKS = {"keys": pa.list_(pa.int64()), "held": pa.list_(pa.bool_()), "sizes": pa.list_(pa.int64()), "scores": pa.list_(pa.float64()),
           "numbers": pa.binary(), "times": pa.binary(), "ends": pa.binary(), "words": pa.list_(pa.int64()), "trained": pa.list_(pa.int32())}
@@ -46,7 +46,7 @@ def encoded(encoding: tiktoken.Encoding, texts: list[str]) -> tuple[np.ndarray,
 
 
 def stretches(text: str) -> list[str]:
-    """Pieces of 256 characters, one in every 8,192, from a place that depends on the text."""
+    """Pieces of 256 characters, one in every 16,384, from a place that depends on the text."""
     begin = zlib.crc32(text[:64].encode("utf-8", "replace")) % max(1, min(len(text), EVERY) - STRETCH + 1)
     return [text[at:at + STRETCH] for at in range(begin, len(text), EVERY)]
 

@@ -6,9 +6,10 @@ an entry keeps the earliest, so two texts agree in an entry with the probability
 weighted Jaccard similarity. Processes stop once they are later than every entry.
 
 Texts that agree in a band of entries become candidates, and real overlap is checked on the texts.
-Within a bucket of candidates members are compared with a few leaders instead of each other;
-buckets that still hold several groups get four times as many leaders in the next round, until
-everything in different groups has been compared. Exact copies are folded together beforehand.
+Within a bucket of candidates members are first compared with a few leaders instead of each other,
+which joins most copies. Where a bucket still holds several groups, tasks compare the signatures of
+its members block by block, and only pairs of different groups whose signatures come near the limit
+are checked as well. Exact copies are folded together beforehand.
 
 A text of fewer than five words is one shingle; texts without words match equal texts only. Null
 texts count as empty. A row with a null key gets the class of its equals, or none.
@@ -31,6 +32,9 @@ from bazaar.session import stored_copy
 WORDS = 5
 BANDS, ROWS = 25, 5
 ENTRIES = BANDS * ROWS
+LEADERS = 3
+BLOCK = 512
+FINE = 500
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -54,9 +58,9 @@ def shingles(texts: list[str], numbers: WordNumbers) -> tuple[np.ndarray, np.nda
     return owner[new], found[new], np.diff(np.append(new, len(found)))
 
 
-def signatures(count: int, owner: np.ndarray, element: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """BagMinHash entries (earliest times) of ``count`` texts."""
-    entries = np.full(count * ENTRIES, np.inf)
+def signatures(count: int, owner: np.ndarray, element: np.ndarray, weight: np.ndarray, size: int = ENTRIES) -> np.ndarray:
+    """BagMinHash signatures of ``size`` entries (earliest times) of ``count`` texts."""
+    entries = np.full(count * size, np.inf)
     levels = np.ceil(np.log2(weight)).astype(np.int64) + 1  # intervals that reach below the weight
     level = np.arange(levels.sum()) - np.repeat(np.cumsum(levels) - levels, levels)
     owner, seed, weight = (np.repeat(x, levels) for x in (owner, element, weight))
@@ -70,11 +74,11 @@ def signatures(count: int, owner: np.ndarray, element: np.ndarray, weight: np.nd
         time = time - np.log(((bits >> np.uint64(11)).astype(np.float64) + 0.5) / (1 << 53)) / length
         other = mix(bits)
         inside = low + (other >> np.uint64(34)).astype(np.int64) % length < weight
-        entry = owner * ENTRIES + ((other & np.uint64(0xFFFFFFFF)) % np.uint64(ENTRIES)).astype(np.int64)
+        entry = owner * size + ((other & np.uint64(0xFFFFFFFF)) % np.uint64(size)).astype(np.int64)
         np.minimum.at(entries, entry[inside], time[inside])
-        going = time < entries.reshape(count, ENTRIES).max(axis=1)[owner]
+        going = time < entries.reshape(count, size).max(axis=1)[owner]
         owner, state, weight, low, length, time = (x[going] for x in (owner, state, weight, low, length, time))
-    return entries.reshape(count, ENTRIES)
+    return entries.reshape(count, size)
 
 
 def bands(entries: np.ndarray) -> np.ndarray:
@@ -86,21 +90,35 @@ def bands(entries: np.ndarray) -> np.ndarray:
     return total.view(np.int64)
 
 
+def shortened(entries: np.ndarray) -> np.ndarray:
+    """8 bits of each entry, enough to estimate similarity."""
+    return (mix(entries.view(np.uint64)) >> np.uint64(56)).astype(np.uint8)
+
+
+def fine_signatures(texts: DataFrame) -> DataFrame:
+    """``key`` and a longer signature (``entries``) of texts with words."""
+    def prepare():
+        numbers = WordNumbers(word_hash)
+        return lambda own: [[x.tobytes() for x in shortened(signatures(len(own), *shingles(own, numbers), FINE))]]
+    return map_texts(texts, "text", [("entries", "binary")], prepare, keep=["key"])
+
+
 def signed(docs: DataFrame, text: str, key: str) -> DataFrame:
-    """``key``, a digest of the whole text, and its buckets (none without words)."""
+    """``key``, a digest of the whole text, its buckets (none without words) and 8 bits of each entry."""
     def prepare():
         numbers = WordNumbers(word_hash)
 
         def make(texts: list[str]):
             owner, element, weight = shingles(texts, numbers)
             filled = np.bincount(owner, minlength=len(texts)) > 0
-            found = iter(bands(signatures(int(filled.sum()), (np.cumsum(filled) - 1)[owner], element, weight)))
+            entries = signatures(int(filled.sum()), (np.cumsum(filled) - 1)[owner], element, weight)
+            found, short = iter(bands(entries)), iter(shortened(entries))
             return ([hashlib.md5(t.encode("utf-8", "replace")).digest() for t in texts],
-                    [next(found) if has else [] for has in filled])
+                    [next(found) if has else [] for has in filled], [next(short).tobytes() if has else None for has in filled])
         return make
 
     return map_texts(docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text")), "text",
-                     [("digest", "binary"), ("buckets", "array<bigint>")], prepare, keep=["key"])
+                     [("digest", "binary"), ("buckets", "array<bigint>"), ("entries", "binary")], prepare, keep=["key"])
 
 
 def similarity(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]) -> float:
@@ -127,33 +145,88 @@ def verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
             .join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b").mapInArrow(run, "a bigint, b bigint"))
 
 
+def near_signatures(members: DataFrame, least: float, closest: int = 0) -> DataFrame:
+    """Pairs (a, b) of one bucket but different components whose signatures agree nearly often enough,
+    at most 4.5 standard deviations below what is expected of texts at the limit.
+
+    ``members`` has bucket, band, n, key, component and entries. Large buckets are cut into blocks, and each
+    pair of blocks is compared by itself. ``closest`` keeps so many pairs of each member only; without
+    it a longer signature follows the entries, and a pair is given in its first common band only.
+    """
+    def compare(keys: np.ndarray, component: np.ndarray, band: np.ndarray, every: np.ndarray) -> np.ndarray:
+        entries = every if closest else every[:, ENTRIES:]
+        size = entries.shape[1]
+        same = np.zeros((len(keys), len(keys)), np.uint16)
+        for column in entries.T:
+            same += column[:, None] == column
+        same[(component[:, None] == component) | (same < least * size - 4.5 * (least * (1 - least) * size) ** 0.5)] = 0
+        if closest and len(keys) > closest:
+            best = np.argpartition(same, -closest, axis=1)[:, -closest:]
+            left, right = np.repeat(np.arange(len(keys)), closest), best.ravel()
+            found = same[left, right] > 0
+            return np.stack([keys[left[found]], keys[right[found]]])
+        left, right = np.nonzero(np.triu(same))
+        shared = (every[left, :ENTRIES] == every[right, :ENTRIES]).reshape(-1, BANDS, ROWS).all(axis=2)
+        first = shared.argmax(axis=1) == band[0]
+        return np.stack([keys[left[first]], keys[right[first]]])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = table if rest is None else pa.concat_tables([rest, table])
+            group = np.stack([table.column(c).to_numpy() for c in ("bucket", "low", "high")])
+            cuts = np.flatnonzero((group[:, 1:] != group[:, :-1]).any(axis=0)) + 1
+            last = int(cuts[-1]) if len(cuts) else 0
+            yield from pairs_of(table.slice(0, last), cuts[:-1])
+            rest = table.slice(last)
+        if rest is not None:
+            yield from pairs_of(rest, np.empty(0, np.int64))
+
+    def pairs_of(table: pa.Table, cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        if table.num_rows:
+            keys, component, band = (np.split(table.column(c).to_numpy(), cuts) for c in ("key", "component", "band"))
+            entries = np.split(np.frombuffer(b"".join(table.column("entries").to_pylist()), np.uint8).reshape(table.num_rows, -1), cuts)
+            found = np.sort(np.hstack([compare(*own) for own in zip(keys, component, band, entries)]), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], names=["a", "b"])
+
+    blocks_ = F.ceil(F.col("n") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("key"), blocks_).cast("int")
+    dealt = (members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks_ - 1)))
+             .select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "key", "component", "band", "entries"))
+    return (dealt.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
+            .mapInArrow(run, "a bigint, b bigint").distinct())
+
+
 def duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_id", least: float = 0.8) -> DataFrame:
     """One row per document: its key, ``copy_of`` (smallest key with the same text) and ``class_id``
     (smallest key that links of at least ``least`` similarity reach)."""
     every = stored_copy(signed(docs, text, key), "signed")
-    distinct = every.groupBy("digest").agg(F.min(F.when(F.col("key").isNotNull(), F.struct("key", "buckets"))).alias("x")).select("digest", "x.key", "x.buckets")
-    members = distinct.where("key is not null").select("key", F.explode("buckets").alias("bucket"))
+    distinct = (every.groupBy("digest").agg(F.min(F.when(F.col("key").isNotNull(), F.struct("key", "buckets", "entries"))).alias("x"))
+                .select("digest", "x.key", "x.buckets", "x.entries"))
+    members = distinct.where("key is not null").select("key", F.posexplode("buckets").alias("band", "bucket"))
     crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    place = F.pmod(F.xxhash64("key", "bucket"), F.lit(1 << 40)) / (1 << 40)
-    members = stored_copy(members.join(crowded, "bucket").withColumn("place", place * F.col("n")), "buckets")
+    members = stored_copy(members.join(crowded, "bucket"), "buckets")
     texts = stored_copy(docs.select(F.col(key).cast("bigint").alias("key"), F.coalesce(text, F.lit("")).alias("text"))
                         .join(members.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"]), "candidates")
-    links = docs.sparkSession.createDataFrame([], "a bigint, b bigint")
-    labels = members.select(F.col("key").alias("node"), F.col("key").alias("component")).limit(0)
-    begin, leaders = 0, 3
-    while True:
-        current = members.join(labels, F.col("key") == F.col("node"), "left").select("bucket", "key", "n", "place", F.coalesce("component", "key").alias("component"))
-        open_buckets = current.where(F.col("n") > begin).groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("bucket")
-        current = stored_copy(current.join(open_buckets, "bucket"), "open")
-        if current.isEmpty():
-            break
-        leading = current.where((F.col("place") >= begin) & (F.col("place") < begin + leaders)).select(
-            "bucket", F.col("key").alias("leader"), F.col("component").alias("other"))
-        pairs = current.join(leading, "bucket").where("component <> other").select(
-            F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct()
-        links = stored_copy(links.union(verified(pairs, texts, least)), "links")
+
+    # Leaders are the members whose keys hash lowest, so that buckets with the same members share them.
+    leads = F.pmod(F.xxhash64("key"), F.lit(1 << 40)) / (1 << 40) * F.col("n") < LEADERS
+    pairs = members.join(members.where(leads).select("bucket", F.col("key").alias("leader")), "bucket").where("key <> leader")
+    links = stored_copy(verified(pairs.select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct(), texts, least), "links")
+    labels = connected_components(links)
+
+    # The closest pairs join most of what is left; what they don't join is compared in full, by longer signatures.
+    for closest in (3, 0):
+        split = members.where(F.col("n") > LEADERS).join(labels, F.col("key") == F.col("node"), "left").select("bucket", "band", "n", "key", F.coalesce("component", "key").alias("component"))
+        several = split.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("bucket")
+        split = stored_copy(split.join(several, "bucket"), "split")
+        split = split.join(distinct.select("key", "entries"), "key")
+        if not closest:
+            fine = fine_signatures(texts.join(split.select("key").distinct(), "key", "left_semi")).withColumnRenamed("entries", "fine")
+            split = split.join(fine, "key").withColumn("entries", F.concat("entries", "fine"))
+        links = stored_copy(links.union(verified(near_signatures(split, least, closest), texts, least)), "links")
         labels = connected_components(links)
-        begin, leaders = begin + leaders, 4 * leaders
     copies = distinct.select("digest", F.col("key").alias("copy_of"))
     return (every.select("key", "digest").join(copies, "digest").join(labels, F.col("copy_of") == F.col("node"), "left")
             .select(F.col("key").alias(key), "copy_of", F.coalesce("component", "copy_of").alias("class_id")))
