@@ -24,6 +24,11 @@ VALID_FROM = "valid_from"
 VALID_TO = "valid_to"
 
 
+def zoneless(at: dt.datetime) -> Column:
+    """A timestamp without a zone; built from text, so neither Python's nor the session's zone shifts it."""
+    return F.lit(at.isoformat(sep=" ")).cast(TimestampNTZType())
+
+
 def _differs(left: list[Column], right: list[Column]) -> Column:
     """NULL-safe inequality of two column lists (NULL equals NULL, differs from a value)."""
     cond = F.lit(False)
@@ -47,7 +52,7 @@ def scd2_apply(history: DataFrame, extract: DataFrame, keys: list[str], tracked:
     """
     carried = [c for c in extract.columns if c not in keys and c not in tracked]
     values = tracked + carried
-    ts = F.lit(run_ts).cast(TimestampNTZType())
+    ts = zoneless(run_ts)
 
     closed = history.where(F.col(VALID_TO).isNotNull())
     opened = history.where(F.col(VALID_TO).isNull()).select(
@@ -129,7 +134,7 @@ def scd2_replay(loads: DataFrame, keys: list[str], tracked: list[str], run_col:
 
 def as_of(history: DataFrame, instant: dt.datetime) -> DataFrame:
     """The version of each key valid at ``instant`` (keys without one are absent)."""
-    ts = F.lit(instant).cast(TimestampNTZType())
+    ts = zoneless(instant)
     return history.where((F.col(VALID_FROM) <= ts) & (F.col(VALID_TO).isNull() | (F.col(VALID_TO) > ts)))
 
 
@@ -141,7 +146,7 @@ def integrity_problems(history: DataFrame, keys: list[str]) -> DataFrame:
     row's start with the latest end among the key's earlier-starting rows (a window
     over one key's versions, not a pairwise join).
     """
-    far = F.lit(dt.datetime(9999, 12, 31)).cast(TimestampNTZType())
+    far = zoneless(dt.datetime(9999, 12, 31))
     end = F.coalesce(F.col(VALID_TO), far)
     nonempty = history.where(F.col(VALID_TO).isNull() | (F.col(VALID_TO) > F.col(VALID_FROM)))
     w = Window.partitionBy(*keys).orderBy(VALID_FROM, VALID_TO).rowsBetween(Window.unboundedPreceding, -1)

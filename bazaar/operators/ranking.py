@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bazaar.session import stored_copy
+
 
 def distinct_values(df: DataFrame, column: str) -> DataFrame:
     """Distinct non-NULL values of a column (combined map-side before the shuffle)."""
@@ -43,7 +45,8 @@ def rank_counts(df: DataFrame, value: str, buckets: int | None = None) -> DataFr
     if buckets is None:
         buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("equal"))
-    ranged = counts.repartitionByRange(buckets, value).withColumn("_part", F.spark_partition_id())
+    # Stored, because range boundaries are sampled anew whenever the shuffle is planned again.
+    ranged = stored_copy(counts.repartitionByRange(buckets, value).withColumn("_part", F.spark_partition_id()), "ranges")
     inside = Window.partitionBy("_part").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_before", F.coalesce(F.sum("equal").over(inside), F.lit(0)))
     sizes = local.groupBy("_part").agg(F.sum("equal").alias("_size"))

@@ -108,9 +108,9 @@ def classify_review_text(spark: SparkSession, root: str) -> DataFrame:
                                      (F.col("review_score") <= 2).cast("double").alias("label")))
     stages = [
         RegexTokenizer(inputCol="review_comment_message", outputCol="words", pattern=r"[^\p{L}\p{Nd}]+",
-                       toLowercase=True, minTokenLength=2),
+                       toLowercase=True),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 18),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
+        IDF(inputCol="tf", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100),
     ]
     model = Pipeline(stages=stages).fit(examples.where(~held_out("review_id")))
@@ -188,34 +188,29 @@ def predict_delivery_days(spark: SparkSession, root: str) -> DataFrame:
                          F.col("prediction").alias("predicted_days"))
 
 
-def forecast_category_revenue(spark: SparkSession, root: str, months: int = 12) -> DataFrame:
-    """Next month's revenue per English category from a least-squares trend of its last months.
+def forecast_category_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Next month's revenue per English category from the least-squares trend of its whole history.
 
-    Each category's line is fitted from per-category sums (n, Σx, Σy, Σxy, Σx²) over the
-    ``months`` months before the last month with sales, a grouped aggregation rather than a
-    per-group Python model; a category with one month repeats that month.
+    A category's history runs from its first month with sales to the last month of the feeds; months
+    without sales count as zero. The last month is scaled up to its full length by the days it
+    covers. The line is fitted from per-category sums, with months counted back from the last.
     """
     lines = Warehouse(spark, root).fact_lines().where(
         F.col("product_category_name_english").isNotNull() & F.col("order_purchase_timestamp").isNotNull())
-    month_ix = (F.year("order_purchase_timestamp") * 12 + F.month("order_purchase_timestamp") - 1)
-    monthly = lines.groupBy(F.col("product_category_name_english").alias("category_english"),
-                            month_ix.alias("m")).agg(
-        F.coalesce(F.sum("total_item_value"), F.lit(0)).cast("double").alias("revenue"))
-    last_m = monthly.agg(F.max("m")).collect()[0][0]
-    if last_m is None:
+    day = F.col("order_purchase_timestamp").cast("date")
+    daily = stored(lines.groupBy(F.col("product_category_name_english").alias("category_english"), day.alias("day"))
+                   .agg(F.coalesce(F.sum("total_item_value"), F.lit(0)).cast("double").alias("revenue")))
+    last = daily.agg(F.max("day")).first()[0]
+    if last is None:
         return spark.createDataFrame([], "category_english string, forecast_month date, forecast_revenue double, "
                                          "history_months int")
-    recent = monthly.where(F.col("m") > last_m - months).withColumn("last_m", F.lit(last_m))
-    fit = recent.groupBy("category_english", "last_m").agg(
-        F.count(F.lit(1)).cast("double").alias("n"), F.sum("m").cast("double").alias("sx"),
-        F.sum("revenue").alias("sy"), F.sum(F.col("m") * F.col("revenue")).alias("sxy"),
-        F.sum((F.col("m") * F.col("m")).cast("double")).alias("sxx"))
-    denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(0.0)
-    intercept = (F.col("sy") - slope * F.col("sx")) / F.col("n")
-    nxt = F.col("last_m") + 1
-    forecast = F.greatest(intercept + slope * nxt, F.lit(0.0))
-    return fit.select(
-        "category_english",
-        F.make_date((nxt / 12).cast("int"), (nxt % 12 + 1).cast("int"), F.lit(1)).alias("forecast_month"),
-        forecast.alias("forecast_revenue"), F.col("n").cast("int").alias("history_months"))
+    back = (F.year("day") - last.year) * 12 + F.month("day") - last.month
+    whole = F.when(back == 0, F.day(F.last_day(F.lit(last))) / last.day).otherwise(1.0)
+    fit = daily.groupBy("category_english").agg((1 - F.min(back)).cast("double").alias("n"), F.sum(F.col("revenue") * whole).alias("sy"),
+                                                F.sum(back * F.col("revenue") * whole).alias("sxy"))
+    n = F.col("n")
+    sx, sxx = -n * (n - 1) / 2, n * (n - 1) * (2 * n - 1) / 6
+    slope = F.when(n > 1, (n * F.col("sxy") - sx * F.col("sy")) / (n * sxx - sx * sx)).otherwise(0.0)
+    return fit.select("category_english", F.date_add(F.last_day(F.lit(last)), 1).alias("forecast_month"),
+                      F.greatest((F.col("sy") - slope * sx) / n + slope, F.lit(0.0)).alias("forecast_revenue"),
+                      n.cast("int").alias("history_months"))

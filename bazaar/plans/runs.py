@@ -27,7 +27,7 @@ from bazaar.plans.specs import DEFAULT_RUN_TS, FEEDS, RAW_TABLES, SPECS, text_li
 from bazaar.plans.warehouse import Warehouse
 from bazaar.session import exists, fresh_location, read_marker, write_marker
 from bazaar.sources.bronze import land_feed, read_landed, same_rows
-from bazaar.sources.catalog import create_schema, load_full_refresh, materialize_view, raw_table_ddl, truncate
+from bazaar.sources.catalog import TOO_LONG, create_schema, load_full_refresh, materialize_view, raw_table_ddl, truncate
 from bazaar.sources.tables import read_table, table_path
 
 FEED_NAMES = [spec.name for spec, _ in FEEDS]
@@ -170,9 +170,11 @@ def load_raw_tables_at(spark: SparkSession, silver_root: str, database: str, loc
             statuses[table] = "skipped"
             continue
         try:
-            load_full_refresh(spark.read.parquet(f"{silver_root}/{feed}"), full)
+            load_full_refresh(spark.read.parquet(f"{silver_root}/{feed}"), full, text_limits(SPECS[feed]))
             statuses[table] = "loaded"
-        except Exception as exc:  # the load of this table failed as a whole
+        except Exception as exc:
+            if TOO_LONG not in str(exc):
+                raise
             statuses[table] = "failed"
             failure = exc
     if failure is not None and raise_on_failure:
@@ -282,6 +284,8 @@ class RunLayout:
 def current_history(spark: SparkSession, layout: RunLayout) -> str | None:
     """Folder of the committed customer history, or None before the first one."""
     name = read_marker(spark, f"{layout.history_root}/CURRENT")
+    if name is not None and not name.strip():
+        raise ValueError(f"{layout.history_root}/CURRENT is empty")
     return f"{layout.history_root}/{name.strip()}" if name else None
 
 

@@ -52,6 +52,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.get()
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="bazaar-ckpt-")
     sc.setCheckpointDir(configured)
     return sc._jsc.sc().getCheckpointDir().get()
@@ -82,13 +84,20 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small marker file (used to commit a finished step atomically)."""
+    """Put a small marker file in place whole: readers see the old text or the new, never a part."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(hpath, True)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    draft = jvm.org.apache.hadoop.fs.Path(f"{path}-{uuid.uuid4().hex[:12]}")
+    fs = target.getFileSystem(conf)
+    out = fs.create(draft, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf)
+    files.rename(fs.makeQualified(draft), fs.makeQualified(target), options)
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:

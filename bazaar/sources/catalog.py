@@ -1,7 +1,7 @@
 """Catalog tables and views of the warehouse: typed raw tables, published models.
 
-Raw tables declare ``VARCHAR(n)`` for text with a declared length, so Spark's write path
-checks every value and a table holding a longer value fails its load as a whole (the
+Raw tables declare ``VARCHAR(n)`` for text with a declared length, every value is
+checked against it, and a table holding a longer value fails its load as a whole (the
 job's output is never committed). Models are published as temporary views or replaced
 as stored tables.
 """
@@ -9,9 +9,12 @@ as stored tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bazaar.operators.cleaning import LINEAGE_FILE, LINEAGE_TIME, FeedSpec
 
+TOO_LONG = "is longer than the declared"
+
 SQL_TYPES = {"text": "STRING", "lower": "STRING", "upper": "STRING", "normalize": "STRING", "int": "INT",
              "decimal": "DECIMAL(12,2)", "timestamp": "TIMESTAMP_NTZ"}
 
@@ -38,10 +41,16 @@ def truncate(spark: SparkSession, table: str) -> None:
     spark.sql(f"TRUNCATE TABLE {table}")
 
 
-def load_full_refresh(df: DataFrame, table: str) -> None:
-    """Replace a raw table's rows with ``df`` (columns matched by name, cast by the table)."""
+def load_full_refresh(df: DataFrame, table: str, limits: dict[str, int]) -> None:
+    """Replace a raw table's rows with ``df`` (columns matched by name, cast by the table).
+
+    A text longer than its limit fails the load, also where only spaces exceed it, which
+    Spark's own check would cut.
+    """
     target = df.sparkSession.table(table)
-    df.select(target.columns).write.insertInto(table, overwrite=True)
+    checked = {c: F.when(F.char_length(c) > n, F.raise_error(F.lit(f"{c} {TOO_LONG} {n}"))).otherwise(F.col(c))
+               for c, n in limits.items() if c in df.columns}
+    df.withColumns(checked).select(target.columns).write.insertInto(table, overwrite=True)
 
 
 def materialize_view(df: DataFrame, name: str) -> DataFrame:

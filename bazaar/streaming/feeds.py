@@ -18,13 +18,14 @@ the batch cleaner's output on the whole feed.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bazaar.operators.cleaning import Dedupe, FeedSpec, keep_first, typed_feed
-from bazaar.operators.history import scd2_apply
+from bazaar.operators.history import scd2_apply, zoneless
 from bazaar.session import exists, list_names, read_marker, write_marker
 
 
@@ -60,7 +61,7 @@ class VersionedTable:
 
     def current(self) -> str | None:
         name = read_marker(self.spark, f"{self.root}/CURRENT")
-        return f"{self.root}/{name.strip()}" if name else None
+        return f"{self.root}/{name.splitlines()[0].strip()}" if name else None
 
     def version_before(self, batch_id: int) -> str | None:
         """Latest complete version written by an earlier batch."""
@@ -183,8 +184,8 @@ def stream_customer_history(spark: SparkSession, source: str, history_root: str,
     raw = read_stream(spark, source, files_per_batch)
 
     def applied_runs() -> list[str]:
-        text = read_marker(spark, f"{history_root}/APPLIED")
-        return [t for t in (text or "").split("\n") if t]
+        """Run times that the current history includes; the pointer lists them after its folder."""
+        return (read_marker(spark, f"{history.root}/CURRENT") or "").splitlines()[1:]
 
     def apply_runs(complete_before: dt.datetime | None) -> None:
         if not list_names(spark, staged_root):
@@ -198,7 +199,7 @@ def stream_customer_history(spark: SparkSession, source: str, history_root: str,
             stamp = run.isoformat()
             if stamp in done:
                 continue
-            extract = prepare(staged.where(F.col("run_ts") == F.lit(run)))
+            extract = prepare(staged.where(F.col("run_ts") == zoneless(run)))
             current = history.current()
             if current is None:
                 empty = extract.select("*", F.lit(None).cast("timestamp_ntz").alias("valid_from"),
@@ -207,10 +208,10 @@ def stream_customer_history(spark: SparkSession, source: str, history_root: str,
             else:
                 base = spark.read.parquet(current)
             new = scd2_apply(base, extract, keys, tracked, run)
-            version = len(done) + 1
-            history.write_version(new, version)
+            version = f"run-{uuid.uuid4().hex[:12]}"  # never the folder that is being read
+            new.write.parquet(f"{history.root}/{version}")
             done.append(stamp)
-            write_marker(spark, f"{history_root}/APPLIED", "\n".join(done))
+            write_marker(spark, f"{history.root}/CURRENT", "\n".join([version, *done]))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{staged_root}/batch={batch_id}")
