@@ -66,14 +66,19 @@ def first_weights(vocabulary: Vocabulary) -> dict[str, np.ndarray]:
 
 def forward(w: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple]:
     """Class scores at the target places, the log of their exponentials' sum, and what the gradient needs."""
-    x = w["embed"][inputs] + w["place"]
-    late = x[:, CONTEXT:]
-    query, key, value = late @ w["query"], x @ w["key"], x @ w["value"]
-    weight = np.matmul(query, key.transpose(0, 2, 1)) * np.float32(WIDTH ** -0.5) + CAUSAL
+    x = w["embed"][inputs]
+    x += w["place"]
+    flat, late = x.reshape(-1, WIDTH), x[:, CONTEXT:]
+    query = (late.reshape(-1, WIDTH) @ (w["query"] * np.float32(WIDTH ** -0.5))).reshape(late.shape)
+    key, value = (flat @ w["key"]).reshape(x.shape), (flat @ w["value"]).reshape(x.shape)
+    weight = np.matmul(query, key.transpose(0, 2, 1))
+    weight += CAUSAL
     np.exp(np.minimum(weight, 60, out=weight), out=weight)
     weight /= weight.sum(axis=2, keepdims=True)
-    state = late + np.matmul(weight, value)
-    logits = state.reshape(-1, WIDTH) @ w["out"] + w["bias"]
+    state = np.matmul(weight, value)
+    state += late
+    logits = state.reshape(-1, WIDTH) @ w["out"]
+    logits += w["bias"]
     total = np.log(np.exp(np.clip(logits, -60, 60, out=logits)) @ np.ones(CLASSES, logits.dtype))
     return logits, total, (x, query, key, value, weight, state)
 
@@ -88,8 +93,8 @@ def gradient(w: dict[str, np.ndarray], inputs: np.ndarray, classes: np.ndarray)
     error /= max(1, int(real.sum()))
     d_state = (error @ w["out"].T).reshape(state.shape)
     d_weight = np.matmul(d_state, value.transpose(0, 2, 1))
-    d_score = weight * (d_weight - (weight * d_weight).sum(axis=2, keepdims=True)) * np.float32(WIDTH ** -0.5)
-    d_query, d_key = np.matmul(d_score, key), np.matmul(d_score.transpose(0, 2, 1), query)
+    d_score = weight * (d_weight - (weight * d_weight).sum(axis=2, keepdims=True))
+    d_query, d_key = np.matmul(d_score, key) * np.float32(WIDTH ** -0.5), np.matmul(d_score.transpose(0, 2, 1), query)
     d_value = np.matmul(weight.transpose(0, 2, 1), d_state)
     d_x = d_key @ w["key"].T + d_value @ w["value"].T
     d_x[:, CONTEXT:] += d_state + d_query @ w["query"].T
@@ -129,12 +134,13 @@ class AttentionModel:
         own, closing = self.vocabulary, len(self.vocabulary.inputs) - 1
         total = np.zeros(len(ends))
         source, target, owner = windows(ids, ends, closing)
-        for start in range(0, len(owner), 1024):
-            part = slice(start, start + 1024)
+        for start in range(0, len(owner), 128):  # few enough to stay in the processor's cache
+            part = slice(start, start + 128)
             logits, sums, _ = forward(self.weights, own.inputs[source[part]])
             goal = target[part].ravel()
             at = np.flatnonzero(goal >= 0)
             goal = goal[at]
             found = (logits[at, own.classes[goal]] - sums[at]).astype(np.float64) + own.within[goal]
-            total += np.bincount(np.repeat(owner[part], TARGETS)[at], found, len(ends))
+            sums = np.bincount(owner[part][at // TARGETS] - owner[start], found)
+            total[owner[start]:owner[start] + len(sums)] += sums
         return total / np.log(10)

@@ -15,7 +15,9 @@ not learnt from.
 from __future__ import annotations
 
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -63,7 +65,7 @@ def train_attention(texts: DataFrame, ranks: dict[bytes, int], rounds: int = 2)
             yield pa.RecordBatch.from_arrays([pa.array([x], kind) for x, kind in (
                 (ids.astype(np.int32).tobytes(), pa.binary()), (ends.tobytes(), pa.binary()), (len(ids), pa.int64()))], names=["ids", "ends", "n"])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(shared.value) + 1, np.int64)
         for batch in batches:
             for ids, ends in zip(batch.column("ids").to_pylist(), batch.column("ends").to_pylist()):
@@ -73,7 +75,7 @@ def train_attention(texts: DataFrame, ranks: dict[bytes, int], rounds: int = 2)
 
     gathered = stored_copy(texts.select("text").mapInArrow(gather, "ids binary, ends binary, n bigint"), "stretches")
     counts = np.zeros(len(ranks) + 1)
-    for id_, n in gathered.mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n")).collect():  # one row per id
+    for id_, n in gathered.mapInArrow(tally, "id bigint, n bigint").groupBy("id").agg(F.sum("n")).collect():  # one row per id
         counts[id_] = n
     vocabulary = Vocabulary.of(counts)
     model = AttentionModel(vocabulary, first_weights(vocabulary))
@@ -114,12 +116,12 @@ def train_attention(texts: DataFrame, ranks: dict[bytes, int], rounds: int = 2)
 
 def count_words(texts: list[str], learnt: np.ndarray) -> dict[str, object]:
     """Words per text, each text's distinct words with their number of times, and the block's distinct words."""
-    index: dict[bytes, int] = {}
+    index: dict[bytes, int] = defaultdict(count().__next__)  # numbers words in order of appearance
     numbers, times, sizes = [], [], []
     trained = np.zeros(0, np.int64)
     for text, learns in zip(texts, learnt):
         words = text.encode("utf-8", "replace").lower().split()
-        own, n = np.unique(np.fromiter((index.setdefault(w, len(index)) for w in words), np.int32, len(words)), return_counts=True)
+        own, n = np.unique(np.fromiter(map(index.__getitem__, words), np.int32, len(words)), return_counts=True)
         if len(index) > len(trained):
             trained = np.concatenate([trained, np.zeros(len(index), np.int64)])
         if learns:
