@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.llm.components import connected_components
+from bazaar.llm.components import connected_components, draw
 from bazaar.llm.texts import WordNumbers, blocks, map_texts, mix, word_hash
 from bazaar.session import stored_copy
 
@@ -210,8 +210,8 @@ def duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_id",
     texts = stored_copy(docs.select(F.col(key).cast("bigint").alias("key"), F.coalesce(text, F.lit("")).alias("text"))
                         .join(members.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"]), "candidates")
 
-    # Leaders are the members whose keys hash lowest, so that buckets with the same members share them.
-    leads = F.pmod(F.xxhash64("key"), F.lit(1 << 40)) / (1 << 40) * F.col("n") < LEADERS
+    # Leaders are the members drawn lowest, so that buckets with the same members share them.
+    leads = draw("key") * F.col("n") < LEADERS
     pairs = members.join(members.where(leads).select("bucket", F.col("key").alias("leader")), "bucket").where("key <> leader")
     links = stored_copy(verified(pairs.select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct(), texts, least), "links")
     labels = connected_components(links)

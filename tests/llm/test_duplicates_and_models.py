@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bazaar.llm.byte_pairs import read_ranks
-from bazaar.llm.components import connected_components
+from bazaar.llm.components import connected_components, draw, thinned
 from bazaar.llm.language_model import score_texts
 from bazaar.llm.near_duplicates import drop_near_duplicates, duplicate_classes
 from bazaar.llm.repeated_lines import drop_repeated_lines
@@ -69,6 +69,17 @@ def test_components(spark):
     assert got == {i: 1 for i in range(1, 41)} | {100: 50, 50: 50, 70: 50}
 
 
+def test_thinned_edges_keep_the_components(spark):
+    hubs = [r.id for r in spark.range(303).orderBy(draw("id")).limit(3).collect()]
+    edges = [(i, hub) for i in range(303) for hub in hubs]
+    fewer = [(r.a, r.b) for r in thinned(spark.createDataFrame(edges, "a bigint, b bigint")).collect()]
+    assert len(fewer) < 310
+    reached = {hubs[0]}
+    for _ in range(4):
+        reached |= {x for edge in fewer if reached & set(edge) for x in edge}
+    assert reached == set(range(303))
+
+
 def test_repeated_lines(spark):
     long = ["alpha beta gamma delta one", "second line with five words", "a third line of many words"]
     texts = {0: "\n".join([long[0], "", "short", long[1]]), 1: "\n".join(["own words that nobody else has", long[1], "  ", long[0]]),
