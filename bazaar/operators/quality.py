@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 NOT_NULL, UNIQUE, RELATIONSHIPS = "not_null", "unique", "relationships"
@@ -68,16 +68,21 @@ def repeated_values(models: dict[str, DataFrame], rules: list[tuple[int, Rule]])
 
 
 def orphan_values(models: dict[str, DataFrame], rules: list[tuple[int, Rule]]) -> DataFrame:
-    """``_rule, value`` of every child row whose non-NULL value matches no parent value."""
-    children = _union([_tagged(models[r.model], i, r.column) for i, r in rules])
+    """``_rule, value, child_rows`` for every non-NULL child value that matches no parent value.
+
+    Child rows are counted per value before the join, so a value that most rows hold (a common
+    status, a busy day) is one row in it.
+    """
+    children = _union([_tagged(models[r.model], i, r.column) for i, r in rules]).groupBy("_rule", "_v").agg(
+        F.count(F.lit(1)).alias("child_rows"))
     parents = _union([_tagged(models[r.parent_model], i, r.parent_column) for i, r in rules]).distinct()
-    return children.join(parents, ["_rule", "_v"], "left_anti").select("_rule", F.col("_v").alias("value"))
+    return children.join(parents, ["_rule", "_v"], "left_anti").select("_rule", F.col("_v").alias("value"), "child_rows")
 
 
 def per_rule_counts(spark: SparkSession, rules: list[tuple[int, Rule]], failing: DataFrame,
-                    name: str) -> DataFrame:
-    """One row per rule with the number of failing rows (zero included)."""
-    counts = failing.groupBy("_rule").agg(F.count(F.lit(1)).cast("bigint").alias(name))
+                    name: str, counted: Column | None = None) -> DataFrame:
+    """One row per rule with its number of failing values, or the sum of ``counted`` over them (zero included)."""
+    counts = failing.groupBy("_rule").agg(F.sum(F.lit(1) if counted is None else counted).cast("bigint").alias(name))
     return (_rule_table(spark, rules).join(counts, "_rule", "left")
             .withColumn(name, F.coalesce(F.col(name), F.lit(0).cast("bigint"))))
 
@@ -101,6 +106,6 @@ def evaluate(models: dict[str, DataFrame], rules: list[Rule]) -> DataFrame:
                      .select("model", "column_name", "check_name", "failures"))
     related = [(i, r) for i, r in numbered if r.check == RELATIONSHIPS]
     if related:
-        parts.append(per_rule_counts(spark, related, orphan_values(models, related), "failures")
+        parts.append(per_rule_counts(spark, related, orphan_values(models, related), "failures", F.col("child_rows"))
                      .select("model", "column_name", "check_name", "failures"))
     return _union(parts).withColumn("passed", F.col("failures") == 0)

@@ -43,7 +43,7 @@ def _days(later: str, earlier: str) -> Column:
 
 def revenue_by_category_year(spark: SparkSession, root: str) -> DataFrame:
     """Lines and money per English category and purchase year (NULL groups included)."""
-    lines = Warehouse(spark, root).fact_lines()
+    lines = Warehouse(spark, root).order_lines()
     return lines.groupBy(
         F.col("product_category_name_english").alias("category_english"),
         F.year("order_purchase_timestamp").cast("int").alias("year"),
@@ -57,7 +57,7 @@ def revenue_by_category_year(spark: SparkSession, root: str) -> DataFrame:
 
 def revenue_by_product(spark: SparkSession, root: str) -> DataFrame:
     """Lines, orders and money per product; one NULL row for lines of unknown products."""
-    lines = Warehouse(spark, root).fact_lines()
+    lines = Warehouse(spark, root).order_lines()
     known = F.col("_product_found").isNotNull()
     return lines.groupBy(
         F.when(known, F.col("product_id")).alias("product_id"),
@@ -84,7 +84,7 @@ def monthly_revenue_by_state(spark: SparkSession, root: str) -> DataFrame:
 
 def freight_share_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Share of what customers pay that goes to freight, per English category."""
-    lines = Warehouse(spark, root).fact_lines().where(
+    lines = Warehouse(spark, root).order_lines().where(
         F.col("price").isNotNull() & F.col("freight_value").isNotNull())
     out = lines.groupBy(F.col("product_category_name_english").alias("category_english")).agg(
         F.count(F.lit(1)).alias("items"),
@@ -184,7 +184,7 @@ def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
 
 def seller_performance(spark: SparkSession, root: str) -> DataFrame:
     """Orders, lines, revenue and late hand-overs to the carrier per known seller."""
-    lines = Warehouse(spark, root).fact_lines().where(F.col("_seller_found").isNotNull())
+    lines = Warehouse(spark, root).order_lines().where(F.col("_seller_found").isNotNull())
     late = F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")
     out = lines.groupBy("seller_id").agg(
         F.count_distinct("order_id").alias("orders"),
@@ -197,7 +197,7 @@ def seller_performance(spark: SparkSession, root: str) -> DataFrame:
 
 def top_sellers_per_category(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """The ``n`` sellers with the most revenue in each English category."""
-    lines = Warehouse(spark, root).fact_lines().where(
+    lines = Warehouse(spark, root).order_lines().where(
         F.col("product_category_name_english").isNotNull() & F.col("_seller_found").isNotNull()
         & F.col("price").isNotNull())
     revenue = lines.groupBy(F.col("product_category_name_english").alias("category_english"), "seller_id").agg(
@@ -231,8 +231,7 @@ def category_translation_coverage(spark: SparkSession, root: str) -> DataFrame:
 def payment_method_mix(spark: SparkSession, root: str) -> DataFrame:
     """Payments, value and share of value per payment type (NULL type as one group)."""
     wh = Warehouse(spark, root)
-    payments = wh.fct_order_payments().join(wh.dim_payment_type(), "payment_type_key", "left")
-    out = payments.groupBy("payment_type").agg(
+    out = wh.silver("order_payments").groupBy("payment_type").agg(
         F.count(F.lit(1)).alias("payments"), _zero(F.sum("payment_value"), 22).alias("value_sum"))
     # The window spans the handful of payment types left after the aggregation.
     total = F.sum("value_sum").over(Window.partitionBy(F.lit(0)))
@@ -240,7 +239,7 @@ def payment_method_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _order_payments(wh: Warehouse) -> DataFrame:
-    return wh.fct_order_payments().groupBy("order_id").agg(
+    return wh.silver("order_payments").groupBy("order_id").agg(
         F.max("payment_installments").alias("max_installments"),
         _zero(F.sum("payment_value"), 22).alias("order_value"))
 
@@ -331,7 +330,7 @@ def delivery_vs_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Reviews, mean score and low-score share per number of days delivered late."""
     wh = Warehouse(spark, root)
     header = wh.silver("orders").select("order_id", "order_delivered_customer_date", "order_estimated_delivery_date")
-    reviews = wh.fct_order_reviews().join(header, "order_id", "left")
+    reviews = wh.silver("order_reviews").join(header, "order_id", "left")
     return reviews.groupBy(_days("order_delivered_customer_date", "order_estimated_delivery_date").alias("days_late")) \
         .agg(F.count(F.lit(1)).alias("reviews"),
              F.avg(F.col("review_score").cast("double")).alias("avg_score"),
@@ -400,7 +399,7 @@ def seller_dispatch_times(spark: SparkSession, root: str, accuracy: int = 10_000
     holding a large share of the orders is summarized per partition and merged, never
     gathered in one task.
     """
-    lines = Warehouse(spark, root).fact_lines().where(
+    lines = Warehouse(spark, root).order_lines().where(
         F.col("_seller_found").isNotNull() & F.col("order_approved_at").isNotNull()
         & F.col("order_delivered_carrier_date").isNotNull())
     hours = F.timestamp_diff("SECOND", F.col("order_approved_at"),
@@ -411,3 +410,70 @@ def seller_dispatch_times(spark: SparkSession, root: str, accuracy: int = 10_000
         F.percentile_approx("h", [0.5, 0.9], accuracy).alias("q"))
     return out.select("seller_id", "orders", "avg_dispatch_hours", F.col("q")[0].alias("p50_dispatch_hours"),
                       F.col("q")[1].alias("p90_dispatch_hours"))
+
+
+# ---- monitoring and retention ----------------------------------------------------------
+
+def order_volume_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per calendar day against the mean of the same weekday in the four weeks before.
+
+    Fewer than half of the expected orders raise ``low`` (a missing load), more than twice as many
+    ``high`` (a doubled one). The windows run over one row per calendar day.
+    """
+    days = Warehouse(spark, root).silver("orders").where(F.col("order_purchase_timestamp").isNotNull()).groupBy(
+        F.to_date("order_purchase_timestamp").alias("purchase_date")).agg(F.count(F.lit(1)).alias("n"))
+    calendar = days.agg(F.min("purchase_date").alias("first"), F.max("purchase_date").alias("last")).where(
+        F.col("first").isNotNull()).select(F.explode(F.sequence("first", "last")).alias("purchase_date"))
+    counted = calendar.join(days, "purchase_date", "left").select(
+        "purchase_date", F.coalesce("n", F.lit(0)).cast("bigint").alias("orders"))
+    in_order = Window.orderBy("purchase_date")
+    earlier = F.array_compact(F.array(*[F.lag("orders", 7 * week).over(in_order) for week in range(1, 5)]))
+    total = F.aggregate(earlier, F.lit(0).cast("bigint"), lambda sum_, n: sum_ + n)
+    expected = F.when(F.size(earlier) > 0, total.cast("double") / F.size(earlier))
+    alert = (F.when(F.col("expected").isNull(), F.lit(None)).when(F.col("orders") < 0.5 * F.col("expected"), "low")
+             .when(F.col("orders") > 2 * F.col("expected"), "high").otherwise("none"))
+    return counted.withColumn("expected", expected).withColumn("alert", alert)
+
+
+def repeat_purchase_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar days between each order of a person and the one before, over all the person's accounts.
+
+    Orders are stored in ranges of person and time. Each order looks back within its range, and the
+    first of a range takes the person's last order of the ranges before, so one person's orders may
+    span many tasks.
+    """
+    wh = Warehouse(spark, root)
+    orders = wh.silver("orders").where(F.col("order_purchase_timestamp").isNotNull()).select(
+        "order_id", "customer_id", "order_purchase_timestamp")
+    people = wh.silver("customers").select("customer_id", "customer_unique_id")
+    at = F.struct("order_purchase_timestamp", "order_id")
+    ranged = stored_copy(orders.join(people, "customer_id").drop("customer_id")
+                         .repartitionByRange("customer_unique_id", "order_purchase_timestamp", "order_id")
+                         .withColumn("range", F.spark_partition_id()), "orders-by-person")
+    before_range = ranged.groupBy("customer_unique_id", "range").agg(F.max(at).alias("last")).select(
+        "customer_unique_id", "range", F.lag("last").over(Window.partitionBy("customer_unique_id").orderBy("range")).alias("earlier"))
+    within = Window.partitionBy("customer_unique_id", "range").orderBy("order_purchase_timestamp", "order_id")
+    found = (ranged.withColumn("previous", F.lag(at).over(within)).join(before_range, ["customer_unique_id", "range"])
+             .withColumn("previous", F.coalesce("previous", "earlier")).where(F.col("previous").isNotNull()))
+    return found.select(
+        "order_id", "customer_unique_id", F.col("previous.order_id").alias("previous_order_id"), "order_purchase_timestamp",
+        _days("order_purchase_timestamp", "previous.order_purchase_timestamp").alias("gap_days"))
+
+
+def restated_revenue_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and revenue per customer state at purchase and state today.
+
+    The state at purchase is that of the account's latest version begun by then, or of its first
+    version for purchases before the archive. An account has one version per extract at most, so its
+    versions travel as one short array.
+    """
+    wh = Warehouse(spark, root)
+    versions = wh.history().groupBy("customer_id").agg(
+        F.array_sort(F.collect_list(F.struct("valid_from", "customer_state"))).alias("versions"),
+        F.max(F.when(F.col("valid_to").isNull(), F.col("customer_state"))).alias("current_state"))
+    lines = wh.order_lines().select("order_id", "customer_id", "order_purchase_timestamp", "total_item_value")
+    begun = F.filter("versions", lambda v: v["valid_from"] <= F.col("order_purchase_timestamp"))
+    at_purchase = F.when(F.col("order_purchase_timestamp").isNotNull(),
+                         F.coalesce(F.try_element_at(begun, F.lit(-1)), F.try_element_at("versions", F.lit(1)))["customer_state"])
+    return lines.join(versions, "customer_id", "left").groupBy(at_purchase.alias("state_at_purchase"), "current_state").agg(
+        F.count_distinct("order_id").alias("orders"), _zero(F.sum("total_item_value"), 23).alias("revenue"))

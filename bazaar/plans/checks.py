@@ -186,7 +186,7 @@ def check_relationships(spark: SparkSession, root: str) -> DataFrame:
     for i, (model, column, parent) in enumerate(RELATIONSHIP_RULES):
         pm, pc = parent.split(".")
         rules.append((i, Rule(model, column, RELATIONSHIPS, pm, pc)))
-    counts = per_rule_counts(spark, rules, orphan_values(models, rules), "orphan_rows")
+    counts = per_rule_counts(spark, rules, orphan_values(models, rules), "orphan_rows", F.col("child_rows"))
     return counts.select("model", "column_name", "parent", "orphan_rows")
 
 

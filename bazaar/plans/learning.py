@@ -195,7 +195,7 @@ def forecast_category_revenue(spark: SparkSession, root: str) -> DataFrame:
     without sales count as zero. The last month is scaled up to its full length by the days it
     covers. The line is fitted from per-category sums, with months counted back from the last.
     """
-    lines = Warehouse(spark, root).fact_lines().where(
+    lines = Warehouse(spark, root).order_lines().where(
         F.col("product_category_name_english").isNotNull() & F.col("order_purchase_timestamp").isNotNull())
     day = F.col("order_purchase_timestamp").cast("date")
     daily = stored(lines.groupBy(F.col("product_category_name_english").alias("category_english"), day.alias("day"))

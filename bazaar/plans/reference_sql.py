@@ -842,7 +842,41 @@ def _schema_row(feed: str) -> str:
 
 VALIDATE_FEED_SCHEMAS_SQL = "\nUNION ALL ".join(_schema_row(f) for f in FEED_TABLES)
 
+ORDER_VOLUME_ALERTS_SQL = f"""{_with(ORDERS_CTE)},
+d AS (SELECT CAST(order_purchase_timestamp AS DATE) AS day, count(*) AS n FROM orders_c
+      WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1),
+days AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM d),
+c AS (SELECT days.day, coalesce(n, 0) AS n FROM days LEFT JOIN d USING (day)),
+e AS (SELECT a.day, a.n, avg(b.n) AS expected FROM c a
+      LEFT JOIN c b ON a.day - b.day IN (7, 14, 21, 28) GROUP BY a.day, a.n)
+SELECT day AS purchase_date, n AS orders, CAST(expected AS DOUBLE) AS expected,
+       CASE WHEN expected IS NULL THEN NULL WHEN n < 0.5 * expected THEN 'low' WHEN n > 2 * expected THEN 'high' ELSE 'none' END AS alert
+FROM e"""
+
+REPEAT_PURCHASE_GAPS_SQL = f"""{_with(ORDERS_CTE, CUSTOMERS_CTE)},
+o AS (SELECT order_id, customer_unique_id, order_purchase_timestamp,
+             lag(order_id) OVER w AS previous_order_id, lag(order_purchase_timestamp) OVER w AS previous_time
+      FROM orders_c JOIN customers_c USING (customer_id) WHERE order_purchase_timestamp IS NOT NULL
+      WINDOW w AS (PARTITION BY customer_unique_id ORDER BY order_purchase_timestamp, order_id))
+SELECT order_id, customer_unique_id, previous_order_id, order_purchase_timestamp,
+       CAST(CAST(order_purchase_timestamp AS DATE) - CAST(previous_time AS DATE) AS INTEGER) AS gap_days
+FROM o WHERE previous_order_id IS NOT NULL"""
+
+RESTATED_REVENUE_BY_STATE_SQL = f"""{FULL},
+keyed AS (SELECT row_number() OVER () AS line, order_id, customer_id, order_purchase_timestamp, total_item_value FROM lines),
+ranked AS (SELECT k.line, h.customer_state,
+                  row_number() OVER (PARTITION BY k.line ORDER BY h.valid_from <= k.order_purchase_timestamp DESC,
+                    CASE WHEN h.valid_from <= k.order_purchase_timestamp THEN h.valid_from END DESC, h.valid_from) AS place
+           FROM keyed k JOIN history h USING (customer_id) WHERE k.order_purchase_timestamp IS NOT NULL)
+SELECT r.customer_state AS state_at_purchase, c.customer_state AS current_state, count(DISTINCT k.order_id) AS orders,
+       CAST(coalesce(sum(k.total_item_value), 0) AS DECIMAL(23,2)) AS revenue
+FROM keyed k LEFT JOIN ranked r ON r.line = k.line AND r.place = 1
+LEFT JOIN history c ON c.customer_id = k.customer_id AND c.valid_to IS NULL GROUP BY 1, 2"""
+
 REFERENCE_SQL = {
+    "order_volume_alerts": ORDER_VOLUME_ALERTS_SQL,
+    "repeat_purchase_gaps": REPEAT_PURCHASE_GAPS_SQL,
+    "restated_revenue_by_state": RESTATED_REVENUE_BY_STATE_SQL,
     "clean_orders": CLEAN_ORDERS_SQL,
     "clean_order_items": CLEAN_ORDER_ITEMS_SQL,
     "clean_order_payments": CLEAN_ORDER_PAYMENTS_SQL,

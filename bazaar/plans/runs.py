@@ -131,10 +131,9 @@ def bronze_to_silver_at(spark: SparkSession, root: str, silver_root: str,
     for spec, _ in FEEDS:
         feed = read_landed(spark, f"{bronze_root}/{spec.name}") if bronze_root else wh.feed(spec.name)
         clean(feed, spec, run_ts).write.mode("overwrite").parquet(f"{silver_root}/{spec.name}")
-        counts.append(feed.select(F.lit(spec.name).alias("table_name"), F.lit(1).alias("raw"),
-                                  F.lit(0).alias("kept")))
-        counts.append(spark.read.parquet(f"{silver_root}/{spec.name}").select(
-            F.lit(spec.name).alias("table_name"), F.lit(0).alias("raw"), F.lit(1).alias("kept")))
+        name, n, none = F.lit(spec.name).alias("table_name"), F.count(F.lit(1)), F.lit(0)
+        counts.append(feed.agg(n.alias("raw")).select(name, "raw", none.alias("kept")))
+        counts.append(spark.read.parquet(f"{silver_root}/{spec.name}").agg(n.alias("kept")).select(name, none.alias("raw"), "kept"))
     return _union(counts).groupBy("table_name").agg(F.sum("raw").cast("bigint").alias("raw_count"),
                                                     F.sum("kept").cast("bigint").alias("clean_count"))
 

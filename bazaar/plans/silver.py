@@ -98,6 +98,8 @@ def profile_of(df: DataFrame, table_name: str) -> DataFrame:
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
                       for c in df.columns])
     per_value = df.select(F.inline(pairs)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    every_column = df.sparkSession.createDataFrame([(c, None, 0) for c in df.columns], "column_name string, value string, n bigint")
+    per_value = per_value.union(every_column)  # an empty table's columns are reported as well
     return per_value.groupBy("column_name").agg(
         F.sum("n").cast("bigint").alias("row_count"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_count"),

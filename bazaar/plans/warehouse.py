@@ -31,7 +31,7 @@ from bazaar.sources.tables import read_feed, read_table
 CUSTOMER_KEYS = ["customer_id"]
 CUSTOMER_TRACKED = ["customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state"]
 # Models not worth a stored copy: projections of stored inputs, or read by one consumer only.
-NOT_STORED = {"items_joined", "enrich_order_items", "replayed_history", "dedupe_customer_loads", "dim_products",
+NOT_STORED = {"order_lines", "enrich_order_items", "replayed_history", "dedupe_customer_loads", "dim_products",
               "dim_sellers", "dim_date"}
 CALENDAR_START = dt.date(2015, 1, 1)
 CALENDAR_END = dt.date(2022, 1, 1)
@@ -99,7 +99,7 @@ class Warehouse:
         """The cleaned orders as the intermediate order model (same rows and columns)."""
         return self.silver("orders")
 
-    def _items_joined(self) -> DataFrame:
+    def order_lines(self) -> DataFrame:
         """Cleaned lines with order header, product categories, seller location and found-flags."""
         def build():
             items = self.silver("order_items")
@@ -114,11 +114,11 @@ class Warehouse:
             out = out.join(products, "product_id", "left")
             out = out.join(sellers, "seller_id", "left")
             return out.withColumn("total_item_value", F.col("price") + F.col("freight_value"))
-        return self._once("items_joined", build)
+        return self._once("order_lines", build)
 
     def enrich_order_items(self) -> DataFrame:
         """Every cleaned line once, with its order, categories, seller and line total."""
-        return self._once("enrich_order_items", lambda: self._items_joined().select(
+        return self._once("enrich_order_items", lambda: self.order_lines().select(
             "order_id", "order_item_id", "customer_id", "order_status", *ORDER_TIMESTAMPS,
             "product_id", "product_category_name", "product_category_name_english",
             "seller_id", "seller_zip_code_prefix", "seller_city", "seller_state",
@@ -194,7 +194,7 @@ class Warehouse:
             current = self.dim_customers().where(F.col("is_current")).select(
                 "customer_id", "customer_key", F.col("customer_unique_id").alias("current_unique_id"),
                 F.col("customer_state").alias("current_state"))
-            return self._items_joined().join(current, "customer_id", "left")
+            return self.order_lines().join(current, "customer_id", "left")
         return self._once("fact_lines", build)
 
     def fct_order_items(self) -> DataFrame:

@@ -34,3 +34,14 @@ def test_scans_of_stored_tables_prune_columns_and_push_filters(spark, tmp_path):
     text = plan_text(df)
     assert "ReadSchema: struct<order_status:string>" in text
     assert "EqualTo(order_status,canceled)" in text
+
+
+@pytest.mark.parametrize("query", [analytics.revenue_by_category_year, analytics.seller_performance,
+                                   analytics.payment_method_mix, analytics.delivery_vs_reviews])
+def test_analyses_without_customers_read_no_customer_history(spark, query):
+    assert "customer_unique_id" not in plan_text(query(spark, data_dir("sf0.001")))
+
+
+def test_profile_reports_the_columns_of_an_empty_table(spark):
+    got = silver.profile_of(spark.createDataFrame([], "a int, b string"), "t").collect()
+    assert sorted(tuple(r) for r in got) == [("t", "a", 0, 0, 0), ("t", "b", 0, 0, 0)]

@@ -64,6 +64,9 @@ QUERIES = {
     "stream_payment_totals_by_type": streams.stream_payment_totals_by_type,
     "stream_low_score_alerts": streams.stream_low_score_alerts,
     "stream_customer_snapshots": streams.stream_customer_snapshots,
+    "order_volume_alerts": analytics.order_volume_alerts,
+    "repeat_purchase_gaps": analytics.repeat_purchase_gaps,
+    "restated_revenue_by_state": analytics.restated_revenue_by_state,
     "rejected_rows_report": silver.rejected_rows_report,
     "check_text_lengths": silver.check_text_lengths,
     "audit_feeds": runs.audit_feeds,
