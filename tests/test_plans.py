@@ -16,7 +16,8 @@ def plan_text(df) -> str:
 
 @pytest.mark.parametrize("query", [silver.clean_orders, marts.fct_order_items, analytics.revenue_by_category_year,
                                    analytics.customer_purchasing, analytics.order_summary, marts.dim_customers,
-                                   analytics.rfm_scores, approx.category_basket_pairs, approx.approx_top_products,
+                                   analytics.rfm_scores, analytics.order_volume_alerts, analytics.repeat_purchase_gaps,
+                                   analytics.restated_revenue_by_state, approx.category_basket_pairs, approx.approx_top_products,
                                    checks.check_relationships, runs.bronze_to_silver])
 def test_no_python_udf_or_cartesian_product(spark, query):
     text = plan_text(query(spark, data_dir("sf0.001")))
