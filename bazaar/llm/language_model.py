@@ -4,9 +4,9 @@ The base model counts words: a token's probability is its smoothed share of all
 Texts are handled in blocks of a few megabytes; each block asks once for the corpus-wide count of
 each of its distinct words, so a word travels once per block and not once per occurrence.
 
-The second model is the causal self-attention model of ``attention``. It learns from stretches of
-every training text, one per 16,384 characters: tasks train copies on their share, and the copies'
-weights are averaged after each round.
+The second model is the causal self-attention model of ``attention``. It learns from every window of
+every training text: tasks train copies on their share, and the copies' weights are averaged after
+each round.
 
 Words are compared by 62-bit hashes. Null texts count as empty. Rows with a null key are scored and
 not learnt from.
@@ -14,7 +14,6 @@ not learnt from.
 
 from __future__ import annotations
 
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
@@ -30,7 +29,7 @@ from bazaar.llm.byte_pairs import SPLIT
 from bazaar.llm.texts import blocks, word_hash
 from bazaar.session import stored_copy
 
-STRETCH, EVERY = 256, 16384
+DEALT_BYTES = 250_000
 REPLICA_TOKENS = 500_000
 BLOCKS = {"keys": pa.list_(pa.int64()), "held": pa.list_(pa.bool_()), "sizes": pa.list_(pa.int64()), "scores": pa.list_(pa.float64()),
           "numbers": pa.binary(), "times": pa.binary(), "ends": pa.binary(), "words": pa.list_(pa.int64()), "trained": pa.list_(pa.int32())}
@@ -47,33 +46,28 @@ def encoded(encoding: tiktoken.Encoding, texts: list[str]) -> tuple[np.ndarray,
     return np.concatenate([np.empty(0, np.uint32), *ids]).astype(np.int64), np.cumsum([len(x) for x in ids], dtype=np.int64)
 
 
-def stretches(text: str) -> list[str]:
-    """Pieces of 256 characters, one in every 16,384, from a place that depends on the text."""
-    begin = zlib.crc32(text[:64].encode("utf-8", "replace")) % max(1, min(len(text), EVERY) - STRETCH + 1)
-    return [text[at:at + STRETCH] for at in range(begin, len(text), EVERY)]
-
-
 def train_attention(texts: DataFrame, ranks: dict[bytes, int], rounds: int = 2) -> AttentionModel:
     """Learn from every row of ``texts`` (text)."""
     spark = texts.sparkSession
     shared = spark.sparkContext.broadcast(ranks)  # the vocabulary, under 1 MB
+    kind = np.uint16 if len(ranks) < 1 << 16 else np.int32
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = encoder(shared.value)
-        for block in blocks(batches, "text"):
-            ids, ends = encoded(encoding, [part for text in block.column("text").to_pylist() for part in stretches(text or "")])
+        for block in blocks(batches, "text", DEALT_BYTES):  # small enough to deal out evenly
+            ids, ends = encoded(encoding, [text or "" for text in block.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays([pa.array([x], kind) for x, kind in (
-                (ids.astype(np.int32).tobytes(), pa.binary()), (ends.tobytes(), pa.binary()), (len(ids), pa.int64()))], names=["ids", "ends", "n"])
+                (ids.astype(kind).tobytes(), pa.binary()), (ends.tobytes(), pa.binary()), (len(ids), pa.int64()))], names=["ids", "ends", "n"])
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(shared.value) + 1, np.int64)
         for batch in batches:
             for ids, ends in zip(batch.column("ids").to_pylist(), batch.column("ends").to_pylist()):
-                total += np.bincount(np.frombuffer(ids, np.int32), minlength=len(total))
+                total += np.bincount(np.frombuffer(ids, kind), minlength=len(total))
                 total[-1] += len(ends) // 8
         yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(total)), pa.array(total[total > 0])], names=["id", "n"])
 
-    gathered = stored_copy(texts.select("text").mapInArrow(gather, "ids binary, ends binary, n bigint"), "stretches")
+    gathered = stored_copy(texts.select("text").mapInArrow(gather, "ids binary, ends binary, n bigint"), "encoded", compression="zstd")
     counts = np.zeros(len(ranks) + 1)
     for id_, n in gathered.mapInArrow(tally, "id bigint, n bigint").groupBy("id").agg(F.sum("n")).collect():  # one row per id
         counts[id_] = n
@@ -94,7 +88,7 @@ def train_attention(texts: DataFrame, ranks: dict[bytes, int], rounds: int = 2)
 
             for batch in batches:
                 for ids, ends in zip(batch.column("ids").to_pylist(), batch.column("ends").to_pylist()):
-                    source, target, _ = windows(np.frombuffer(ids, np.int32), np.frombuffer(ends, np.int64), len(own.inputs) - 1)
+                    source, target, _ = windows(np.frombuffer(ids, kind), np.frombuffer(ends, np.int64), len(own.inputs) - 1)
                     held.append((own.inputs[source], np.where(target >= 0, own.classes[target], -1)))
                     seen += len(source)
                     if sum(len(x) for x, _ in held) > 100_000:

@@ -123,6 +123,16 @@ def test_language_model(spark):
     assert score_texts(docs.limit(0), fold("doc_id", 7) == 2, {bytes([i]): i for i in range(256)}).count() == 0
 
 
+def test_attention_model_learns_from_whole_texts(spark):
+    random = np.random.default_rng(12)
+    words = [f"{a}{b}" for a in ("ba", "te", "Lo", "mi", "su") for b in ("ra", "den", "ka", "vo")]
+    steps = random.choice([1, 7], (60, 3000)).cumsum(axis=1) % len(words)  # two words can follow each word
+    docs = spark.createDataFrame([(i, " ".join(words[at] for at in own)) for i, own in enumerate(steps)], "doc_id bigint, text string").repartition(3)
+    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    held = score_texts(docs, fold("doc_id", 7) == 2, ranks).where("held_out").agg(F.sum("score").alias("score"), F.sum("base_score").alias("base")).first()
+    assert held.score > 0.5 * held.base  # the order of words is learnt, which word counts don't know
+
+
 def test_archives_round_trip(spark):
     pages = [(5, "http://a.example/x y", "<p>é</p>"), (3, None, "<p>é</p>"), (9, "http://b.example", None), (2, "u", ""), (7, "v", "a\r\n\r\nWARC/1.1\r\n" * 4000), (None, "w", "<p>é</p>")]
     df = spark.createDataFrame([(*p, "x") for p in pages], "page_id bigint, url string, html string, archive string").repartition(2)
