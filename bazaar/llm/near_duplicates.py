@@ -149,12 +149,11 @@ def near_signatures(members: DataFrame, least: float, closest: int = 0) -> DataF
     """Pairs (a, b) of one bucket but different components whose signatures agree nearly often enough,
     at most 4.5 standard deviations below what is expected of texts at the limit.
 
-    ``members`` has bucket, band, n, key, component and entries. Large buckets are cut into blocks, and each
-    pair of blocks is compared by itself. ``closest`` keeps so many pairs of each member only; without
-    it a longer signature follows the entries, and a pair is given in its first common band only.
+    ``members`` has bucket, band, n, key, component, entries and buckets (of all bands). Large buckets are
+    cut into blocks, and each pair of blocks is compared by itself. ``closest`` keeps so many pairs of each
+    member only; without it a pair is given in its first common bucket only.
     """
-    def compare(keys: np.ndarray, component: np.ndarray, band: np.ndarray, every: np.ndarray) -> np.ndarray:
-        entries = every if closest else every[:, ENTRIES:]
+    def compare(keys: np.ndarray, component: np.ndarray, band: np.ndarray, entries: np.ndarray, buckets: np.ndarray) -> np.ndarray:
         size = entries.shape[1]
         same = np.zeros((len(keys), len(keys)), np.uint16)
         for column in entries.T:
@@ -166,8 +165,7 @@ def near_signatures(members: DataFrame, least: float, closest: int = 0) -> DataF
             found = same[left, right] > 0
             return np.stack([keys[left[found]], keys[right[found]]])
         left, right = np.nonzero(np.triu(same))
-        shared = (every[left, :ENTRIES] == every[right, :ENTRIES]).reshape(-1, BANDS, ROWS).all(axis=2)
-        first = shared.argmax(axis=1) == band[0]
+        first = (buckets[left] == buckets[right]).argmax(axis=1) == band[0]
         return np.stack([keys[left[first]], keys[right[first]]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,13 +185,14 @@ def near_signatures(members: DataFrame, least: float, closest: int = 0) -> DataF
         if table.num_rows:
             keys, component, band = (np.split(table.column(c).to_numpy(), cuts) for c in ("key", "component", "band"))
             entries = np.split(np.frombuffer(b"".join(table.column("entries").to_pylist()), np.uint8).reshape(table.num_rows, -1), cuts)
-            found = np.sort(np.hstack([compare(*own) for own in zip(keys, component, band, entries)]), axis=0)
+            buckets = np.split(table.column("buckets").combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1), cuts)
+            found = np.sort(np.hstack([compare(*own) for own in zip(keys, component, band, entries, buckets)]), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], names=["a", "b"])
 
     blocks_ = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("key"), blocks_).cast("int")
     dealt = (members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks_ - 1)))
-             .select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "key", "component", "band", "entries"))
+             .select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "key", "component", "band", "entries", "buckets"))
     return (dealt.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
             .mapInArrow(run, "a bigint, b bigint").distinct())
 
@@ -221,10 +220,11 @@ def duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_id",
         split = members.where(F.col("n") > LEADERS).join(labels, F.col("key") == F.col("node"), "left").select("bucket", "band", "n", "key", F.coalesce("component", "key").alias("component"))
         several = split.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("bucket")
         split = stored_copy(split.join(several, "bucket"), "split")
-        split = split.join(distinct.select("key", "entries"), "key")
-        if not closest:
-            fine = fine_signatures(texts.join(split.select("key").distinct(), "key", "left_semi")).withColumnRenamed("entries", "fine")
-            split = split.join(fine, "key").withColumn("entries", F.concat("entries", "fine"))
+        if closest:
+            split = split.join(distinct.select("key", "entries", F.array().cast("array<bigint>").alias("buckets")), "key")
+        else:
+            fine = fine_signatures(texts.join(split.select("key").distinct(), "key", "left_semi"))
+            split = split.join(distinct.select("key", "buckets"), "key").join(fine, "key")
         links = stored_copy(links.union(verified(near_signatures(split, least, closest), texts, least)), "links")
         labels = connected_components(links)
     copies = distinct.select("digest", F.col("key").alias("copy_of"))

@@ -1,0 +1,15 @@
+"""Comparing the signatures of one bucket's members."""
+
+from __future__ import annotations
+
+from bazaar.llm.near_duplicates import BANDS, FINE, near_signatures
+
+
+def test_pair_is_given_in_its_first_common_bucket(spark):
+    """Equal short entries in an earlier band, where the texts share no bucket, don't hide a pair."""
+    own, other = list(range(BANDS)), list(range(100, 100 + BANDS))
+    other[3] = own[3]
+    other[7] = own[7]
+    rows = [(own[band], band, 4, key, key, bytes(FINE), buckets) for band in (3, 7) for key, buckets in ((1, own), (2, other))]
+    members = spark.createDataFrame(rows, "bucket bigint, band int, n bigint, key bigint, component bigint, entries binary, buckets array<bigint>")
+    assert [tuple(r) for r in near_signatures(members, 0.8).collect()] == [(1, 2)]
