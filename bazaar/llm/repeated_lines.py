@@ -2,12 +2,13 @@
 
 Every stretch of lines that holds at least ``min_words`` words is hashed, and winnowing keeps the
 smallest hash of each window as a fingerprint: a line of that many words is a window by itself, so
-it always keeps its own. Fingerprints are joined with the earliest place that has the same one
+it always keeps its own. Shorter lines also keep the stretches that begin and end with them, so each
+is found with its neighbours wherever these were seen first. Fingerprints are joined with the earliest place that has the same one
 (smallest key, then line), matches are extended both ways while lines stay equal, and the later
 copies are deleted.
 
 Every copy but the first of a line with ``min_words`` words goes. Shorter lines go only as part of
-a repeated run. Blank lines go with a deleted line before them. Null texts stay null. Rows with a null
+a repeated run; of a passage that repeats itself at once, the first ``min_words`` words stay. Blank lines go with a deleted line before them. Null texts stay null. Rows with a null
 key are left as they are. Rows that share a key are treated alike.
 """
 
@@ -50,9 +51,20 @@ def fingerprints(lines: list[bytes], min_words: int) -> list[tuple[int, int, int
         grams.append((hashes[start] if end == start + 1 else line_hash(np.array(hashes[start:end]).tobytes()), end))
         total -= own
     chosen = {min(range(start, min(end, len(grams))), key=lambda i: (grams[i][0], -i)) for start, (_, end) in enumerate(grams)}
+    found = {(i, grams[i][1]): grams[i][0] for i in chosen}
+    for i, total in enumerate(words):
+        if total < min_words:
+            if i < len(grams):
+                found[i, grams[i][1]] = grams[i][0]
+            start = i
+            while start and total < min_words:
+                start -= 1
+                total += words[start]
+            if total >= min_words:
+                found[start, i + 1] = line_hash(np.array(hashes[start:i + 1]).tobytes())
     near = 2 * min_words
-    return [(grams[i][0], i, grams[i][1] - 1, hashes[max(0, i - near):i][::-1], hashes[grams[i][1]:grams[i][1] + near])
-            for i in sorted(chosen)]
+    return [(own, start, end - 1, hashes[max(0, start - near):start][::-1], hashes[end:end + near])
+            for (start, end), own in sorted(found.items())]
 
 
 def anchors(docs: DataFrame, text: str, key: str, min_words: int) -> DataFrame:
@@ -74,8 +86,9 @@ def repeated_runs(docs: DataFrame, text: str = "text", key: str = "doc_id", min_
     earliest = (found.groupBy("print").agg(F.min(F.struct("key", "first", "before", "after")).alias("source"), F.count("*").alias("copies"))
                 .where("copies > 1").drop("copies"))
     equal = "coalesce(nullif(array_position(zip_with({0}, source.{0}, (x, y) -> x <=> y), false), 0) - 1, size({0}))"
+    free = "if(key = source.key, source.first + last - first + 1, 0)"  # behind the earliest copy
     return (found.join(earliest, "print").where("struct(key, first) > struct(source.key, source.first)")
-            .select("key", F.expr(f"first - {equal.format('before')}").cast("int").alias("first"),
+            .select("key", F.expr(f"greatest(first - {equal.format('before')}, {free})").cast("int").alias("first"),
                     F.expr(f"last + {equal.format('after')}").cast("int").alias("last"),
                     F.col("source.key").alias("source_key"), F.col("source.first").alias("source_first")))
 
