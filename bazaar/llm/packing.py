@@ -2,7 +2,8 @@
 
 Each document's ids are split into pieces whose lengths are powers of two: as many of the longest
 length as fit, then one per set bit of the rest. Every piece is a training sequence of its own,
-so none crosses documents, and batches are drawn from pieces of equal length. Null and empty
+so none crosses documents. Pieces are stored in one folder per length, so that batches are drawn from
+pieces of equal length. Null and empty
 texts hold the closing id alone.
 """
 
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from bazaar.llm.byte_pairs import SPLIT
 from bazaar.llm.texts import blocks
+from bazaar.session import fresh_location
 
 
 def piece_lengths(total: int, longest: int = 2048) -> list[int]:
@@ -32,7 +34,7 @@ def pack(docs: DataFrame, ranks: dict[bytes, int], closing_id: int = 1, longest:
     """One row per piece: the document's key, ``start`` among its ids, ``length``, ``ids`` (little-endian
     unsigned 32-bit integers), ``doc_tokens``, and the sequence it fills (``sequence_id``, ``offset`` 0).
 
-    ``longest`` is a power of two.
+    ``longest`` is a power of two. Every file that the result reads holds pieces of one length.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)  # the vocabulary, under 1 MB
     schema = StructType([docs.schema[key], *StructType.fromDDL("start bigint, length bigint, ids binary, doc_tokens bigint")])
@@ -55,10 +57,12 @@ def pack(docs: DataFrame, ranks: dict[bytes, int], closing_id: int = 1, longest:
                 [block.column(0).take(pa.array(owner, pa.int64())), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()),
                  pa.array(pieces, pa.binary()), pa.array(totals, pa.int64())], names=schema.names)
 
-    return (docs.select(key, F.col(text).alias("__text")).mapInArrow(run, schema)
+    folder = fresh_location(docs.sparkSession, "sequences")
+    write_buckets(docs.select(key, F.col(text).alias("__text")).mapInArrow(run, schema), folder)
+    return (docs.sparkSession.read.schema(schema).parquet(folder).select(*schema.names)
             .withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("bigint")}))
 
 
 def write_buckets(pieces: DataFrame, folder: str) -> None:
     """Store pieces in one folder per length, from which batches of equal sequences are read."""
-    pieces.write.partitionBy("length").parquet(folder)
+    pieces.write.partitionBy("length").parquet(folder, compression="zstd")
