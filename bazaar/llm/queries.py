@@ -18,7 +18,10 @@ from bazaar.llm.quality_classifier import score_quality, train_quality_model
 from bazaar.llm.quality_rules import judge, train_rules
 from bazaar.llm.repeated_lines import drop_repeated_lines
 from bazaar.llm.sharding import assign, place, read_map, slot_loads, store_map, with_slots
+from bazaar.llm.spelling_variants import count_words, group_variants
 from bazaar.llm.texts import fold
+from bazaar.llm.token_alignment import align_texts
+from bazaar.llm.top_scores import top_scores, whole_vectors
 from bazaar.llm.vector_graph import build_index, search_index, usable
 from bazaar.llm.warc import read_records, write_archives
 from bazaar.session import fresh_location, stored_copy
@@ -97,3 +100,21 @@ def document_shards(spark: SparkSession, root: str, shards: int = 40) -> DataFra
     placed = place(records, read_map(spark, folder, version))
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two public vocabularies correspond in every document."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return align_texts(table(spark, root, "documents"), vocabulary(), file.read())
+
+
+def spelling_variants(spark: SparkSession, root: str, least_letters: int = 5, least_count: int = 3) -> DataFrame:
+    """Every word of the documents that isn't rare, with the more frequent word it is a variant of."""
+    words = count_words(table(spark, root, "documents")).where((F.length("word") >= least_letters) & (F.col("n") >= least_count))
+    return group_variants(stored_copy(words, "words"))
+
+
+def highest_products(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 highest inner products of every hundredth vector with all others, in whole numbers."""
+    rows = stored_copy(whole_vectors(table(spark, root, "embeddings")), "whole-vectors")
+    return top_scores(rows, rows.where("id % 100 = 0"))
