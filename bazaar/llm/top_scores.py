@@ -1,10 +1,12 @@
 """Exact search for the largest inner products by reading sorted lists, without random access.
 
 Vectors are dealt into blocks. A block keeps one list per component, sorted by it. A query reads the
-lists step by step, each from the end where its products are largest. What was read of a vector, with
-the last product read of every other list, bounds its score from above; with the lists' smallest
-products it bounds it from below. Reading stops when all but a few vectors have an upper bound under
-the k-th largest lower bound. The few left are scored in full, and the best of all blocks are merged.
+lists in steps, each from the end where its products are largest. What was read of a vector, with the
+last product read of every other list, bounds its score from above. The k vectors with the highest
+bounds so far are scored, and the lowest of these scores bounds the k-th best from below. Vectors whose
+upper bound is under it can't qualify any more. When at least half are out, reading stops, the rest are
+scored in full, and the best of all blocks are merged. In dense vectors without preferred directions
+that takes about half of every list.
 
 Components are whole numbers and scores are exact. Ties go to the smaller id, and equal vectors are
 candidates each on its own. Vectors take no part if they are null, hold a null or non-finite component
@@ -25,7 +27,6 @@ from bazaar.session import stored_copy
 
 BLOCK = 8192
 QUERIES = 512
-STEPS = 8
 
 
 def whole_vectors(table: DataFrame, scale: int = 1024, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -53,19 +54,16 @@ class SortedLists:
         if many <= 4 * most or not len(used):
             return np.arange(many)
         lists = (query[used] > 0).astype(int), used
-        places, products = self.places[lists], self.values[lists] * query[used, None]
-        least = products[:, -1]
-        read, seen = np.zeros(many), np.zeros((len(used), many), np.float64)
-        step = -(-many // STEPS)
-        for start in range(0, many, step):
-            at, new = places[:, start:start + step], products[:, start:start + step]
-            read += np.bincount(at.ravel(), new.ravel(), many)
-            np.put_along_axis(seen, at, 1, axis=1)
-            # Sums of the last and the least products of the lists in which a vector was not yet met.
-            bounds = np.stack([new[:, -1], least])
-            upper, lower = read + bounds.sum(axis=1)[:, None] - bounds @ seen
-            left = np.flatnonzero(upper >= np.partition(lower, many - most)[many - most])
-            if len(left) <= 4 * most:
+        floor, left = -np.inf, np.arange(many)
+        for depth in (-(-many // 8), many // 4, many // 2, many):
+            places = self.places[..., :depth][lists]
+            products = self.values[..., :depth][lists] * query[used, None]
+            last = products[:, -1:]
+            upper = last.sum() + np.bincount(places.ravel(), (products - last).ravel(), many)
+            leaders = np.argpartition(upper, many - most)[many - most:]
+            floor = max(floor, (self.vectors[leaders] @ query).min())
+            left = np.flatnonzero(upper >= floor)
+            if len(left) <= many // 2:
                 break
         return left
 
