@@ -656,6 +656,21 @@ fct_order_items AS ({FCT_ITEMS_BODY}),
 fct_order_payments AS ({FCT_PAYMENTS_BODY}),
 fct_order_reviews AS ({FCT_REVIEWS_BODY})"""
 
+# One plain GROUP BY per subset of the three attributes.
+DASHBOARD_ATTRIBUTES = ("purchase_month", "category_english", "customer_state")
+DASHBOARD_TOTALS_SQL = f"""{WAREHOUSE_CTE},
+sales AS (
+  SELECT f.order_id, f.total_item_value, c.customer_unique_id, c.customer_state,
+         make_date(f.purchase_date_key // 10000, f.purchase_date_key // 100 % 100, 1) AS purchase_month,
+         p.product_category_name_english AS category_english
+  FROM fct_order_items f LEFT JOIN dim_products p USING (product_key) LEFT JOIN dim_customers c USING (customer_key))
+""" + "\nUNION ALL ".join(
+    "SELECT " + ", ".join([*(str(bool(subset >> i & 1)) for i in range(3)),
+                           *(name if subset >> i & 1 else "NULL" for i, name in enumerate(DASHBOARD_ATTRIBUTES))])
+    + ", count(*), count(DISTINCT order_id), count(DISTINCT customer_unique_id), coalesce(sum(total_item_value), 0) FROM sales"
+    + (" GROUP BY " + ", ".join(name for i, name in enumerate(DASHBOARD_ATTRIBUTES) if subset >> i & 1) if subset else " HAVING count(*) > 0")
+    for subset in range(8))
+
 # Model names of the assertions -> relations of WAREHOUSE_CTE.
 MODEL_RELATION = {
     "stg_customers": "customers_c", "stg_orders": "orders_c", "stg_order_items": "items_c",
@@ -946,5 +961,5 @@ REFERENCE_SQL = {
     "review_terms_by_score": REVIEW_TERMS_BY_SCORE_SQL,
     "validate_feed_schemas": VALIDATE_FEED_SCHEMAS_SQL,
     "daily_warehouse_run": DAILY_WAREHOUSE_RUN_SQL,
-    "resume_daily_run": DAILY_WAREHOUSE_RUN_SQL,
+    "dashboard_totals": DASHBOARD_TOTALS_SQL,
 }

@@ -27,9 +27,11 @@ from bazaar.plans.specs import DEFAULT_RUN_TS, FEEDS, RAW_TABLES, SPECS, text_li
 from bazaar.plans.warehouse import Warehouse
 from bazaar.session import exists, fresh_location, read_marker, write_marker
 from bazaar.sources.bronze import land_feed, read_landed, same_rows
-from bazaar.sources.catalog import TOO_LONG, create_schema, load_full_refresh, materialize_view, raw_table_ddl, truncate
+from bazaar.sources.catalog import TOO_LONG, create_schema, load_full_refresh, load_with_quarantine, materialize_table, materialize_view, raw_table_ddl, truncate
 from bazaar.sources.tables import read_table, table_path
 
+DIMENSIONS = ("dim_customers", "dim_products", "dim_sellers", "dim_order_status", "dim_payment_type", "dim_date")
+FACTS = ("fct_order_items", "fct_order_payments", "fct_order_reviews")
 FEED_NAMES = [spec.name for spec, _ in FEEDS]
 
 
@@ -200,56 +202,40 @@ def publish_views(wh: Warehouse) -> None:
         materialize_view(df, name)
 
 
-def build_marts_at(wh: Warehouse, marts_root: str) -> dict[str, DataFrame]:
-    """Write the six dimensions, then the three facts, each replacing its previous copy.
+def build_marts_at(wh: Warehouse, database: str) -> dict[str, DataFrame]:
+    """Store the six dimensions, then the three facts, as tables of ``database``, each replacing its previous one.
 
-    Returns the stored tables read back. Facts are built from the stored dimensions'
-    inputs, so the whole star is consistent (status and payment-type keys renumber
-    together).
+    Returns the stored tables by name. Facts look keys up in the dimensions just stored, so the whole
+    star is consistent (status and payment-type keys renumber together).
     """
-    spark = wh.spark
     publish_views(wh)
-    stored: dict[str, DataFrame] = {}
-    for name, df in wh.dimensions().items():
-        df.write.mode("overwrite").parquet(f"{marts_root}/{name}")
-        stored[name] = spark.read.parquet(f"{marts_root}/{name}")
-    for name, df in wh.facts().items():
-        df.write.mode("overwrite").parquet(f"{marts_root}/{name}")
-        stored[name] = spark.read.parquet(f"{marts_root}/{name}")
-    return stored
+    for name in DIMENSIONS:
+        wh.use(name, materialize_table(getattr(wh, name)(), f"{database}.{name}"))
+    for name in FACTS:
+        wh.use(name, materialize_table(getattr(wh, name)(), f"{database}.{name}"))
+    return {**wh.dimensions(), **wh.facts()}
 
 
-def build_marts(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild the star schema in a fresh folder; ``table_name, row_count`` per written table."""
+def stored_star(spark: SparkSession, root: str) -> str:
+    """Clean the feeds, apply the customer extract and build the star schema as tables of a new database."""
     location = fresh_location(spark, "marts")
+    database = f"marts_{uuid.uuid4().hex[:12]}"
+    create_schema(spark, database, f"{location}/{database}.db")
     bronze_to_silver_at(spark, root, f"{location}/silver").collect()
     history_path = f"{location}/history"
     Warehouse(spark, root, silver_root=f"{location}/silver").history().write.parquet(history_path)
-    wh = Warehouse(spark, root, silver_root=f"{location}/silver", applied_history=spark.read.parquet(history_path))
-    stored = build_marts_at(wh, f"{location}/marts")
-    return _counts(spark, list(stored.items()))
+    build_marts_at(Warehouse(spark, root, silver_root=f"{location}/silver", applied_history=spark.read.parquet(history_path)), database)
+    return database
 
 
-def materialize_warehouse(spark: SparkSession, root: str) -> tuple[dict[str, DataFrame], str]:
-    """Build silver, history and marts once under a fresh folder; every model read back."""
-    location = fresh_location(spark, "warehouse")
-    silver_root = f"{location}/silver"
-    bronze_to_silver_at(spark, root, silver_root).collect()
-    history_path = f"{location}/history"
-    Warehouse(spark, root, silver_root=silver_root).history().write.parquet(history_path)
-    wh = Warehouse(spark, root, silver_root=silver_root, applied_history=spark.read.parquet(history_path))
-    stored = build_marts_at(wh, f"{location}/marts")
-    models = warehouse_models(wh)
-    models.update(stored)
-    return models, location
+def build_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the star schema as tables of a fresh database; ``table_name, row_count`` per table."""
+    database = stored_star(spark, root)
+    return _counts(spark, [(name, spark.table(f"{database}.{name}")) for name in (*DIMENSIONS, *FACTS)])
 
 
 # ---- the daily run ----------------------------------------------------------------
 
-STEPS = ("audit_feeds", "land_bronze_feeds", "bronze_to_silver", "load_raw_tables", "snapshot_customers",
-         "build_marts", "quality_report")
-
-
 @dataclass
 class RunLayout:
     """Where one warehouse keeps its run outputs and its customer history."""
@@ -269,13 +255,21 @@ class RunLayout:
         return f"{self.work_root}/history"
 
     @property
-    def marts(self) -> str:
-        return f"{self.work_root}/marts"
+    def database_root(self) -> str:
+        return f"{self.work_root}/{self.database}.db"
 
     @property
     def report(self) -> str:
         return f"{self.work_root}/quality_report"
 
+    def complete(self, spark: SparkSession, step: str) -> bool:
+        """Whether every output of a step is there; Spark marks a folder when its last file is written."""
+        folders = {"land_bronze_feeds": [f"{self.bronze}/{feed}" for feed in FEED_NAMES],
+                   "bronze_to_silver": [f"{self.silver}/{feed}" for feed in FEED_NAMES], "quality_report": [self.report]}
+        tables = {"load_raw_tables": [table for _, table in RAW_TABLES], "build_marts": [*DIMENSIONS, *FACTS]}
+        return (all(exists(spark, f"{folder}/_SUCCESS") for folder in folders.get(step, []))
+                and all(spark.catalog.tableExists(f"{self.database}.{table}") for table in tables.get(step, [])))
+
     def marker(self, run_ts: dt.datetime, step: str) -> str:
         return f"{self.work_root}/_runs/{run_ts:%Y%m%dT%H%M%S}/{step}.done"
 
@@ -313,7 +307,7 @@ def daily_run(spark: SparkSession, root: str, layout: RunLayout, run_ts: dt.date
     written: list[tuple[str, str]] = []  # (table name, kind) of what the run wrote or emptied
 
     def done(step: str) -> bool:
-        return exists(spark, layout.marker(run_ts, step))
+        return exists(spark, layout.marker(run_ts, step)) and layout.complete(spark, step)
 
     def commit(step: str) -> None:
         write_marker(spark, layout.marker(run_ts, step), step)
@@ -338,12 +332,12 @@ def daily_run(spark: SparkSession, root: str, layout: RunLayout, run_ts: dt.date
     # 4. raw tables, emptied and reloaded; a failed load ends the run.
     if not done("load_raw_tables"):
         raw_status = load_raw_tables_at(spark, layout.silver, layout.database,
-                                        f"{layout.work_root}/{layout.database}.db").collect()
+                                        layout.database_root).collect()
         if any(r["status"] != "loaded" for r in raw_status):
             failed = True
         else:
             commit("load_raw_tables")
-    written += [(t, "raw") for _, t in RAW_TABLES]
+    written += [(t, "table") for _, t in RAW_TABLES]
     if not failed:
         # 5. apply the current extract to the committed history, once.
         if not done("snapshot_customers"):
@@ -356,16 +350,16 @@ def daily_run(spark: SparkSession, root: str, layout: RunLayout, run_ts: dt.date
         wh = Warehouse(spark, root, run_ts, silver_root=layout.silver, applied_history=history)
         # 6. dimensions, then facts.
         if not done("build_marts"):
-            build_marts_at(wh, layout.marts)
+            build_marts_at(wh, layout.database)
             commit("build_marts")
         else:
             publish_views(wh)
-        written += [(t, "mart") for t in list(wh.dimensions()) + list(wh.facts())]
+            for name in (*DIMENSIONS, *FACTS):
+                wh.use(name, spark.table(f"{layout.database}.{name}"))
+        written += [(t, "table") for t in (*DIMENSIONS, *FACTS)]
         # 7. the assertions, over the stored marts; stored as a table.
         if not done("quality_report"):
-            models = warehouse_models(wh)
-            models.update({t: spark.read.parquet(f"{layout.marts}/{t}") for t, k in written if k == "mart"})
-            quality_report_of(models).write.mode("overwrite").parquet(layout.report)
+            quality_report_of(warehouse_models(wh)).write.mode("overwrite").parquet(layout.report)
             commit("quality_report")
         written.append(("quality_report", "report"))
         report = spark.read.parquet(layout.report)
@@ -376,12 +370,10 @@ def daily_run(spark: SparkSession, root: str, layout: RunLayout, run_ts: dt.date
     for name, kind in written:
         if kind == "silver":
             tables.append((name, spark.read.parquet(f"{layout.silver}/{name[len('silver_'):]}")))
-        elif kind == "raw":
+        elif kind == "table":
             tables.append((name, spark.table(f"{layout.database}.{name}")))
         elif kind == "history":
             tables.append((name, spark.read.parquet(current_history(spark, layout))))
-        elif kind == "mart":
-            tables.append((name, spark.read.parquet(f"{layout.marts}/{name}")))
         else:
             tables.append((name, spark.read.parquet(layout.report)))
     status = F.lit("failed" if failed else "passed")
@@ -402,18 +394,44 @@ def daily_warehouse_run(spark: SparkSession, root: str) -> DataFrame:
     return daily_run(spark, root, layout)
 
 
-def resume_daily_run(spark: SparkSession, root: str, stop_after: str = "snapshot_customers") -> DataFrame:
-    """A daily run stopped after ``stop_after`` and in the middle of the next table write,
-    then started again with the same run time; returns the restarted run's rows."""
-    layout = new_layout(spark, "resume")
-    seed_history(spark, root, layout)
-    try:
-        daily_run(spark, root, layout, stop_after=stop_after)
-    except RunStopped:
-        pass
-    # The next step was cut off while writing: leave a partial, uncommitted table behind.
-    next_step = STEPS[STEPS.index(stop_after) + 1] if stop_after in STEPS[:-1] else None
-    if next_step == "build_marts":
-        spark.range(3).write.mode("overwrite").parquet(f"{layout.marts}/dim_customers")
-    return daily_run(spark, root, layout)
+def recover_run(spark: SparkSession, root: str, layout: RunLayout, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Finish a run that stopped because texts were longer than the raw tables declare.
 
+    Silver rows with such a text are set aside whole, all others are loaded. History, marts and the
+    report are then built from the raw tables. Accounts set aside keep their history as it is. The extract
+    is applied once, so recovering again changes nothing. Returns ``table_name, row_count,
+    quarantined_rows, status``.
+    """
+    create_schema(spark, layout.database, layout.database_root)
+    set_aside: dict[str, DataFrame] = {}
+    cleaned: dict[str, DataFrame] = {}
+    for feed, table in RAW_TABLES:
+        full, limits = f"{layout.database}.{table}", text_limits(SPECS[feed])
+        spark.sql(raw_table_ddl(full, SPECS[feed], limits))
+        set_aside[table] = load_with_quarantine(spark.read.parquet(f"{layout.silver}/{feed}"), full, limits)
+        cleaned[feed] = spark.table(full)
+    applied = layout.marker(run_ts, "snapshot_customers")
+    if not exists(spark, applied):
+        history = spark.read.parquet(current_history(spark, layout))
+        waiting = set_aside[dict(RAW_TABLES)["customers"]].select("customer_id")
+        updated = Warehouse(spark, root, run_ts, history=history.join(waiting, "customer_id", "left_anti"), cleaned=cleaned).history()
+        store_history(spark, layout, updated.unionByName(history.join(waiting, "customer_id", "left_semi")))
+        write_marker(spark, applied, "snapshot_customers")
+    history = spark.read.parquet(current_history(spark, layout))
+    wh = Warehouse(spark, root, run_ts, applied_history=history, cleaned=cleaned)
+    stored = build_marts_at(wh, layout.database)
+    report = materialize_table(quality_report_of(warehouse_models(wh)), f"{layout.database}.quality_report")
+    tables = {**{table: cleaned[feed] for feed, table in RAW_TABLES}, "customers_snapshot": history, **stored, "quality_report": report}
+    waiting = _counts(spark, list(set_aside.items())).withColumnRenamed("row_count", "quarantined_rows")
+    status = "passed" if report.where("not passed").isEmpty() else "failed"
+    return _counts(spark, list(tables.items())).join(waiting, "table_name", "left").select(
+        "table_name", "row_count", F.coalesce("quarantined_rows", F.lit(0)).cast("bigint").alias("quarantined_rows"),
+        F.lit(status).alias("status"))
+
+
+def recover_failed_run(spark: SparkSession, root: str) -> DataFrame:
+    """Raw tables, history, marts and report of a fresh warehouse, with texts that are too long set aside."""
+    layout = new_layout(spark, "recover")
+    seed_history(spark, root, layout)
+    bronze_to_silver_at(spark, root, layout.silver).collect()
+    return recover_run(spark, root, layout)

@@ -43,7 +43,8 @@ class Warehouse:
     ``history`` is the customer history stored before the run (default: the replay of
     the archived extracts); ``applied_history`` is an already stored result of applying
     this run's extract, used instead of applying it again. ``silver_root`` points at
-    stored cleaned tables to read instead of cleaning the feeds again.
+    stored cleaned tables to read instead of cleaning the feeds again; ``cleaned`` gives such
+    tables by source name, for example the typed raw tables of the catalog.
 
     With ``stored_models`` every model is written as Parquet to the shared checkpoint
     folder when first built and read from there afterwards. Queries that
@@ -53,13 +54,14 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS,
                  history: DataFrame | None = None, silver_root: str | None = None,
-                 applied_history: DataFrame | None = None, stored_models: bool = False):
+                 applied_history: DataFrame | None = None, stored_models: bool = False,
+                 cleaned: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
         self.run_ts = run_ts
         self._stored_history = history
         self.silver_root = silver_root
-        self._memo: dict[str, DataFrame] = {}
+        self._memo: dict[str, DataFrame] = {f"silver:{name}": df for name, df in (cleaned or {}).items()}
         self.stored_models = stored_models
         if applied_history is not None:
             self._memo["history"] = applied_history
@@ -73,6 +75,10 @@ class Warehouse:
             self._memo[name] = df
         return self._memo[name]
 
+    def use(self, name: str, stored: DataFrame) -> None:
+        """Read a model from its stored table from now on; models built later build on that."""
+        self._memo[name] = stored
+
     # ---- feeds and silver tables -------------------------------------------------
     def feed(self, name: str) -> DataFrame:
         """Raw feed of a source name (customers, orders, ...), with its file lineage."""

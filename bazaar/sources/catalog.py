@@ -8,6 +8,8 @@ as stored tables.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,8 +61,36 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def materialize_table(df: DataFrame, table: str) -> DataFrame:
-    """Replace a stored table wholly with a model's result and return the stored table."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(table)
-    return df.sparkSession.table(table)
+def materialize_table(df: DataFrame, table: str, compression: str = "snappy") -> DataFrame:
+    """Replace a stored table (``database.name``) wholly with ``df`` and return it.
 
+    The new rows are written to a folder of their own below the database before the table is pointed
+    there, so a stopped rebuild leaves the old table as it was, and ``df`` may read the table it replaces.
+    Earlier copies stay on disk for queries that still read them.
+    """
+    spark = df.sparkSession
+    database, name = table.split(".")
+    folder = f"{spark.catalog.getDatabase(database).locationUri}/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(folder, compression=compression)
+    if spark.catalog.tableExists(table) and spark.table(table).schema == spark.read.parquet(folder).schema:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")  # external: only its name goes, no file
+        spark.catalog.createTable(table, path=folder, source="parquet")
+    return spark.table(table)
+
+
+def load_with_quarantine(df: DataFrame, table: str, limits: dict[str, int]) -> DataFrame:
+    """Replace a raw table's rows with those of ``df`` whose texts all fit, and return the stored others.
+
+    Rows with a longer text go whole and unchanged to the table ``<table>_quarantine``, also
+    replaced. ``df`` should be a stored table, as it is read twice.
+    """
+    fits = F.lit(True)
+    for column, most in limits.items():
+        if column in df.columns:
+            fits &= F.coalesce(F.char_length(column) <= most, F.lit(True))
+    set_aside = materialize_table(df.where(~fits), f"{table}_quarantine")
+    load_full_refresh(df.where(fits), table, limits)
+    return set_aside

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from bazaar.plans import analytics, approx, checks, marts, runs, silver
+from bazaar.plans import analytics, approx, checks, marts, runs, silver, star_tables
 from bazaar.plans.reference_sql import REFERENCE_SQL
 from bazaar.streaming import jobs as streams
 
@@ -87,7 +87,7 @@ WAREHOUSE_QUERIES = {
     "build_marts": runs.build_marts,
     "load_raw_tables": runs.load_raw_tables,
     "daily_warehouse_run": runs.daily_warehouse_run,
-    "resume_daily_run": runs.resume_daily_run,
+    "dashboard_totals": star_tables.dashboard_totals,
 }
 
 

@@ -19,7 +19,7 @@ def layout():
 def stored_tables(spark, lay):
     # Landed part files get new names in each landing, so file lineage is left out.
     hist = spark.read.parquet(current_history(spark, lay)).drop("source_file_name")
-    marts = {t: spark.read.parquet(f"{lay.marts}/{t}") for t in ("dim_customers", "fct_order_items")}
+    marts = {t: spark.table(f"{lay.database}.{t}") for t in ("dim_customers", "fct_order_items")}
     return {"history": as_bag(map(tuple, hist.collect())),
             **{t: as_bag(map(tuple, df.collect())) for t, df in marts.items()}}
 
@@ -36,13 +36,17 @@ def test_restart_gives_the_uninterrupted_tables(spark):
         daily_run(spark, root, cut, stop_after="snapshot_customers")
     except RunStopped:
         pass
-    # A mart write cut off half way: a partial table without its step marker.
-    spark.range(2).write.mode("overwrite").parquet(f"{cut.marts}/dim_customers")
+    # A mart left with wrong rows, without its step's marker.
+    spark.range(2).write.saveAsTable(f"{cut.database}.dim_customers")
     again = as_bag(map(tuple, daily_run(spark, root, cut).collect()))
     assert again == expected_rows
     assert stored_tables(spark, cut) == stored_tables(spark, whole)
     # Running once more changes nothing: the extract is applied once.
     assert as_bag(map(tuple, daily_run(spark, root, cut).collect())) == expected_rows
+    # A step is done again when its output is gone, although its marker is there.
+    spark.sql(f"DROP TABLE {cut.database}.fct_order_items")
+    assert as_bag(map(tuple, daily_run(spark, root, cut).collect())) == expected_rows
+    assert stored_tables(spark, cut) == stored_tables(spark, whole)
     statuses = {r.status for r in daily_run(spark, root, cut).collect()}
     assert len(statuses) == 1
 
