@@ -7,9 +7,10 @@ weighted Jaccard similarity. Processes stop once they are later than every entry
 
 Texts that agree in a band of entries become candidates, and real overlap is checked on the texts.
 Within a bucket of candidates members are first compared with a few leaders instead of each other,
-which joins most copies. Where a bucket still holds several groups, tasks compare the signatures of
-its members block by block, and only pairs of different groups whose signatures come near the limit
-are checked as well. Exact copies are folded together beforehand.
+which joins most copies. Where a bucket still holds several groups, what lies outside its largest is
+compared with all members, block by block: a product of two blocks' shingle matrices gives every
+overlap, and a task returns one row per group that it joined to another, however many pairs of texts
+are near. Exact copies are folded together beforehand.
 
 A text of fewer than five words is one shingle; texts without words match equal texts only. Null
 texts count as empty. A row with a null key gets the class of its equals, or none.
@@ -34,7 +35,7 @@ BANDS, ROWS = 25, 5
 ENTRIES = BANDS * ROWS
 LEADERS = 3
 BLOCK = 512
-FINE = 500
+COLUMNS = 4096
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -90,35 +91,20 @@ def bands(entries: np.ndarray) -> np.ndarray:
     return total.view(np.int64)
 
 
-def shortened(entries: np.ndarray) -> np.ndarray:
-    """8 bits of each entry, enough to estimate similarity."""
-    return (mix(entries.view(np.uint64)) >> np.uint64(56)).astype(np.uint8)
-
-
-def fine_signatures(texts: DataFrame) -> DataFrame:
-    """``key`` and a longer signature (``entries``) of texts with words."""
-    def prepare():
-        numbers = WordNumbers(word_hash)
-        return lambda own: [[x.tobytes() for x in shortened(signatures(len(own), *shingles(own, numbers), FINE))]]
-    return map_texts(texts, "text", [("entries", "binary")], prepare, keep=["key"])
-
-
 def signed(docs: DataFrame, text: str, key: str) -> DataFrame:
-    """``key``, a digest of the whole text, its buckets (none without words) and 8 bits of each entry."""
+    """``key``, a digest of the whole text and its buckets (none without words)."""
     def prepare():
         numbers = WordNumbers(word_hash)
 
         def make(texts: list[str]):
             owner, element, weight = shingles(texts, numbers)
             filled = np.bincount(owner, minlength=len(texts)) > 0
-            entries = signatures(int(filled.sum()), (np.cumsum(filled) - 1)[owner], element, weight)
-            found, short = iter(bands(entries)), iter(shortened(entries))
-            return ([hashlib.md5(t.encode("utf-8", "replace")).digest() for t in texts],
-                    [next(found) if has else [] for has in filled], [next(short).tobytes() if has else None for has in filled])
+            found = iter(bands(signatures(int(filled.sum()), (np.cumsum(filled) - 1)[owner], element, weight)))
+            return [hashlib.md5(t.encode("utf-8", "replace")).digest() for t in texts], [next(found) if has else [] for has in filled]
         return make
 
     return map_texts(docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text")), "text",
-                     [("digest", "binary"), ("buckets", "array<bigint>"), ("entries", "binary")], prepare, keep=["key"])
+                     [("digest", "binary"), ("buckets", "array<bigint>")], prepare, keep=["key"])
 
 
 def similarity(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]) -> float:
@@ -145,64 +131,94 @@ def verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
             .join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b").mapInArrow(run, "a bigint, b bigint"))
 
 
-def near_signatures(members: DataFrame, least: float, closest: int = 0) -> DataFrame:
-    """Pairs (a, b) of one bucket but different components whose signatures agree nearly often enough,
-    at most 4.5 standard deviations below what is expected of texts at the limit.
+def shingle_sets(texts: DataFrame) -> DataFrame:
+    """``key`` and ``bag``: a number for each shingle of a text, and another for each time it is repeated."""
+    def prepare():
+        numbers = WordNumbers(word_hash)
 
-    ``members`` has bucket, band, n, key, component, entries and buckets (of all bands). Large buckets are
-    cut into blocks, and each pair of blocks is compared by itself. ``closest`` keeps so many pairs of each
-    member only; without it a pair is given in its first common bucket only.
+        def make(own: list[str]):
+            owner, element, weight = shingles(own, numbers)
+            turn = np.arange(weight.sum()) - np.repeat(np.cumsum(weight) - weight, weight)
+            found = mix(np.repeat(element, weight) + turn.astype(np.uint64) * STEP)
+            cuts = np.searchsorted(np.repeat(owner, weight), np.arange(1, len(own)))
+            return [[x.tobytes() for x in np.split(found, cuts)]]
+        return make
+    return map_texts(texts, "text", [("bag", "binary")], prepare, keep=["key"])
+
+
+def overlaps(bags: list[np.ndarray]) -> np.ndarray:
+    """How many numbers each two different bags share."""
+    owner = np.repeat(np.arange(len(bags)), list(map(len, bags)))
+    _, column, count = np.unique(np.concatenate(bags), return_inverse=True, return_counts=True)
+    shared = count[column] > 1
+    owner, column = owner[shared], (np.cumsum(count > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    found = np.zeros((len(bags), len(bags)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        part = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+        has = np.zeros((len(bags), COLUMNS), np.float32)
+        has[owner[part], column[part] - start] = 1
+        found += has @ has.T
+    return found.astype(np.float64)
+
+
+def joined_groups(component: np.ndarray, bags: list[np.ndarray], least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs that join the components which near texts connect: one pair for each that gets joined to a smaller."""
+    names, group = np.unique(component, return_inverse=True)
+    if len(names) == 1:
+        return names[:0], names[:0]
+    sizes, common = np.array(list(map(len, bags))), overlaps(bags)
+    left, right = np.nonzero(common / (sizes[:, None] + sizes - common) >= least)
+    left, right = group[left], group[right]
+    label = np.arange(len(names))
+    while True:
+        lower = label.copy()
+        np.minimum.at(lower, left, label[right])
+        lower = lower[lower]
+        if (lower == label).all():
+            return names[label < np.arange(len(names))], names[label[label < np.arange(len(names))]]
+        label = lower
+
+
+def compared_in_blocks(split: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) that join all components of ``split`` (bucket, key, component) that near texts of one bucket connect.
+
+    Members outside a bucket's largest component are compared with all, those within it only with the others.
     """
-    def compare(keys: np.ndarray, component: np.ndarray, band: np.ndarray, entries: np.ndarray, buckets: np.ndarray) -> np.ndarray:
-        size = entries.shape[1]
-        same = np.zeros((len(keys), len(keys)), np.uint16)
-        for column in entries.T:
-            same += column[:, None] == column
-        same[(component[:, None] == component) | (same < least * size - 4.5 * (least * (1 - least) * size) ** 0.5)] = 0
-        if closest and len(keys) > closest:
-            best = np.argpartition(same, -closest, axis=1)[:, -closest:]
-            left, right = np.repeat(np.arange(len(keys)), closest), best.ravel()
-            found = same[left, right] > 0
-            return np.stack([keys[left[found]], keys[right[found]]])
-        left, right = np.nonzero(np.triu(same))
-        first = (buckets[left] == buckets[right]).argmax(axis=1) == band[0]
-        return np.stack([keys[left[first]], keys[right[first]]])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
+        held, rows = None, []
         for batch in batches:
-            table = pa.Table.from_batches([batch])
-            table = table if rest is None else pa.concat_tables([rest, table])
-            group = np.stack([table.column(c).to_numpy() for c in ("bucket", "low", "high")])
-            cuts = np.flatnonzero((group[:, 1:] != group[:, :-1]).any(axis=0)) + 1
-            last = int(cuts[-1]) if len(cuts) else 0
-            yield from pairs_of(table.slice(0, last), cuts[:-1])
-            rest = table.slice(last)
-        if rest is not None:
-            yield from pairs_of(rest, np.empty(0, np.int64))
-
-    def pairs_of(table: pa.Table, cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        if table.num_rows:
-            keys, component, band = (np.split(table.column(c).to_numpy(), cuts) for c in ("key", "component", "band"))
-            entries = np.split(np.frombuffer(b"".join(table.column("entries").to_pylist()), np.uint8).reshape(table.num_rows, -1), cuts)
-            buckets = np.split(table.column("buckets").combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1), cuts)
-            found = np.sort(np.hstack([compare(*own) for own in zip(keys, component, band, entries, buckets)]), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], names=["a", "b"])
-
-    blocks_ = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("key"), blocks_).cast("int")
-    dealt = (members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks_ - 1)))
-             .select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "key", "component", "band", "entries", "buckets"))
-    return (dealt.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
-            .mapInArrow(run, "a bigint, b bigint").distinct())
+            for bucket, low, high, component, bag in zip(*(batch.column(i).to_pylist() for i in range(5))):
+                if (bucket, low, high) != held:
+                    yield joined(rows)
+                    held, rows = (bucket, low, high), []
+                rows.append((component, np.frombuffer(bag, np.uint64)))
+        yield joined(rows)
+
+    def joined(rows: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
+        found = joined_groups(np.array([c for c, _ in rows], np.int64), [b for _, b in rows], least) if rows else ([], [])
+        return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found], names=["a", "b"])
+
+    sizes = split.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket").agg(
+        F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"))
+    inside, blocks_ = F.col("component") == F.col("largest.component"), lambda n: F.ceil(n / BLOCK).cast("int")
+    outer, inner = blocks_(F.col("n") - F.col("largest.n")), blocks_(F.col("largest.n"))
+    own = F.when(inside, outer + F.pmod(F.xxhash64("key"), inner)).otherwise(F.pmod(F.xxhash64("key"), outer)).cast("int")
+    dealt = (split.join(sizes, "bucket").withColumn("own", own)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)))
+             .select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "key", "component"))
+    bags = shingle_sets(texts.join(split.select("key").distinct(), "key", "left_semi"))
+    return (dealt.join(bags, "key").select("bucket", "low", "high", "component", "bag").repartition("bucket", "low", "high")
+            .sortWithinPartitions("bucket", "low", "high").mapInArrow(run, "a bigint, b bigint").distinct())
 
 
 def duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_id", least: float = 0.8) -> DataFrame:
     """One row per document: its key, ``copy_of`` (smallest key with the same text) and ``class_id``
     (smallest key that links of at least ``least`` similarity reach)."""
     every = stored_copy(signed(docs, text, key), "signed")
-    distinct = (every.groupBy("digest").agg(F.min(F.when(F.col("key").isNotNull(), F.struct("key", "buckets", "entries"))).alias("x"))
-                .select("digest", "x.key", "x.buckets", "x.entries"))
+    distinct = (every.groupBy("digest").agg(F.min(F.when(F.col("key").isNotNull(), F.struct("key", "buckets"))).alias("x"))
+                .select("digest", "x.key", "x.buckets"))
     members = distinct.where("key is not null").select("key", F.posexplode("buckets").alias("band", "bucket"))
     crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = stored_copy(members.join(crowded, "bucket"), "buckets")
@@ -214,19 +230,10 @@ def duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_id",
     pairs = members.join(members.where(leads).select("bucket", F.col("key").alias("leader")), "bucket").where("key <> leader")
     links = stored_copy(verified(pairs.select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct(), texts, least), "links")
     labels = connected_components(links)
-
-    # The closest pairs join most of what is left; what they don't join is compared in full, by longer signatures.
-    for closest in (3, 0):
-        split = members.where(F.col("n") > LEADERS).join(labels, F.col("key") == F.col("node"), "left").select("bucket", "band", "n", "key", F.coalesce("component", "key").alias("component"))
-        several = split.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("bucket")
-        split = stored_copy(split.join(several, "bucket"), "split")
-        if closest:
-            split = split.join(distinct.select("key", "entries", F.array().cast("array<bigint>").alias("buckets")), "key")
-        else:
-            fine = fine_signatures(texts.join(split.select("key").distinct(), "key", "left_semi"))
-            split = split.join(distinct.select("key", "buckets"), "key").join(fine, "key")
-        links = stored_copy(links.union(verified(near_signatures(split, least, closest), texts, least)), "links")
-        labels = connected_components(links)
+    split = members.where(F.col("n") > LEADERS).join(labels, F.col("key") == F.col("node"), "left").select("bucket", "key", F.coalesce("component", "key").alias("component"))
+    several = split.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("bucket")
+    split = stored_copy(split.join(several, "bucket"), "split")
+    labels = connected_components(stored_copy(links.union(compared_in_blocks(split, texts, least)), "links"))
     copies = distinct.select("digest", F.col("key").alias("copy_of"))
     return (every.select("key", "digest").join(copies, "digest").join(labels, F.col("copy_of") == F.col("node"), "left")
             .select(F.col("key").alias(key), "copy_of", F.coalesce("component", "copy_of").alias("class_id")))
