@@ -99,14 +99,14 @@ def gradient(w: dict[str, np.ndarray], inputs: np.ndarray, classes: np.ndarray)
     d_x = d_key @ w["key"].T + d_value @ w["value"].T
     d_x[:, CONTEXT:] += d_state + d_query @ w["query"].T
     flat_x, late = x.reshape(-1, WIDTH), x[:, CONTEXT:].reshape(-1, WIDTH)
-    d_embed = np.zeros_like(w["embed"])
-    np.add.at(d_embed, inputs.ravel(), d_x.reshape(-1, WIDTH))
+    places = inputs.reshape(-1, 1) * WIDTH + np.arange(WIDTH)
+    d_embed = np.bincount(places.ravel(), d_x.ravel(), INPUTS * WIDTH).reshape(INPUTS, WIDTH).astype(np.float32)
     return {"embed": d_embed, "place": d_x.sum(axis=0), "query": late.T @ d_query.reshape(-1, WIDTH),
             "key": flat_x.T @ d_key.reshape(-1, WIDTH), "value": flat_x.T @ d_value.reshape(-1, WIDTH),
             "out": state.reshape(-1, WIDTH).T @ error, "bias": error.sum(axis=0)}
 
 
-def train(w: dict[str, np.ndarray], inputs: np.ndarray, classes: np.ndarray, batch: int = 64, rate: float = 0.01, seed: int = 0) -> dict[str, np.ndarray]:
+def train(w: dict[str, np.ndarray], inputs: np.ndarray, classes: np.ndarray, batch: int = 32, rate: float = 0.01, seed: int = 0) -> dict[str, np.ndarray]:
     """One pass of Adam over the windows in random order, with a falling rate."""
     w = {name: value.copy() for name, value in w.items()}
     mean, square = ({name: np.zeros_like(value) for name, value in w.items()} for _ in range(2))

@@ -1,12 +1,12 @@
 """Scoring texts by two language models learnt from the table's training rows.
 
 The base model counts words: a token's probability is its smoothed share of all training tokens.
-Texts are handled in blocks of a few megabytes; each block asks once for the corpus-wide count of
+Texts are read once, in blocks of a few megabytes; each block asks once for the corpus-wide count of
 each of its distinct words, so a word travels once per block and not once per occurrence.
 
 The second model is the causal self-attention model of ``attention``. It learns from every window of
 every training text: tasks train copies on their share, and the copies' weights are averaged after
-each round.
+each round. A task's share is what it reads of the stored token ids, so none are shuffled.
 
 Words are compared by 62-bit hashes. Null texts count as empty. Rows with a null key are scored and
 not learnt from.
@@ -29,51 +29,64 @@ from bazaar.llm.byte_pairs import SPLIT
 from bazaar.llm.texts import blocks, word_hash
 from bazaar.session import stored_copy
 
-DEALT_BYTES = 250_000
 REPLICA_TOKENS = 500_000
-BLOCKS = {"keys": pa.list_(pa.int64()), "held": pa.list_(pa.bool_()), "sizes": pa.list_(pa.int64()), "scores": pa.list_(pa.float64()),
+ID = np.uint16  # stores ids of vocabularies up to 65,536 tokens
+CARRIED = ("block", "keys", "held", "sizes", "numbers", "times", "ends")
+BLOCKS = {"keys": pa.list_(pa.int64()), "held": pa.list_(pa.bool_()), "sizes": pa.list_(pa.int64()), "ids": pa.binary(), "id_ends": pa.binary(),
           "numbers": pa.binary(), "times": pa.binary(), "ends": pa.binary(), "words": pa.list_(pa.int64()), "trained": pa.list_(pa.int32())}
 SCORED = {"key": pa.int64(), "held_out": pa.bool_(), "words": pa.int64(), "known": pa.int64(), "logs": pa.float64(), "distinct": pa.float64(), "score": pa.float64()}
 
 
-def encoder(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-
-
 def encoded(encoding: tiktoken.Encoding, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """All ids one after another, and where each text's ids end."""
     ids = [encoding.encode_to_numpy(t, disallowed_special=()) for t in texts]
-    return np.concatenate([np.empty(0, np.uint32), *ids]).astype(np.int64), np.cumsum([len(x) for x in ids], dtype=np.int64)
+    return np.concatenate([np.empty(0, np.uint32), *ids]), np.cumsum([len(x) for x in ids], dtype=np.int64)
+
 
+def read_texts(rows: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """Stored blocks of the texts in ``rows`` (key, held, text): their token ids and their words."""
+    if len(ranks) > 1 << 16:
+        raise ValueError("the vocabulary has more than 65,536 tokens")
+    shared = rows.sparkSession.sparkContext.broadcast(ranks)  # the vocabulary, under 1 MB
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=shared.value, special_tokens={})
+        for block in blocks(batches, "text"):
+            texts, held = [t or "" for t in block.column("text").to_pylist()], block.column("held").to_pylist()
+            ids, ends = encoded(encoding, texts)
+            made = {"keys": block.column("key").to_pylist(), "held": held, "ids": ids.astype(ID).tobytes(), "id_ends": ends.tobytes(),
+                    **count_words(texts, ~np.array(held))}
+            yield pa.RecordBatch.from_arrays([pa.array([made[name]], kind) for name, kind in BLOCKS.items()], names=list(BLOCKS))
 
-def train_attention(texts: DataFrame, ranks: dict[bytes, int], rounds: int = 2) -> AttentionModel:
-    """Learn from every row of ``texts`` (text)."""
-    spark = texts.sparkSession
-    shared = spark.sparkContext.broadcast(ranks)  # the vocabulary, under 1 MB
-    kind = np.uint16 if len(ranks) < 1 << 16 else np.int32
+    schema = ("keys array<bigint>, held array<boolean>, sizes array<bigint>, ids binary, id_ends binary, numbers binary, times binary, "
+              "ends binary, words array<bigint>, trained array<int>")
+    return stored_copy(rows.mapInArrow(read, schema).withColumn("block", F.monotonically_increasing_id()), "blocks", compression="zstd")
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = encoder(shared.value)
-        for block in blocks(batches, "text", DEALT_BYTES):  # small enough to deal out evenly
-            ids, ends = encoded(encoding, [text or "" for text in block.column("text").to_pylist()])
-            yield pa.RecordBatch.from_arrays([pa.array([x], kind) for x, kind in (
-                (ids.astype(kind).tobytes(), pa.binary()), (ends.tobytes(), pa.binary()), (len(ids), pa.int64()))], names=["ids", "ends", "n"])
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(shared.value) + 1, np.int64)
+def train_attention(read: DataFrame, size: int, rounds: int = 1) -> AttentionModel:
+    """Learn from every text of the blocks ``read`` that isn't held out; ids are below ``size``."""
+    spark = read.sparkSession
+
+    def learnt_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
-            for ids, ends in zip(batch.column("ids").to_pylist(), batch.column("ends").to_pylist()):
-                total += np.bincount(np.frombuffer(ids, kind), minlength=len(total))
-                total[-1] += len(ends) // 8
+            for held, ids, ends in zip(*(batch.column(i).to_pylist() for i in range(3))):
+                sizes, learns = np.diff(np.frombuffer(ends, np.int64), prepend=0), ~np.array(held)
+                yield np.frombuffer(ids, ID)[np.repeat(learns, sizes)].astype(np.int64), np.cumsum(sizes[learns])
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size + 1, np.int64)
+        for ids, ends in learnt_ids(batches):
+            total += np.bincount(ids, minlength=len(total))
+            total[-1] += len(ends)
         yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(total)), pa.array(total[total > 0])], names=["id", "n"])
 
-    gathered = stored_copy(texts.select("text").mapInArrow(gather, "ids binary, ends binary, n bigint"), "encoded", compression="zstd")
-    counts = np.zeros(len(ranks) + 1)
-    for id_, n in gathered.mapInArrow(tally, "id bigint, n bigint").groupBy("id").agg(F.sum("n")).collect():  # one row per id
+    read = read.select("held", "ids", "id_ends")
+    counts = np.zeros(size + 1)
+    for id_, n in read.mapInArrow(tally, "id bigint, n bigint").groupBy("id").agg(F.sum("n")).collect():  # one row per id
         counts[id_] = n
     vocabulary = Vocabulary.of(counts)
     model = AttentionModel(vocabulary, first_weights(vocabulary))
-    dealt = gathered.repartition(max(1, int(counts.sum() // REPLICA_TOKENS)))
+    dealt = read.coalesce(max(1, int(counts.sum() // REPLICA_TOKENS)))  # small tables train few copies
     for turn in range(rounds):
         start = spark.sparkContext.broadcast(model)
 
@@ -86,13 +99,12 @@ def train_attention(texts: DataFrame, ranks: dict[bytes, int], rounds: int = 2)
                 held.clear()
                 return train(weights, source, target, seed=turn)
 
-            for batch in batches:
-                for ids, ends in zip(batch.column("ids").to_pylist(), batch.column("ends").to_pylist()):
-                    source, target, _ = windows(np.frombuffer(ids, kind), np.frombuffer(ends, np.int64), len(own.inputs) - 1)
-                    held.append((own.inputs[source], np.where(target >= 0, own.classes[target], -1)))
-                    seen += len(source)
-                    if sum(len(x) for x, _ in held) > 100_000:
-                        weights = step(weights)
+            for ids, ends in learnt_ids(batches):
+                source, target, _ = windows(ids, ends, len(own.inputs) - 1)
+                held.append((own.inputs[source], np.where(target >= 0, own.classes[target], -1)))
+                seen += len(source)
+                if sum(len(x) for x, _ in held) > 100_000:
+                    weights = step(weights)
             if held:
                 weights = step(weights)
             if seen:
@@ -135,20 +147,16 @@ def score_texts(docs: DataFrame, held_out: Column, ranks: dict[bytes, int], text
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(key).cast("bigint").alias("key"), F.coalesce(held_out, F.lit(True)).alias("held"), F.col(text).alias("text"))
-    model = spark.sparkContext.broadcast(train_attention(rows.where("not held"), ranks))
-    shared = spark.sparkContext.broadcast(ranks)
+    read_blocks = read_texts(rows, ranks)
+    model = spark.sparkContext.broadcast(train_attention(read_blocks, len(ranks)))
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = encoder(shared.value)
-        for block in blocks(batches, "text"):
-            texts, held = [t or "" for t in block.column("text").to_pylist()], block.column("held").to_pylist()
-            made = {"keys": block.column("key").to_pylist(), "held": held, "scores": model.value.log10(*encoded(encoding, texts)),
-                    **count_words(texts, ~np.array(held))}
-            yield pa.RecordBatch.from_arrays([pa.array([made[name]], kind) for name, kind in BLOCKS.items()], names=list(BLOCKS))
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                ids, ends = (np.frombuffer(batch.column(name)[at].as_py(), kind) for name, kind in (("ids", ID), ("id_ends", np.int64)))
+                yield pa.RecordBatch.from_arrays([*batch.slice(at, 1).select(list(CARRIED)).columns, pa.array([model.value.log10(ids, ends)])],
+                                                 names=[*CARRIED, "scores"])
 
-    schema = ("keys array<bigint>, held array<boolean>, sizes array<bigint>, scores array<double>, numbers binary, times binary, ends binary, "
-              "words array<bigint>, trained array<int>")
-    read_blocks = stored_copy(rows.mapInArrow(read, schema).withColumn("block", F.monotonically_increasing_id()), "blocks", compression="zstd")
     asked = read_blocks.select("block", F.posexplode(F.arrays_zip("words", "trained")).alias("place", "x"))
     whole = Window.partitionBy("word")  # a row per block at most
     counts = asked.select("block", "place", F.col("x.words").alias("word"), F.col("x.trained").alias("n")).select(
@@ -169,7 +177,8 @@ def score_texts(docs: DataFrame, held_out: Column, ranks: dict[bytes, int], text
                 "distinct": np.append(distinct, np.zeros(many - 1)), "score": row["scores"]}
         return pa.table([pa.array(made[name], kind) for name, kind in SCORED.items()], names=list(SCORED))
 
-    left = read_blocks.drop("words", "trained")
+    left = read_blocks.select(*CARRIED, "ids", "id_ends").mapInArrow(score, ", ".join(
+        f"{field.name} {field.dataType.simpleString()}" for field in read_blocks.select(*CARRIED).schema) + ", scores array<double>")
     scored = stored_copy(left.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
         look_up, "key bigint, held_out boolean, words bigint, known bigint, logs double, distinct double, score double"), "scored")
     texts, words, distinct = scored.agg(F.count_if(~F.col("held_out")), F.coalesce(F.sum(F.when(~F.col("held_out"), F.col("words"))), F.lit(0)),

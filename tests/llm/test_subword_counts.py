@@ -5,13 +5,14 @@ from __future__ import annotations
 import numpy as np
 
 from bazaar.llm.attention import Vocabulary
-from bazaar.llm.language_model import train_attention
+from bazaar.llm.language_model import read_texts, train_attention
 
 
 def test_frequencies_cover_whole_texts(spark):
     texts = ["a" * 20_000 + "bc" * 9_000 + chr(100 + i) for i in range(8)] + [None, ""]
-    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
-    got = train_attention(docs, {bytes([i]): i for i in range(256)}, rounds=0).vocabulary
+    rows = [(i, False, t) for i, t in enumerate(texts)] + [(99, True, "held out")]
+    docs = spark.createDataFrame(rows, "key bigint, held boolean, text string").repartition(3)
+    got = train_attention(read_texts(docs, {bytes([i]): i for i in range(256)}), 256, rounds=0).vocabulary
     counts = np.bincount(np.frombuffer("".join(t or "" for t in texts).encode(), np.uint8), minlength=257)
     counts[256] = len(texts)  # each text has an end
     want = Vocabulary.of(counts.astype(float))
