@@ -97,17 +97,21 @@ def scd2_apply(history: DataFrame, extract: DataFrame, keys: list[str], tracked:
     return closed.select(columns).unionByName(rows.select(columns))
 
 
-def scd2_replay(loads: DataFrame, keys: list[str], tracked: list[str], run_col: str) -> DataFrame:
-    """History after applying every run of ``loads`` in ascending ``run_col`` order.
+def scd2_replay(loads: DataFrame, keys: list[str], tracked: list[str], run_col: str,
+                extracts: DataFrame | None = None) -> DataFrame:
+    """History after applying every run in ascending ``run_col`` order.
 
     ``loads`` holds one row per key and run (each run a full extract). A version is a
     maximal stretch of consecutive runs in which the key is present with equal tracked
     values; it starts at its first run and ends at the run after its last one, or stays
     open when that last one is the latest run. The per-key window spans at most one row
     per run, and the run list (one row per load) is the only broadcast side.
+
+    ``extracts`` (default: ``loads``) holds rows of every run that took place. A run of which
+    no row is left in ``loads`` is an extract without accounts: it closes all open versions.
     """
     carried = [c for c in loads.columns if c not in keys and c not in tracked and c != run_col]
-    runs = (loads.select(F.col(run_col).alias("_run_at")).distinct()
+    runs = ((loads if extracts is None else extracts).select(F.col(run_col).alias("_run_at")).where("_run_at IS NOT NULL").distinct()
             .select("_run_at", F.row_number().over(Window.orderBy("_run_at")).alias("_idx")))
     indexed = loads.join(F.broadcast(runs), loads[run_col] == runs["_run_at"]).drop("_run_at")
     w = Window.partitionBy(*keys).orderBy("_idx")

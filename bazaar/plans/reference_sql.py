@@ -223,7 +223,8 @@ ext_loads AS (
 all_loads AS (
   SELECT * FROM ext_loads
   CURRENT_EXTRACT),
-runs AS (SELECT t, row_number() OVER (ORDER BY t) AS ix FROM (SELECT DISTINCT ingestion_timestamp AS t FROM all_loads)),
+runs AS (SELECT t, row_number() OVER (ORDER BY t) AS ix FROM (
+  SELECT ingestion_timestamp AS t FROM all_loads UNION SELECT ingestion_timestamp FROM ext_typed WHERE ingestion_timestamp IS NOT NULL)),
 marked AS (
   SELECT l.*, r.ix,
          CASE WHEN lag(r.ix) OVER w IS NULL OR lag(r.ix) OVER w <> r.ix - 1

@@ -146,7 +146,9 @@ class Warehouse:
         """History rebuilt from the archived extracts, applied in run order."""
         def build():
             loads = self.customer_loads().withColumn("_run", F.col(LINEAGE_TIME))
-            return scd2_replay(loads, CUSTOMER_KEYS, CUSTOMER_TRACKED, "_run")
+            extracts = read_table(self.spark, self.root, "customer_extracts").select(
+                F.col("run_ts").cast("timestamp_ntz").alias("_run"))
+            return scd2_replay(loads, CUSTOMER_KEYS, CUSTOMER_TRACKED, "_run", extracts)
         return self._once("replayed_history", build)
 
     def stored_history(self) -> DataFrame:

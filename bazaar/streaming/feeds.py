@@ -167,6 +167,30 @@ def low_score_alerts(silver_reviews: DataFrame, orders: DataFrame) -> DataFrame:
     return joined.where(late).select("review_id", "order_id", "review_score", days_late.cast("int").alias("days_late"))
 
 
+def emit_once(log: str, alerts: DataFrame, keys: list[str]) -> DataFrame:
+    """Append to the log at ``log`` the alerts whose keys it doesn't hold yet; return the whole log.
+
+    An append that stops half-way leaves whole rows only, which the next call finds and does not
+    repeat. What was emitted stays as it was, even if the row behind it changes later.
+    """
+    spark = alerts.sparkSession
+    if any(name.endswith(".parquet") for name in list_names(spark, log)):
+        alerts = alerts.join(spark.read.schema(alerts.schema).parquet(log).select(*keys), keys, "left_anti").select(alerts.columns)
+    alerts.write.mode("append").parquet(log)
+    return spark.read.schema(alerts.schema).parquet(log)
+
+
+def stream_alerts(spark: SparkSession, source: str, spec: FeedSpec, orders: DataFrame, state_root: str,
+                  run_ts: dt.datetime, files_per_batch: int = 1) -> DataFrame:
+    """Read the reviews that have arrived and emit their alerts; ``state_root`` carries progress to the next start.
+
+    Alerts are drawn when the files present are consumed, from the surviving row of each review.
+    """
+    reviews = stream_to_silver(spark, source, spec, f"{state_root}/silver", f"{state_root}/checkpoint", run_ts,
+                               files_per_batch)
+    return emit_once(f"{state_root}/alerts", low_score_alerts(reviews, orders), ["review_id"])
+
+
 def stream_customer_history(spark: SparkSession, source: str, history_root: str, checkpoint: str,
                             prepare, keys: list[str], tracked: list[str], files_per_batch: int = 1,
                             source_complete: bool = True) -> DataFrame:

@@ -15,7 +15,7 @@ from bazaar.plans.specs import DEFAULT_RUN_TS, ORDER_PAYMENTS, ORDER_REVIEWS, OR
 from bazaar.plans.warehouse import CUSTOMER_KEYS, CUSTOMER_TRACKED, Warehouse, customer_loads_of
 from bazaar.session import fresh_location
 from bazaar.sources.tables import table_path
-from bazaar.streaming.feeds import hourly_counts, low_score_alerts, payment_totals, stream_customer_history, \
+from bazaar.streaming.feeds import hourly_counts, payment_totals, stream_alerts, stream_customer_history, \
     stream_to_silver
 
 
@@ -42,8 +42,8 @@ def stream_payment_totals_by_type(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_low_score_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Low scores for late or undelivered orders, from the reviews stream, one alert per review."""
-    reviews = _silver_stream(spark, root, "bronze_order_reviews", ORDER_REVIEWS, "stream-reviews")
-    return low_score_alerts(reviews, Warehouse(spark, root).silver("orders"))
+    return stream_alerts(spark, table_path(root, "bronze_order_reviews"), ORDER_REVIEWS,
+                         Warehouse(spark, root).silver("orders"), fresh_location(spark, "stream-reviews"), DEFAULT_RUN_TS)
 
 
 def stream_customer_snapshots(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from bazaar.operators.history import as_of, integrity_problems, scd2_apply, scd2_replay
+from bazaar.plans.warehouse import CUSTOMER_KEYS, CUSTOMER_TRACKED, Warehouse, customer_loads_of
+from bazaar.streaming.jobs import stream_customer_snapshots
 
 T1, T2, T3 = dt.datetime(2018, 1, 1, 3), dt.datetime(2018, 7, 1, 3), dt.datetime(2018, 11, 1, 3)
 SCHEMA = "customer_id string, customer_city string, source_file_name string"
@@ -69,6 +71,30 @@ def test_replay_equals_step_by_step(spark):
     assert rows(replayed) == rows(apply_all(spark))
 
 
+def test_a_run_without_valid_rows_closes_every_account(spark, tmp_path):
+    """Replay, stream and step-by-step application agree on an extract that holds no usable row."""
+    # Made-up extracts: the second run's only row lacks its account.
+    raw = spark.createDataFrame(
+        [(c, u, "01000", "a", "SP", t, "f.csv") for c, u, t in
+         [("x", "p", T1), ("y", "q", T1), (None, "p", T2), ("x", "p", T3)]],
+        "customer_id string, customer_unique_id string, customer_zip_code_prefix string, customer_city string, "
+        "customer_state string, run_ts timestamp_ntz, source_file string")
+    for t in (T1, T2, T3):
+        raw.where(F.col("run_ts") == F.lit(t).cast("timestamp_ntz")).coalesce(1).write.mode("append").parquet(
+            f"{tmp_path}/customer_extracts.parquet")
+    want = sorted([("x", T1, T2), ("y", T1, T2), ("x", T3, None)], key=repr)
+    got = [Warehouse(spark, str(tmp_path)).replayed_history(), stream_customer_snapshots(spark, str(tmp_path))]
+    stepwise = None
+    for t in (T1, T2, T3):
+        load = customer_loads_of(raw.where(F.col("run_ts") == F.lit(t).cast("timestamp_ntz")))
+        if stepwise is None:
+            stepwise = load.selectExpr("*", "CAST(NULL AS TIMESTAMP_NTZ) AS valid_from",
+                                       "CAST(NULL AS TIMESTAMP_NTZ) AS valid_to").limit(0)
+        stepwise = scd2_apply(stepwise, load, CUSTOMER_KEYS, CUSTOMER_TRACKED, t)
+    for history in [*got, stepwise]:
+        assert sorted(((r.customer_id, r.valid_from, r.valid_to) for r in history.collect()), key=repr) == want
+
+
 def test_rejects_repeated_keys(spark):
     bad = spark.createDataFrame([("a", "X", "f"), ("a", "Y", "f")], SCHEMA)
     with pytest.raises(Exception, match="NULL or repeated key"):

@@ -7,9 +7,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from bazaar.operators.cleaning import clean
-from bazaar.plans.specs import DEFAULT_RUN_TS, ORDER_PAYMENTS, ORDERS
+from bazaar.plans.specs import DEFAULT_RUN_TS, ORDER_PAYMENTS, ORDER_REVIEWS, ORDERS
 from bazaar.plans.warehouse import CUSTOMER_KEYS, CUSTOMER_TRACKED, Warehouse, customer_loads_of
-from bazaar.streaming.feeds import payment_totals, stream_customer_history, stream_to_silver
+from bazaar.streaming.feeds import low_score_alerts, payment_totals, stream_alerts, stream_customer_history, stream_to_silver
 
 from conftest import as_bag, data_dir
 
@@ -57,6 +57,25 @@ def test_payment_totals_count_each_payment_once(spark):
     assert as_bag(map(tuple, payment_totals(out).collect())) == as_bag(map(tuple, want.collect()))
 
 
+def test_alerts_are_emitted_once_across_restarts(spark):
+    base = tempfile.mkdtemp(prefix="bazaar-stream-")
+    inbox = f"{base}/inbox"
+    feed, drops = split_feed(spark, "bronze_order_reviews", 2, inbox, by="review_id")
+    orders = Warehouse(spark, data_dir("odd")).silver("orders")
+
+    def start():
+        found = stream_alerts(spark, inbox, ORDER_REVIEWS, orders, f"{base}/state", DEFAULT_RUN_TS)
+        return as_bag(map(tuple, found.collect()))
+
+    land(spark, drops[:1], inbox)
+    first = start()
+    assert first and start() == first  # a start without new files emits nothing
+    land(spark, drops[1:], inbox)
+    both = start()
+    want = low_score_alerts(clean(feed, ORDER_REVIEWS, DEFAULT_RUN_TS), orders)
+    assert first < both and both == as_bag(map(tuple, want.collect()))
+
+
 def test_customer_stream_applies_each_run_once(spark):
     base = tempfile.mkdtemp(prefix="bazaar-stream-")
     inbox = f"{base}/inbox"
