@@ -1,7 +1,8 @@
 """Text quality as a probability, from a logistic regression over hashed word n-grams.
 
-A text's features are its words, and the pairs and triples of its words' shapes (letter case,
-digits, punctuation, and whether a word repeats the one before), hashed into one weight vector.
+A text's features are its words, pairs and triples of consecutive words, and the same n-grams of
+word shapes (letter case, digits, punctuation, and whether a word repeats the one before), which
+tell about words never seen in training. All are hashed into one weight vector.
 A feature's value is its share of the text, so length does not sway the score. Weights are
 learnt with follow-the-regularised-leader updates on a bounded sample of labelled rows; scoring
 is a sparse dot product per text inside each task.
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from bazaar.llm.texts import WordNumbers, map_texts, mix, word_hash
 
 BITS = 20
+LONGEST = 3
+STEP = np.uint64(0x9E3779B97F4A7C15)
 REPEATED = 0x3A5
 RUNS = re.compile(rb"([a-z\x80-\xff])[a-z\x80-\xff]+|([A-Z])[A-Z]+|([0-9])[0-9]+|(([^A-Za-z0-9\x80-\xff])\5+)")
 CLASSES = bytes.maketrans(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789" + bytes(range(128, 256)),
@@ -34,7 +37,7 @@ def shape(word: bytes) -> bytes:
 
 def word_number(word: bytes) -> int:
     """32 bits of the word's hash above 30 bits of its shape's hash."""
-    return (word_hash(word) & 0xFFFFFFFF) << 30 | word_hash(shape(word[:64])) & 0x3FFFFFFF
+    return (word_hash(word) & 0xFFFFFFFF) << 30 | word_hash(shape(word)) & 0x3FFFFFFF
 
 
 def features(texts: list[str], numbers: WordNumbers) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -44,17 +47,18 @@ def features(texts: list[str], numbers: WordNumbers) -> tuple[np.ndarray, np.nda
     packed = numbers.of([w for ws in words for w in ws])
     owner = np.repeat(np.arange(len(texts)), sizes)
     shapes = packed & 0x3FFFFFFF
-    again = np.zeros(len(packed), bool)
-    again[1:] = (packed[1:] == packed[:-1]) & (owner[1:] == owner[:-1])
-    shapes[again] = REPEATED
-    pair, triple = np.zeros_like(shapes), np.zeros_like(shapes)
-    pair[1:] = np.where(owner[1:] == owner[:-1], shapes[:-1] + 1, 0)
-    triple[2:] = np.where(owner[2:] == owner[:-2], shapes[:-2] + 1, 0)
-    pairs = shapes * 1_000_003 + pair
-    found = np.concatenate([packed >> 30, pairs + (1 << 61), pairs * 31 + triple * 8_191 + (1 << 60)])
-    index = (mix(found) >> np.uint64(64 - BITS)).astype(np.int64)
-    value = np.tile(1.0 / np.maximum(sizes, 1)[owner], 3)
-    return index, np.tile(owner, 3), value
+    shapes[1:][(packed[1:] == packed[:-1]) & (owner[1:] == owner[:-1])] = REPEATED
+    index, owners = [], []
+    for kind, own in enumerate((packed >> 30, shapes)):
+        each = (own + (kind + 1 << 40)).astype(np.uint64)
+        gram = each
+        for length in range(1, LONGEST + 1):
+            inside = owner[length - 1:] == owner[:len(owner) - length + 1]
+            index.append((mix(gram[inside]) >> np.uint64(64 - BITS)).astype(np.int64))
+            owners.append(owner[length - 1:][inside])
+            gram = gram[:-1] * STEP + each[length:]
+    owner = np.concatenate(owners)
+    return np.concatenate(index), owner, 1.0 / sizes[owner]
 
 
 @dataclass(frozen=True)
