@@ -60,7 +60,7 @@ def read_texts(rows: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     schema = ("keys array<bigint>, held array<boolean>, sizes array<bigint>, ids binary, id_ends binary, numbers binary, times binary, "
               "ends binary, words array<bigint>, trained array<int>")
-    return stored_copy(rows.mapInArrow(read, schema).withColumn("block", F.monotonically_increasing_id()), "blocks", compression="zstd")
+    return stored_copy(rows.mapInArrow(read, schema).withColumn("block", F.monotonically_increasing_id()), "blocks", "zstd", large_rows=True)
 
 
 def train_attention(read: DataFrame, size: int, rounds: int = 1) -> AttentionModel:

@@ -14,6 +14,7 @@ import os
 import tempfile
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from bazaar.session import build_session
@@ -40,6 +41,12 @@ def duck_views(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def most_rows_in_a_group(df, label: str = "") -> int:
+    """The rows of the largest row group among the stored files behind ``df`` whose path holds ``label``."""
+    files = [pq.ParquetFile(name.removeprefix("file://")).metadata for name in df.inputFiles() if label in name]
+    return max(file.row_group(i).num_rows for file in files for i in range(file.num_row_groups))
+
+
 def _norm(v):
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)

@@ -7,6 +7,8 @@ import numpy as np
 from bazaar.llm.attention import Vocabulary
 from bazaar.llm.language_model import read_texts, train_attention
 
+from conftest import most_rows_in_a_group
+
 
 def test_frequencies_cover_whole_texts(spark):
     texts = ["a" * 20_000 + "bc" * 9_000 + chr(100 + i) for i in range(8)] + [None, ""]
@@ -17,3 +19,10 @@ def test_frequencies_cover_whole_texts(spark):
     counts[256] = len(texts)  # each text has an end
     want = Vocabulary.of(counts.astype(float))
     assert np.array_equal(got.classes, want.classes) and np.array_equal(got.inputs, want.inputs) and np.allclose(got.within, want.within)
+
+
+def test_each_block_is_written_and_read_on_its_own(spark):
+    texts = [chr(97 + i) * 3_000_000 for i in range(6)]
+    docs = spark.createDataFrame([(i, False, t) for i, t in enumerate(texts)], "key bigint, held boolean, text string").coalesce(1)
+    stored = read_texts(docs, {bytes([i]): i for i in range(256)})
+    assert stored.count() >= 4 and most_rows_in_a_group(stored) == 1
