@@ -180,7 +180,7 @@ def align_texts(docs: DataFrame, ranks: dict[bytes, int], model: bytes, key: str
                                              names=["block", "pair", "times"])
 
     stored = stored_copy(docs.select(key, F.col(text).alias("__text")).mapInArrow(align, aligned)
-                         .withColumn("block", F.monotonically_increasing_id()), "aligned-texts", "zstd")
+                         .withColumn("block", F.monotonically_increasing_id()), "aligned-texts", "zstd", large_rows=True)
     counted = stored.select("block", "pairs", "times")
     regular = np.zeros(len(same), np.int64)
     for a, times in counted.mapInArrow(count_same, "a bigint, times bigint").groupBy("a").agg(F.sum("times")).collect():

@@ -13,6 +13,8 @@ import tokenizers
 from bazaar.llm.byte_pairs import read_ranks
 from bazaar.llm.token_alignment import align_texts, piece_bytes
 
+from conftest import most_rows_in_a_group
+
 TEXTS = [None, "", " ", "a", "The quick brown fox", "The quick brown fox", "  edge  spaces \n\t end ", "naïve café — 日本語 １２ ½ 😀",
          "<|endoftext|> </s> <0x41> <unk>", "a▁b c", "lost ▁ piece", "tab\there x\x1cy z", "q" * 3000, "unbelievable misalignments\r\n again"]
 
@@ -69,3 +71,9 @@ def test_null_keys_and_empty_tables(spark, vocabularies):
     docs = spark.createDataFrame([(None, "no key"), (None, None)], "doc_id bigint, text string")
     assert sorted(r.n_a for r in align_texts(docs, *vocabularies).collect()) == [0, 2]
     assert align_texts(docs.limit(0), *vocabularies).count() == 0
+
+
+def test_each_block_is_written_and_read_on_its_own(spark, vocabularies):
+    texts = ["word " * 500_000 + str(i) for i in range(5)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
+    assert most_rows_in_a_group(align_texts(docs, *vocabularies), "aligned-texts") == 1
