@@ -1,14 +1,14 @@
 """Feeds read as streams: incremental cleaning into silver tables and running summaries.
 
-Each stream reads the files of a feed as they arrive (``maxFilesPerTrigger``), cleans
-every micro-batch with the batch cleaner's value rules and filters, and keeps the
-survivor of each key in Spark's state store (a streaming ``min`` aggregation over the
-packed survivor order). Changed survivors are upserted into a versioned silver table by
-``foreachBatch``:
+Each stream reads the files of a feed as they arrive, about ``BATCH_BYTES`` bytes at a time. It cleans
+every micro-batch with the batch cleaner's value rules and filters and stores its rows next to a
+versioned silver table. When the files present are consumed, the rows that arrived since the
+table's current version are upserted by key in one rewrite, whatever the number of batches:
 
-* version ``v<batch>`` is always built from the version of the previous batch, so a batch
-  replayed after a restart rewrites the same version with the same rows;
-* a ``CURRENT`` pointer moves only after a version is complete.
+* the survivor of a key is the smallest of its rows, so a batch stored again after a restart
+  changes nothing;
+* a ``CURRENT`` pointer, which also names the last batch included, moves only after a version
+  is complete.
 
 Together with the stream's checkpoint this gives exactly-once tables across restarts.
 Summaries over the whole stream are computed from the final silver table, which equals
@@ -26,7 +26,9 @@ from pyspark.sql.types import StructType
 
 from bazaar.operators.cleaning import Dedupe, FeedSpec, keep_first, typed_feed
 from bazaar.operators.history import scd2_apply, zoneless
-from bazaar.session import exists, list_names, read_marker, write_marker
+from bazaar.session import list_names, read_marker, write_marker
+
+BATCH_BYTES = 1 << 30
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -36,14 +38,16 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def read_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of a table (a folder, or a single file) as they arrive.
 
+    A micro-batch takes ``files_per_batch`` files, or files of about ``BATCH_BYTES`` bytes in all.
     The schema is taken from the files present when the stream starts; every row gets
     the file it came from as ``source_file_name``.
     """
     schema: StructType = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option(*limit)
     if _is_dir(spark, path):
         df = reader.parquet(path)
     else:
@@ -63,18 +67,19 @@ class VersionedTable:
         name = read_marker(self.spark, f"{self.root}/CURRENT")
         return f"{self.root}/{name.splitlines()[0].strip()}" if name else None
 
-    def version_before(self, batch_id: int) -> str | None:
-        """Latest complete version written by an earlier batch."""
-        done = []
-        for name in list_names(self.spark, self.root):
-            if name.startswith("v") and name[1:].isdigit() and int(name[1:]) < batch_id:
-                if exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                    done.append(int(name[1:]))
-        return f"{self.root}/v{max(done)}" if done else None
+    def store_batch(self, rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("append").parquet(f"{self.root}/arrived/{batch_id}")
 
-    def write_version(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/v{batch_id}")
-        write_marker(self.spark, f"{self.root}/CURRENT", f"v{batch_id}")
+    def upsert_batches(self, keys: list[str], schema: StructType) -> None:
+        """New version = the first row of each key among the current version and the batches stored since."""
+        included = (read_marker(self.spark, f"{self.root}/CURRENT") or "\n-1").splitlines()[1]
+        batches = sorted(int(name) for name in list_names(self.spark, f"{self.root}/arrived") if int(name) > int(included))
+        if not batches:
+            return
+        rows = self.spark.read.schema(schema).parquet(*(f"{self.root}/arrived/{batch}" for batch in batches))
+        version = f"v{batches[-1]}-{uuid.uuid4().hex[:12]}"
+        keep_first(self.read(schema).unionByName(rows), keys).write.parquet(f"{self.root}/{version}")
+        write_marker(self.spark, f"{self.root}/CURRENT", f"{version}\n{batches[-1]}")
 
     def read(self, schema: StructType) -> DataFrame:
         path = self.current()
@@ -83,17 +88,6 @@ class VersionedTable:
         return self.spark.read.parquet(path)
 
 
-def upsert(table: VersionedTable, keys: list[str], changed: DataFrame, batch_id: int) -> None:
-    """New version = previous batch's version without the changed keys, plus the changed rows."""
-    base_path = table.version_before(batch_id)
-    if base_path is None:
-        merged = changed
-    else:
-        base = table.spark.read.parquet(base_path)
-        merged = base.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
-    table.write_version(merged, batch_id)
-
-
 def _prefilters(spec: FeedSpec) -> list:
     """Row steps before the dedupe (they look at one row at a time)."""
     steps = []
@@ -115,7 +109,7 @@ def _postfilters(spec: FeedSpec) -> list:
 
 
 def stream_to_silver(spark: SparkSession, source: str, spec: FeedSpec, table_root: str, checkpoint: str,
-                     run_ts: dt.datetime, files_per_batch: int = 1) -> DataFrame:
+                     run_ts: dt.datetime, files_per_batch: int | None = None) -> DataFrame:
     """Clean a feed as a stream into the versioned silver table at ``table_root``.
 
     Runs until the files present are consumed (``availableNow``) and returns the table.
@@ -127,17 +121,13 @@ def stream_to_silver(spark: SparkSession, source: str, spec: FeedSpec, table_roo
     typed = typed_feed(raw, spec, run_ts)
     for step in _prefilters(spec):
         typed = typed.where(step.keep())
-    keys = list(spec.dedupe_keys)
-    survivors = keep_first(typed, keys).select(spec.output_columns)
+    typed = typed.select(spec.output_columns)
     table = VersionedTable(spark, table_root)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert(table, keys, batch, batch_id)
-
-    query = (survivors.writeStream.outputMode("update").foreachBatch(apply)
+    query = (typed.writeStream.foreachBatch(table.store_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    out = table.read(survivors.schema)
+    table.upsert_batches(list(spec.dedupe_keys), typed.schema)
+    out = table.read(typed.schema)
     for step in _postfilters(spec):
         out = out.where(step.keep())
     return out
@@ -181,7 +171,7 @@ def emit_once(log: str, alerts: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def stream_alerts(spark: SparkSession, source: str, spec: FeedSpec, orders: DataFrame, state_root: str,
-                  run_ts: dt.datetime, files_per_batch: int = 1) -> DataFrame:
+                  run_ts: dt.datetime, files_per_batch: int | None = None) -> DataFrame:
     """Read the reviews that have arrived and emit their alerts; ``state_root`` carries progress to the next start.
 
     Alerts are drawn when the files present are consumed, from the surviving row of each review.
@@ -192,7 +182,7 @@ def stream_alerts(spark: SparkSession, source: str, spec: FeedSpec, orders: Data
 
 
 def stream_customer_history(spark: SparkSession, source: str, history_root: str, checkpoint: str,
-                            prepare, keys: list[str], tracked: list[str], files_per_batch: int = 1,
+                            prepare, keys: list[str], tracked: list[str], files_per_batch: int | None = None,
                             source_complete: bool = True) -> DataFrame:
     """Apply archived full extracts arriving as a stream, one run at a time, each once.
 

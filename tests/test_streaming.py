@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from bazaar.operators.cleaning import clean
 from bazaar.plans.specs import DEFAULT_RUN_TS, ORDER_PAYMENTS, ORDER_REVIEWS, ORDERS
 from bazaar.plans.warehouse import CUSTOMER_KEYS, CUSTOMER_TRACKED, Warehouse, customer_loads_of
+from bazaar.session import list_names
 from bazaar.streaming.feeds import low_score_alerts, payment_totals, stream_alerts, stream_customer_history, stream_to_silver
 
 from conftest import as_bag, data_dir
@@ -46,6 +47,16 @@ def test_orders_stream_resumes_without_loss_or_repeats(spark):
     assert as_bag(map(tuple, out.select(cols).collect())) == as_bag(map(tuple, want.collect()))
 
 
+def test_silver_table_is_rewritten_once_for_all_batches_of_a_start(spark):
+    base = tempfile.mkdtemp(prefix="bazaar-stream-")
+    inbox = f"{base}/inbox"
+    feed, drops = split_feed(spark, "bronze_orders", 3, inbox)
+    land(spark, drops, inbox)
+    out = stream_to_silver(spark, inbox, ORDERS, f"{base}/silver", f"{base}/ckpt", DEFAULT_RUN_TS, files_per_batch=1)
+    assert sum(name.startswith("v") for name in list_names(spark, f"{base}/silver")) == 1
+    assert out.count() == clean(feed, ORDERS, DEFAULT_RUN_TS).count()
+
+
 def test_payment_totals_count_each_payment_once(spark):
     base = tempfile.mkdtemp(prefix="bazaar-stream-")
     inbox = f"{base}/inbox"
