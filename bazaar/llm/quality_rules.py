@@ -3,9 +3,12 @@
 Fixed rules first reject texts that are too short or mostly repeated. The rest is judged by an
 isolation forest over the same statistics: random splits isolate unusual texts after few steps,
 so short paths mark anomalies. A statistic enters the forest as its distance from the range that
-nearly all labelled good rows keep to, so ordinary variation isolates nobody. The forest is grown on labelled good rows mixed with a few bad
-ones, and the path length below which a text is rejected is the one that separates the labelled
-rows best while rejecting at most a stated share of good ones.
+nearly all labelled good rows keep to, so ordinary variation isolates nobody.
+
+Every labelled row is learnt from: usual ranges, the rows in each leaf and the path length below which
+a text is rejected are counted over all of them, in one grouped pass each. Bad rows weigh less where
+they are many, as anomalies must be rare to be isolated. The path length chosen is the one that
+separates the labelled rows best while rejecting at most a stated share of good ones.
 
 Null texts count as empty; they have no words and fail the base rules. Without labelled rows of
 both kinds no threshold can be calibrated, and the fixed rules alone decide.
@@ -13,13 +16,16 @@ both kinds no threshold can be calibrated, and the fixed rules alone decide.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.llm.texts import map_texts
+from bazaar.session import stored_copy
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 SHARES = ["n_upper", "n_marks", "n_adjacent"]
@@ -27,6 +33,10 @@ SYMBOLS = "#*$%&|<>"
 SPACE = " \t\n\r\x0b\x0c"
 UPPER_AND_MARKS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ!?,.;:", b"A" * 26 + b"!" * 6)
 
+TREES, DEPTH = 64, 9
+EXPECTED = 256  # path lengths are those of trees that hold this many rows
+STEPS, SPAN = 10_000, 10_000_000  # values are counted in steps of a ten-thousandth of their logarithm
+
 
 def repeated_words(words: list[bytes]) -> tuple[int, int]:
     """Words inside three-word windows that occur at least twice, and words equal to the one before."""
@@ -80,89 +90,123 @@ def outside(rows: np.ndarray, usual: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class IsolationForest:
-    """Trees as arrays (split feature, -1 at leaves; split value; left child; path length at leaves),
-    the usual range of each statistic, and the path length below which a text is rejected."""
+    """Complete trees as arrays: node ``n`` sends rows whose ``feature`` is at least ``value`` to node 2n + 1,
+    others to 2n. With them the path length of each leaf, the usual range of each statistic, and the path
+    length below which a text is rejected."""
 
     feature: np.ndarray
     value: np.ndarray
-    left: np.ndarray
-    path: np.ndarray
     usual: np.ndarray
+    path: np.ndarray | None = None
     threshold: float = 0.0
 
-    def path_lengths(self, rows: np.ndarray) -> np.ndarray:
+    def leaves(self, rows: np.ndarray) -> np.ndarray:
+        """The leaf of each row in each tree; leaves are numbered through all trees."""
         rows = outside(rows, self.usual)
-        total = np.zeros(len(rows))
-        every = np.arange(len(rows))
-        for feature, value, left, path in zip(self.feature, self.value, self.left, self.path):
-            node = np.zeros(len(rows), np.int64)
-            while (inner := feature[node] >= 0).any():
-                at = node[inner]
-                node[inner] = left[at] + (rows[every[inner], feature[at]] >= value[at])
-            total += path[node]
-        return total / len(self.feature)
-
-
-def unsuccessful_search(n: int) -> float:
+        found = np.zeros((len(rows), TREES), np.int64)  # rows within all usual ranges always go left
+        unusual = np.flatnonzero(rows.any(axis=1))
+        node, trees = np.ones((len(unusual), TREES), np.int64), np.arange(TREES)
+        for _ in range(DEPTH):
+            node = 2 * node + (rows[unusual[:, None], self.feature[trees, node]] >= self.value[trees, node])
+        found[unusual] = node - (1 << DEPTH)
+        return found + (trees << DEPTH)
+
+    def path_lengths(self, rows: np.ndarray) -> np.ndarray:
+        """Mean path length of each row, in hundredths of a step."""
+        return np.round(self.path[self.leaves(rows)].mean(axis=1), 2)
+
+
+def unsuccessful_search(n: np.ndarray) -> np.ndarray:
     """Mean depth that ``n`` rows left in one leaf would still need."""
-    return 0.0 if n < 2 else 2 * (np.log(n - 1) + 0.5772156649) - 2 * (n - 1) / n
-
-
-def grow_forest(rows: np.ndarray, usual: np.ndarray, trees: int = 64, sample: int = 256, seed: int = 11) -> IsolationForest:
-    """Isolation trees, each over its own random ``sample`` of the rows."""
-    random = np.random.default_rng(seed)
-    rows = outside(rows, usual)
-    depth, size = int(np.ceil(np.log2(sample))) + 2, 4 * sample
-    forest = [np.full((trees, size), -1), np.zeros((trees, size)), np.zeros((trees, size), np.int64), np.zeros((trees, size))]
-    for tree in range(trees):
-        feature, value, left, path = (part[tree] for part in forest)
-        queue, used = [(0, 0, rows[random.permutation(len(rows))[:sample]])], 1
-        while queue:
-            node, level, own = queue.pop()
-            low, high = own.min(axis=0), own.max(axis=0)
-            open_features = np.flatnonzero(high > low)
-            if len(own) < 2 or level == depth or not len(open_features):
-                path[node] = level + unsuccessful_search(len(own))
-                continue
-            split = random.choice(open_features)
-            at = random.uniform(low[split], high[split])
-            at = at if at > low[split] else high[split]
-            feature[node], value[node], left[node] = split, at, used
-            right = own[:, split] >= at
-            queue += [(used, level + 1, own[~right]), (used + 1, level + 1, own[right])]
-            used += 2
-    return IsolationForest(*forest, usual)
-
-
-def calibrate(rows: np.ndarray, good: np.ndarray, most_good_rejected: float = 0.02, bad_share: float = 0.03) -> IsolationForest | None:
-    """Grow a forest on labelled rows and choose its threshold; None unless both labels occur."""
-    if good.all() or not good.any():
-        return None
-    few = rows[~good][: max(1, int(good.sum() * bad_share))]
-    low, high = np.quantile(rows[good], [0.001, 0.999], axis=0)
+    n = np.maximum(n, 2)
+    return 2 * (np.log(n - 1) + 0.5772156649) - 2 * (n - 1) / n
+
+
+def grow_forest(usual: np.ndarray, highest: np.ndarray, seed: int = 11) -> IsolationForest:
+    """Trees that split at random between 0 and the ``highest`` distance of each statistic from its usual range."""
+    random, trees = np.random.default_rng(seed), np.arange(TREES)
+    feature, value = np.zeros((TREES, 1 << DEPTH), np.int64), np.zeros((TREES, 1 << DEPTH))
+    low = np.zeros((TREES, 2 << DEPTH, len(highest)))
+    high = low + highest
+    for node in range(1, 1 << DEPTH):
+        own = random.choice(np.flatnonzero(highest), TREES)
+        top = high[trees, node, own]
+        at = top - (top - low[trees, node, own]) * random.random(TREES)
+        feature[:, node], value[:, node] = own, at
+        for child in (2 * node, 2 * node + 1):
+            low[:, child], high[:, child] = low[:, node], high[:, node]
+        high[trees, 2 * node, own] = low[trees, 2 * node + 1, own] = at
+    return IsolationForest(feature, value, usual)
+
+
+def leaf_paths(weights: np.ndarray) -> np.ndarray:
+    """Path length of each leaf: the level from which on fewer than two of EXPECTED rows are left, or
+    the depth and what the leaf's rows would still need."""
+    sizes = weights.reshape(TREES, -1) * (EXPECTED * TREES / weights.sum())
+    path = DEPTH + unsuccessful_search(sizes)
+    for level in range(DEPTH, -1, -1):
+        alone = sizes.reshape(TREES, 1 << level, -1).sum(axis=2) < 2
+        path[np.repeat(alone, 1 << (DEPTH - level), axis=1)] = level
+    return path.ravel()
+
+
+def count_places(measured: DataFrame, places: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Three rows: each place that ``places`` gives to labelled rows, and how many good and bad ones have it.
+
+    Rows that fail the base rules are left out.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            stats = np.stack([batch.column(name).to_numpy() for name in STATISTICS + SHARES], axis=1)
+            judged = ~failed(stats)
+            good = batch.column("y").to_numpy()[judged] == 1
+            found = places(shares(stats[judged].astype(float)))
+            distinct, index = np.unique(found, return_inverse=True)
+            index = index.reshape(found.shape)
+            yield pa.RecordBatch.from_arrays([pa.array(distinct), *(pa.array(np.bincount(index[own].ravel(), minlength=len(distinct)))
+                                                                    for own in (good, ~good))], names=["place", "good", "bad"])
+
+    counts = measured.mapInArrow(count, "place bigint, good bigint, bad bigint").groupBy("place").agg(F.sum("good"), F.sum("bad"))
+    return counts.toPandas().sort_values("place").to_numpy(np.int64).T  # bounded by the number of places
+
+
+def usual_ranges(places: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The range that nearly all good rows keep to, widened by half, and how far the furthest row lies outside, per statistic."""
+    ranges, extremes = [], []
+    for own in np.split(np.arange(len(places)), np.flatnonzero(np.diff(places // SPAN)) + 1):
+        values, below = np.expm1(places[own] % SPAN / STEPS), np.cumsum(good[own])
+        ranges.append(values[np.searchsorted(below, np.array([0.001, 0.999]) * below[-1])])
+        extremes.append(values[[0, -1]])
+    low, high = np.array(ranges).T
     margin = (high - low) / 4  # few labelled rows show less than the whole range
-    forest = grow_forest(np.vstack([rows[good], few]), np.stack([low - margin, high + margin]))
-    paths = forest.path_lengths(rows)
-    limits = np.unique(paths)
-    lost = np.searchsorted(np.sort(paths[good]), limits) / good.sum()
-    caught = np.searchsorted(np.sort(paths[~good]), limits) / (~good).sum()
-    allowed = lost <= most_good_rejected
-    best = np.argmax(np.where(allowed, caught - lost, -1))
-    upper = paths[paths < limits[best]].max(initial=0.0)
-    return replace(forest, threshold=float((limits[best] + upper) / 2))
-
-
-def train_rules(labelled: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id",
-                most_rows: int = 6_000) -> IsolationForest | None:
-    """Calibrate on at most ``most_rows`` labelled rows that pass the base rules' word count."""
-    chosen = labelled.where(F.col(label).isNotNull()).select(
-        F.col(label).cast("int").alias("y"), F.col(text).alias("t"), F.xxhash64(F.col(key).cast("string")).alias("h"))
-    bound = chosen.select("h").orderBy("h").limit(most_rows).agg(F.max("h")).first()[0]
-    if bound is None:
+    usual = np.stack([low - margin, high + margin])
+    return usual, outside(np.array(extremes).T, usual).max(axis=0)
+
+
+def best_threshold(paths: np.ndarray, good: np.ndarray, bad: np.ndarray, most_good_rejected: float) -> float:
+    """The path length that separates good and bad rows best, given how many have each length."""
+    lost, caught = ((np.cumsum(n) - n) / n.sum() for n in (good, bad))
+    best = np.argmax(np.where(lost <= most_good_rejected, caught - lost, -1))
+    return float((paths[best] + (paths[best - 1] if best else 0)) / 2)
+
+
+def train_rules(labelled: DataFrame, text: str = "text", label: str = "quality", most_good_rejected: float = 0.02,
+                bad_share: float = 0.03) -> IsolationForest | None:
+    """Learn from all labelled rows that pass the base rules; None unless both labels occur among them."""
+    chosen = labelled.where(F.col(label).isNotNull()).select(F.col(label).cast("int").alias("y"), F.col(text).alias("t"))
+    measured = stored_copy(measure(chosen, "t", keep=["y"]), "rule-statistics")
+    places, good, bad = count_places(
+        measured, lambda rows: np.round(np.log1p(rows) * STEPS).astype(np.int64) + np.arange(rows.shape[1]) * SPAN)
+    if not good.any() or not bad.any():
         return None
-    rows = measure(chosen.where(F.col("h") <= bound), "t", keep=["h", "y"]).toPandas().sort_values("h", kind="stable")
-    rows = rows[~failed(rows[STATISTICS].to_numpy())]
-    return calibrate(shares(rows[STATISTICS + SHARES].to_numpy(float)), rows["y"].to_numpy() == 1) if len(rows) else None
+    usual, highest = usual_ranges(places, good)
+    forest = grow_forest(usual, highest if highest.any() else np.ones(len(highest)))
+    leaf_weights = np.zeros(TREES << DEPTH)
+    leaves, good, bad = count_places(measured, forest.leaves)
+    leaf_weights[leaves] = good + bad * min(1.0, bad_share * good.sum() / bad.sum())
+    forest = replace(forest, path=leaf_paths(leaf_weights))
+    paths, good, bad = count_places(measured, lambda rows: np.round(forest.path_lengths(rows) * 100).astype(np.int64))
+    return replace(forest, threshold=best_threshold(paths / 100, good, bad, most_good_rejected))
 
 
 def failed(stats: np.ndarray) -> np.ndarray:

@@ -1,12 +1,29 @@
-"""The pipeline's rule stage. All texts and labels are made up for the test."""
+"""Rules learnt from labels, and the pipeline's rule stage. All texts and labels are made up for the tests."""
 
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from bazaar.llm.quality_rules import judge, train_rules
 from corpus_pipeline import keep_by_rules
 
 
+def few_bad_among_many(spark):
+    """7,000 documents; the 80 whose keys have the greatest hashes are bad."""
+    random = np.random.default_rng(4)
+    ids = [r.id for r in spark.range(7000).orderBy(F.xxhash64(F.col("id").cast("string"))).collect()]
+    words = [f"{a}{b}" for a in ("ba", "ter", "lo", "min") for b in ("sa", "ru", "keno")]
+    rows = [(id_, " ".join(w + "###" * (at >= 6920) for w in random.choice(words, 60)), int(at < 6920)) for at, id_ in enumerate(ids)]
+    return spark.createDataFrame(rows, "doc_id bigint, text string, quality int")
+
+
+def test_every_labelled_row_is_learnt_from(spark):
+    rows = few_bad_among_many(spark)
+    wrong = judge(rows, train_rules(rows)).where("not base_failed and kept != (quality = 1)").count()
+    assert wrong < 0.02 * 7000 and judge(rows, train_rules(rows)).where("quality = 0 and kept").isEmpty()
+
+
 def test_outliers_go_when_no_labelled_bad_document_is_left(spark, tmp_path):
     random = np.random.default_rng(1)
     rows = []
