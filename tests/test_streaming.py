@@ -10,7 +10,7 @@ from bazaar.operators.cleaning import clean
 from bazaar.plans.specs import DEFAULT_RUN_TS, ORDER_PAYMENTS, ORDER_REVIEWS, ORDERS
 from bazaar.plans.warehouse import CUSTOMER_KEYS, CUSTOMER_TRACKED, Warehouse, customer_loads_of
 from bazaar.session import list_names
-from bazaar.streaming.feeds import low_score_alerts, payment_totals, stream_alerts, stream_customer_history, stream_to_silver
+from bazaar.streaming.feeds import hourly_counts, low_score_alerts, payment_totals, stream_alerts, stream_customer_history, stream_to_silver
 
 from conftest import as_bag, data_dir
 
@@ -103,3 +103,18 @@ def test_customer_stream_applies_each_run_once(spark):
                                   CUSTOMER_TRACKED)
     want = Warehouse(spark, data_dir("odd")).replayed_history()
     assert as_bag(map(tuple, out.select(want.columns).collect())) == as_bag(map(tuple, want.collect()))
+
+
+def streamed(spark, table, spec):
+    """A feed that arrived as three files, cleaned as a stream; the table must have been written once."""
+    base = tempfile.mkdtemp(prefix="bazaar-stream-")
+    feed, drops = split_feed(spark, table, 3, f"{base}/inbox")
+    land(spark, drops, f"{base}/inbox")
+    out = stream_to_silver(spark, f"{base}/inbox", spec, f"{base}/silver", f"{base}/ckpt", DEFAULT_RUN_TS, files_per_batch=1)
+    assert sum(name.startswith("v") for name in list_names(spark, f"{base}/silver")) == 1
+    return out, clean(feed, spec, DEFAULT_RUN_TS)
+
+
+def test_hourly_counts_of_several_files(spark):
+    out, want = (hourly_counts(orders) for orders in streamed(spark, "bronze_orders", ORDERS))
+    assert as_bag(map(tuple, out.collect())) == as_bag(map(tuple, want.collect()))
