@@ -118,3 +118,9 @@ def streamed(spark, table, spec):
 def test_hourly_counts_of_several_files(spark):
     out, want = (hourly_counts(orders) for orders in streamed(spark, "bronze_orders", ORDERS))
     assert as_bag(map(tuple, out.collect())) == as_bag(map(tuple, want.collect()))
+
+
+def test_alerts_of_several_files(spark):
+    orders = Warehouse(spark, data_dir("odd")).silver("orders")
+    out, want = (low_score_alerts(reviews, orders) for reviews in streamed(spark, "bronze_order_reviews", ORDER_REVIEWS))
+    assert as_bag(map(tuple, out.collect())) == as_bag(map(tuple, want.collect()))
