@@ -124,3 +124,8 @@ def test_alerts_of_several_files(spark):
     orders = Warehouse(spark, data_dir("odd")).silver("orders")
     out, want = (low_score_alerts(reviews, orders) for reviews in streamed(spark, "bronze_order_reviews", ORDER_REVIEWS))
     assert as_bag(map(tuple, out.collect())) == as_bag(map(tuple, want.collect()))
+
+
+def test_payment_totals_of_several_files(spark):
+    out, want = (payment_totals(payments) for payments in streamed(spark, "bronze_order_payments", ORDER_PAYMENTS))
+    assert as_bag(map(tuple, out.collect())) == as_bag(map(tuple, want.collect()))
