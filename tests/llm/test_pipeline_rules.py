@@ -36,3 +36,11 @@ def test_outliers_go_when_no_labelled_bad_document_is_left(spark, tmp_path):
     left = docs.where("doc_id % 4 > 0 or doc_id >= 400")
     kept = [r.doc_id for r in keep_by_rules(spark, left, str(tmp_path)).collect()]
     assert sum(i % 4 == 0 for i in kept) < 5 and sum(i % 4 > 0 for i in kept) > 0.95 * 450
+
+
+def test_rule_stage_learns_from_every_labelled_document(spark, tmp_path):
+    rows = few_bad_among_many(spark)
+    rows.drop("quality").write.parquet(f"{tmp_path}/documents.parquet")
+    rows.drop("text").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = keep_by_rules(spark, rows, str(tmp_path))
+    assert kept.where("quality = 0").isEmpty() and kept.count() > 0.98 * 6920
