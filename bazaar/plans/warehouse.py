@@ -22,7 +22,7 @@ from bazaar.functions.calendar import calendar_columns, date_spine
 from bazaar.functions.keys import attribute_hash, date_key, surrogate_key, timestamp_text
 from bazaar.operators.cleaning import LINEAGE_FILE, LINEAGE_TIME, Required, clean, typed_feed
 from bazaar.operators.history import VALID_FROM, VALID_TO, scd2_apply, scd2_replay
-from bazaar.operators.lookups import attach, lookup_current, lookup_key
+from bazaar.operators.lookups import attach, lookup_key
 from bazaar.operators.ranking import enumerate_values
 from bazaar.plans.specs import BRONZE_TABLE, CUSTOMERS, DEFAULT_RUN_TS, ORDER_TIMESTAMPS, PRODUCT_MEASURES, SPECS
 from bazaar.session import stored_copy
@@ -31,8 +31,8 @@ from bazaar.sources.tables import read_feed, read_table
 CUSTOMER_KEYS = ["customer_id"]
 CUSTOMER_TRACKED = ["customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state"]
 # Models not worth a stored copy: projections of stored inputs, or read by one consumer only.
-NOT_STORED = {"order_lines", "enrich_order_items", "replayed_history", "dedupe_customer_loads", "dim_products",
-              "dim_sellers", "dim_date"}
+NOT_STORED = {"order_lines", "fact_lines", "enrich_order_items", "replayed_history", "history", "dedupe_customer_loads",
+              "dim_products", "dim_sellers", "dim_date"}
 CALENDAR_START = dt.date(2015, 1, 1)
 CALENDAR_END = dt.date(2022, 1, 1)
 
@@ -70,7 +70,7 @@ class Warehouse:
         if name not in self._memo:
             df = build()
             if self.stored_models and not name.startswith("feed:") and name not in NOT_STORED:
-                df = stored_copy(df, name.replace(":", "-").strip("_"))
+                df = stored_copy(df, name.replace(":", "-").strip("_"), "zstd")
 
             self._memo[name] = df
         return self._memo[name]
@@ -107,20 +107,21 @@ class Warehouse:
 
     def order_lines(self) -> DataFrame:
         """Cleaned lines with order header, product categories, seller location and found-flags."""
-        def build():
-            items = self.silver("order_items")
-            orders = self.silver("orders").select("order_id", "customer_id", "order_status", *ORDER_TIMESTAMPS)
-            products = self.enrich_products().select(
-                "product_id", "product_category_name", "product_category_name_english",
-                F.lit(True).alias("_product_found"))
-            sellers = self.silver("sellers").select(
-                "seller_id", "seller_zip_code_prefix", "seller_city", "seller_state",
-                F.lit(True).alias("_seller_found"))
-            out = items.join(orders, "order_id", "left")
-            out = out.join(products, "product_id", "left")
-            out = out.join(sellers, "seller_id", "left")
-            return out.withColumn("total_item_value", F.col("price") + F.col("freight_value"))
-        return self._once("order_lines", build)
+        return self._once("order_lines", lambda: self._lines_with(
+            self.silver("orders").select("order_id", "customer_id", "order_status", *ORDER_TIMESTAMPS)))
+
+    def _lines_with(self, orders: DataFrame) -> DataFrame:
+        """Lines with the columns of ``orders``, which are the widest and so joined last."""
+        products = self.enrich_products().select(
+            "product_id", "product_category_name", "product_category_name_english",
+            F.lit(True).alias("_product_found"))
+        sellers = self.silver("sellers").select(
+            "seller_id", "seller_zip_code_prefix", "seller_city", "seller_state",
+            F.lit(True).alias("_seller_found"))
+        out = self.silver("order_items").join(products, "product_id", "left")
+        out = out.join(sellers, "seller_id", "left")
+        out = out.join(orders, "order_id", "left")
+        return out.withColumn("total_item_value", F.col("price") + F.col("freight_value"))
 
     def enrich_order_items(self) -> DataFrame:
         """Every cleaned line once, with its order, categories, seller and line total."""
@@ -192,18 +193,23 @@ class Warehouse:
                           .select(calendar_columns("date_day")))
 
     # ---- facts -------------------------------------------------------------------
-    def fact_lines(self) -> DataFrame:
-        """Enriched lines with the current customer version's key, person and state.
+    def order_headers(self) -> DataFrame:
+        """Every cleaned order with the current customer version's key, person and state.
 
-        One lookup of the current customer versions serves both the fact's customer key
-        and the analyses by person or state.
+        All facts take them from here: customers are looked up once per order, not once
+        more for its lines, payments and reviews.
         """
         def build():
             current = self.dim_customers().where(F.col("is_current")).select(
                 "customer_id", "customer_key", F.col("customer_unique_id").alias("current_unique_id"),
                 F.col("customer_state").alias("current_state"))
-            return self.order_lines().join(current, "customer_id", "left")
-        return self._once("fact_lines", build)
+            orders = self.orders_enriched().select("order_id", "customer_id", "order_status", *ORDER_TIMESTAMPS)
+            return orders.join(current, "customer_id", "left")
+        return self._once("order_headers", build)
+
+    def fact_lines(self) -> DataFrame:
+        """Enriched lines with the current customer version's key, person and state."""
+        return self._once("fact_lines", lambda: self._lines_with(self.order_headers()))
 
     def fct_order_items(self) -> DataFrame:
         """One row per cleaned line with dimension keys, date keys and money measures.
@@ -231,10 +237,9 @@ class Warehouse:
 
     def fct_order_payments(self) -> DataFrame:
         def build():
-            header = self.orders_enriched().select("order_id", "customer_id", "order_status",
-                                                   "order_purchase_timestamp", "order_approved_at")
+            header = self.order_headers().select("order_id", "customer_key", "order_status",
+                                                 "order_purchase_timestamp", "order_approved_at")
             rows = self.silver("order_payments").join(header, "order_id", "left")
-            rows = lookup_current(rows, self.dim_customers(), "customer_id", "customer_key")
             rows = lookup_key(rows, self.dim_order_status(), "order_status", "order_status_key")
             rows = lookup_key(rows, self.dim_payment_type(), "payment_type", "payment_type_key")
             return rows.select(
@@ -247,10 +252,9 @@ class Warehouse:
 
     def fct_order_reviews(self) -> DataFrame:
         def build():
-            header = self.orders_enriched().select("order_id", "customer_id", "order_status",
-                                                   "order_purchase_timestamp", "order_delivered_customer_date")
+            header = self.order_headers().select("order_id", "customer_key", "order_status",
+                                                 "order_purchase_timestamp", "order_delivered_customer_date")
             rows = self.silver("order_reviews").join(header, "order_id", "left")
-            rows = lookup_current(rows, self.dim_customers(), "customer_id", "customer_key")
             rows = lookup_key(rows, self.dim_order_status(), "order_status", "order_status_key")
             has_text = ((F.coalesce(F.col("review_comment_title"), F.lit("")) != "")
                         | (F.coalesce(F.col("review_comment_message"), F.lit("")) != ""))

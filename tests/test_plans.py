@@ -6,6 +6,7 @@ import pytest
 
 from bazaar.plans import analytics, approx, checks, marts, runs, silver
 from bazaar.plans.warehouse import Warehouse
+from bazaar.session import checkpoint_root, list_names
 
 from conftest import data_dir
 
@@ -46,3 +47,11 @@ def test_analyses_without_customers_read_no_customer_history(spark, query):
 def test_profile_reports_the_columns_of_an_empty_table(spark):
     got = silver.profile_of(spark.createDataFrame([], "a int, b string"), "t").collect()
     assert sorted(tuple(r) for r in got) == [("t", "a", 0, 0, 0), ("t", "b", 0, 0, 0)]
+
+
+def test_checks_look_customers_up_once_for_all_facts(spark):
+    def stored():
+        return {name for name in list_names(spark, checkpoint_root(spark)) if name.startswith(("order_headers-", "fact_lines-", "history-"))}
+    before = stored()
+    checks.check_unique(spark, data_dir("odd"))
+    assert [name.split("-")[0] for name in stored() - before] == ["order_headers"]
