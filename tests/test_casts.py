@@ -6,7 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 from bazaar.operators.cleaning import standardize_names
-from bazaar.functions.casts import cast_decimal, cast_int, normalize_text, parse_timestamp, trim_spaces
+from bazaar.functions.casts import cast_decimal, cast_int, normalize_text, parse_timestamp, timestamp_sql, trim_spaces
 
 
 def _one(spark, fn, values):
@@ -45,3 +45,7 @@ def test_text_rules(spark):
 def test_header_names(spark):
     df = spark.createDataFrame([("1", "2")], "` Customer_ID ` string, `seller_state ` string")
     assert standardize_names(df).columns == ["customer_id", "seller_state"]
+
+
+def test_a_timestamp_is_matched_once_and_cast_once():
+    assert timestamp_sql("`s`").count("`s`") == 2
