@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 from bazaar.operators.cleaning import standardize_names
-from bazaar.functions.casts import cast_decimal, cast_int, normalize_text, parse_timestamp, timestamp_sql, trim_spaces
+from bazaar.functions.casts import WHITESPACE_RUN, cast_decimal, cast_int, normalize_text, parse_timestamp, timestamp_sql, trim_spaces
 
 
 def _one(spark, fn, values):
@@ -49,3 +50,8 @@ def test_header_names(spark):
 
 def test_a_timestamp_is_matched_once_and_cast_once():
     assert timestamp_sql("`s`").count("`s`") == 2
+
+
+def test_single_spaces_are_left_alone():
+    assert re.findall(WHITESPACE_RUN, "a text as most are") == []
+    assert re.findall(WHITESPACE_RUN, "a  b\tc") == ["  ", "\t"]
