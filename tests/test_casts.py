@@ -7,7 +7,7 @@ import re
 from decimal import Decimal
 
 from bazaar.operators.cleaning import standardize_names
-from bazaar.functions.casts import WHITESPACE_RUN, cast_decimal, cast_int, normalize_text, parse_timestamp, timestamp_sql, trim_spaces
+from bazaar.functions.casts import WHITESPACE_RUN, cast_decimal, cast_int, int_sql, normalize_text, parse_timestamp, timestamp_sql, trim_spaces
 
 
 def _one(spark, fn, values):
@@ -55,3 +55,8 @@ def test_a_timestamp_is_matched_once_and_cast_once():
 def test_single_spaces_are_left_alone():
     assert re.findall(WHITESPACE_RUN, "a text as most are") == []
     assert re.findall(WHITESPACE_RUN, "a  b\tc") == ["  ", "\t"]
+
+
+def test_an_integer_is_matched_by_one_pattern():
+    sql = int_sql("`s`")
+    assert sql.count("RLIKE") == 1 and "regexp" not in sql
