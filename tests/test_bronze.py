@@ -57,3 +57,11 @@ def test_exported_csv_reader_and_table_helpers(spark, tmp_path):
     spark.sql(f"CREATE DATABASE IF NOT EXISTS t_helpers LOCATION '{tmp_path}/db'")
     stored = materialize_table(spark.range(3), "t_helpers.three")
     assert stored.count() == 3 and materialize_table(spark.range(2), "t_helpers.three").count() == 2
+
+
+def test_comparing_copies_shuffles_no_rows(spark):
+    a = spark.createDataFrame([("x", None), (None, "x")], "a string, b string")
+    b = spark.createDataFrame([("x", None), ("x", None)], "a string, b string")
+    assert not same_rows(a, b).first().identical
+    assert same_rows(a.limit(0), b.limit(0)).first().identical
+    assert "hashpartitioning" not in same_rows(a, b)._jdf.queryExecution().executedPlan().toString()
