@@ -30,7 +30,7 @@ def raw_table_ddl(table: str, spec: FeedSpec, limits: dict[str, int]) -> str:
     cols.append(f"`{LINEAGE_TIME}` TIMESTAMP_NTZ")
     cols.append(f"`{LINEAGE_FILE}` VARCHAR({limits.get(LINEAGE_FILE, 1000)})" if LINEAGE_FILE in limits
                 else f"`{LINEAGE_FILE}` STRING")
-    return f"CREATE TABLE IF NOT EXISTS {table} ({', '.join(cols)}) USING parquet"
+    return f"CREATE TABLE IF NOT EXISTS {table} ({', '.join(cols)}) USING parquet OPTIONS (compression 'zstd')"
 
 
 def create_schema(spark: SparkSession, database: str, location: str | None = None) -> None:
@@ -61,7 +61,7 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def materialize_table(df: DataFrame, table: str, compression: str = "snappy") -> DataFrame:
+def materialize_table(df: DataFrame, table: str, compression: str = "zstd") -> DataFrame:
     """Replace a stored table (``database.name``) wholly with ``df`` and return it.
 
     The new rows are written to a folder of their own below the database before the table is pointed
