@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ from bazaar.plans.warehouse import Warehouse
 from bazaar.sources.catalog import materialize_table
 from bazaar.sources.partitions import store_partitioned, update_partitions
 
+CELL = ("purchase_month", "category_english", "customer_state")
+FLAGS = ("by_month", "by_category", "by_state")
+
 
 def month_of(date_key: str) -> Column:
     """First day of the month of a yyyymmdd date key."""
@@ -17,6 +22,27 @@ def month_of(date_key: str) -> Column:
     return F.make_date((key / 10000).cast("int"), (key / 100).cast("int") % 100, F.lit(1))
 
 
+def subtotals(cells: DataFrame) -> DataFrame:
+    """Lines, orders, buyers and revenue for each combination of CELL, with every subtotal.
+
+    Each line is shuffled once by its order and once by its buyer. All lines of an order, or a buyer, are
+    then in one task, which finds in how many totals it counts; only these counts are shuffled again.
+    """
+    counted = F.array(F.struct(F.lit(True).alias("is_order"), F.col("order_id").alias("id"), F.col("total_item_value").alias("value")),
+                      F.struct(F.lit(False).alias("is_order"), F.col("customer_unique_id").alias("id"), F.lit(None).alias("value")))
+    owned = cells.select(*CELL, F.inline(counted)).where("is_order OR id IS NOT NULL").repartition("is_order", "id")
+    sets = F.array(*[F.struct(*[F.lit(by).alias(flag) for flag, by in zip(FLAGS, kept)],
+                              *[(F.col(c) if by else F.lit(None)).alias(f"_{c}") for c, by in zip(CELL, kept)])
+                     for kept in product((True, False), repeat=len(CELL))])
+    keys = [*FLAGS, *(f"_{c}" for c in CELL)]
+    each = owned.select("is_order", "id", "value", F.inline(sets)).groupBy("is_order", "id", *keys).agg(
+        F.count("*").alias("lines"), F.sum("value").alias("value"))
+    return each.groupBy(*keys).agg(
+        F.sum(F.when(F.col("is_order"), F.col("lines")).otherwise(0)).alias("lines"),
+        F.count_if(F.col("is_order") & F.col("id").isNotNull()).alias("orders"), F.count_if(~F.col("is_order")).alias("buyers"),
+        F.coalesce(F.sum("value"), F.lit(0)).cast("decimal(23,2)").alias("revenue")).withColumnsRenamed({f"_{c}": c for c in CELL})
+
+
 def dashboard_totals_of(spark: SparkSession, database: str) -> DataFrame:
     """Lines, orders, buyers and revenue by purchase month, category and state, with every subtotal.
 
@@ -27,15 +53,8 @@ def dashboard_totals_of(spark: SparkSession, database: str) -> DataFrame:
         "order_id", "product_key", "customer_key", "total_item_value", month_of("purchase_date_key").alias("purchase_month"))
     products = spark.table(f"{database}.dim_products").select("product_key", F.col("product_category_name_english").alias("category_english"))
     customers = spark.table(f"{database}.dim_customers").select("customer_key", "customer_unique_id", "customer_state")
-    totals = (lines.join(products, "product_key", "left").join(customers, "customer_key", "left")
-              .cube("purchase_month", "category_english", "customer_state").agg(
-                  *((F.grouping(column) == 0).alias(flag) for flag, column in (
-                      ("by_month", "purchase_month"), ("by_category", "category_english"), ("by_state", "customer_state"))),
-                  F.count("*").alias("lines"), F.count_distinct("order_id").alias("orders"),
-                  F.count_distinct("customer_unique_id").alias("buyers"),
-                  F.coalesce(F.sum("total_item_value"), F.lit(0)).cast("decimal(23,2)").alias("revenue")))
-    return materialize_table(totals.select("by_month", "by_category", "by_state", "purchase_month", "category_english", "customer_state",
-                                           "lines", "orders", "buyers", "revenue"), f"{database}.dashboard_totals")
+    cells = lines.join(products, "product_key", "left").join(customers, "customer_key", "left")
+    return materialize_table(subtotals(cells), f"{database}.dashboard_totals")
 
 
 def dashboard_totals(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bazaar.plans.runs import (bronze_to_silver_at, current_history, load_raw_tables_at, new_layout, recover_run,
                                seed_history, stored_star)
 from bazaar.plans.specs import RAW_TABLES
-from bazaar.plans.star_tables import dashboard_totals_of
+from bazaar.plans.star_tables import CELL, FLAGS, dashboard_totals_of, subtotals
 from bazaar.plans.warehouse import Warehouse
 from bazaar.sources.catalog import materialize_table
 from bazaar.sources.partitions import fingerprints, store_partitioned, update_partitions
@@ -113,3 +113,28 @@ def test_dashboard_totals_can_be_queried_by_name(spark):
     assert len(whole) == 1 and whole[0].lines == spark.table(f"{database}.fct_order_items").count()
     sums = totals.groupBy("by_month", "by_category", "by_state").agg(F.sum("lines"), F.sum("revenue")).collect()
     assert len(sums) == 8 and {tuple(r)[3:] for r in sums} == {tuple(whole[0])}
+
+
+def test_subtotals_equal_a_cube_and_shuffle_each_line_twice(spark):
+    rows = [(f"o{n % 70}", None if n % 9 == 0 else f"b{n % 40}", None if n % 11 == 0 else n, [None, "2018-01-01", "2018-02-01"][n % 3],
+             [None, "a", "b", "c"][n % 4], [None, "SP"][n % 2]) for n in range(500)]
+    cells = spark.createDataFrame(rows, "order_id string, customer_unique_id string, v int, m string, category_english string, customer_state string")
+    cells = cells.withColumn("purchase_month", F.to_date("m")).withColumn("total_item_value", F.col("v").cast("decimal(13,2)"))
+    cube = cells.cube(*CELL).agg(*((F.grouping(c) == 0).alias(flag) for flag, c in zip(FLAGS, CELL)), F.count("*").alias("lines"),
+                                 F.count_distinct("order_id").alias("orders"), F.count_distinct("customer_unique_id").alias("buyers"),
+                                 F.sum("total_item_value").cast("decimal(23,2)").alias("revenue"))
+    got = subtotals(cells)
+    assert as_bag(map(tuple, got.select(cube.columns).collect())) == as_bag(map(tuple, cube.na.fill(0, ["lines"]).collect()))
+    assert "Expand" not in got._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_stored_tables_are_compressed_well(spark, database):
+    rows = spark.range(3).withColumn("month", F.lit(1))
+    store_partitioned(rows, f"{database}.by_month", "month")
+    for table in (materialize_table(rows, f"{database}.whole"), spark.table(f"{database}.by_month")):
+        assert all(".zstd." in name for name in table.inputFiles())
+
+
+def test_silver_tables_are_compressed_well(spark, tmp_path):
+    bronze_to_silver_at(spark, data_dir("odd"), str(tmp_path / "silver"))
+    assert all(".zstd." in name for name in spark.read.parquet(str(tmp_path / "silver" / "orders")).inputFiles())
