@@ -3,11 +3,11 @@
 * not_null: rows whose column is NULL. All not_null rules of one table are counted in a
   single aggregation pass.
 * unique: distinct non-NULL values that occur more than once.
-* relationships: child rows whose non-NULL value has no equal parent value (anti join).
+* relationships: child rows whose non-NULL value has no equal parent value.
 
 Rules of the same kind are evaluated together: each rule's values are tagged with the
 rule's number and unioned, so all unique rules share one aggregation and all
-relationship rules one anti join on (rule, value), instead of one shuffle per rule.
+relationship rules another, instead of one shuffle per rule.
 Values are compared as text, which is exact for the key types involved (text ids,
 integer keys, dates).
 """
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 NOT_NULL, UNIQUE, RELATIONSHIPS = "not_null", "unique", "relationships"
+SHARING = 4  # rules that share one shuffle of their parent's values
 
 
 @dataclass(frozen=True)
@@ -70,13 +71,25 @@ def repeated_values(models: dict[str, DataFrame], rules: list[tuple[int, Rule]])
 def orphan_values(models: dict[str, DataFrame], rules: list[tuple[int, Rule]]) -> DataFrame:
     """``_rule, value, child_rows`` for every non-NULL child value that matches no parent value.
 
-    Child rows are counted per value before the join, so a value that most rows hold (a common
-    status, a busy day) is one row in it.
+    Child and parent values meet in one aggregation, so a value that most rows hold (a common status,
+    a busy day) is counted before the shuffle. Up to SHARING rules with the same parent column share its
+    values, which are then shuffled once for all of them.
     """
-    children = _union([_tagged(models[r.model], i, r.column) for i, r in rules]).groupBy("_rule", "_v").agg(
-        F.count(F.lit(1)).alias("child_rows"))
-    parents = _union([_tagged(models[r.parent_model], i, r.parent_column) for i, r in rules]).distinct()
-    return children.join(parents, ["_rule", "_v"], "left_anti").select("_rule", F.col("_v").alias("value"), "child_rows")
+    by_parent: dict[tuple[str, str], list[tuple[int, Rule]]] = {}
+    for i, r in rules:
+        by_parent.setdefault((r.parent_model, r.parent_column), []).append((i, r))
+    shares = [(parent, own[at:at + SHARING]) for parent, own in by_parent.items() for at in range(0, len(own), SHARING)]
+    parts = []
+    for share, ((model, column), own) in enumerate(shares):
+        parts.append(_tagged(models[model], share, column).withColumn("_place", F.lit(-1)))
+        parts += [_tagged(models[r.model], share, r.column).withColumn("_place", F.lit(place)) for place, (_, r) in enumerate(own)]
+    values = _union(parts).withColumnRenamed("_rule", "_share").groupBy("_share", "_v").agg(
+        F.bool_or(F.col("_place") == -1).alias("_found"),
+        *[F.count_if(F.col("_place") == place).alias(f"_n{place}") for place in range(SHARING)])
+    numbers = F.array(*[F.array(*[F.lit(i) for i, _ in own]) for _, own in shares])
+    counts = F.array(*[f"_n{place}" for place in range(SHARING)])
+    orphans = values.where("NOT _found").select("_share", "_v", F.posexplode(counts).alias("_place", "child_rows")).where("child_rows > 0")
+    return orphans.select(numbers[F.col("_share")][F.col("_place")].alias("_rule"), F.col("_v").alias("value"), "child_rows")
 
 
 def per_rule_counts(spark: SparkSession, rules: list[tuple[int, Rule]], failing: DataFrame,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from bazaar.operators.quality import NOT_NULL, RELATIONSHIPS, UNIQUE, Rule, evaluate
+from bazaar.operators.quality import NOT_NULL, RELATIONSHIPS, UNIQUE, Rule, evaluate, orphan_values
 from bazaar.plans.checks import warehouse_rules
 
 
@@ -23,3 +23,13 @@ def test_checks_find_planted_violations(spark):
     assert got == {("parent", "k", "not_null"): (1, False), ("parent", "v", "not_null"): (0, True),
                    ("parent", "k", "unique"): (1, False), ("parent", "v", "unique"): (0, True),
                    ("child", "k", "relationships"): (2, False)}
+
+
+def test_rules_share_the_shuffle_of_their_parents_values(spark):
+    parent = spark.createDataFrame([("1",), ("2",), (None,)], "k string")
+    children = {f"c{n}": spark.createDataFrame([("1",), (None,), *[("9",)] * n, ("8",)], "k string") for n in range(6)}
+    rules = [(n + 10, Rule(name, "k", RELATIONSHIPS, "p", "k")) for n, name in enumerate(children)]
+    orphans = orphan_values({"p": parent, **children}, rules)
+    want = {(n + 10, "9", n) for n in range(1, 6)} | {(n + 10, "8", 1) for n in range(6)}
+    assert {tuple(r) for r in orphans.collect()} == want and orphans.count() == len(want)
+    assert orphans._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
