@@ -15,7 +15,7 @@ from bazaar.llm.language_model import score_texts
 from bazaar.llm.near_duplicates import duplicate_classes
 from bazaar.llm.packing import pack
 from bazaar.llm.quality_classifier import score_quality, train_quality_model
-from bazaar.llm.quality_rules import judge, train_rules
+from bazaar.llm.quality_rules import judge_statistics, measure, train_on_statistics
 from bazaar.llm.repeated_lines import drop_repeated_lines
 from bazaar.llm.sharding import assign, place, read_map, slot_loads, store_map, with_slots
 from bazaar.llm.spelling_variants import count_words, group_variants
@@ -36,15 +36,18 @@ def vocabulary() -> dict[bytes, int]:
 
 
 def labelled(docs: DataFrame, root: str) -> DataFrame:
-    """Rows to learn from: those with a quality label outside the held-out third."""
+    """Rows to learn from: those with a quality label outside the held-out third.
+
+    Labels grow with the documents, so both sides are dealt by key instead of sending all labels everywhere.
+    """
     labels = table(docs.sparkSession, root, "labels").where("quality is not null").select("doc_id", "quality").dropDuplicates(["doc_id"])
-    return docs.select("doc_id", "text").where(fold("doc_id", 3) != 1).join(labels, "doc_id")
+    return docs.where(fold("doc_id", 3) != 1).join(labels.hint("merge"), "doc_id")
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every document's quality score, learnt from two thirds of the labels."""
     docs = table(spark, root, "documents")
-    scored = score_quality(docs, train_quality_model(labelled(docs, root)), keep=["doc_id"])
+    scored = score_quality(docs, train_quality_model(labelled(docs.select("doc_id", "text"), root)), keep=["doc_id"])
     return scored.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score", "predicted")
 
 
@@ -55,8 +58,8 @@ def encoded_texts(spark: SparkSession, root: str) -> DataFrame:
 
 def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Rule statistics of every document and whether it is kept."""
-    docs = table(spark, root, "documents")
-    return judge(docs, train_rules(labelled(docs, root)), keep=["doc_id"])
+    measured = stored_copy(measure(table(spark, root, "documents"), keep=["doc_id"]), "rule-statistics")
+    return judge_statistics(measured, train_on_statistics(labelled(measured, root)))
 
 
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:

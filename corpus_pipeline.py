@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 from bazaar.llm.near_duplicates import drop_near_duplicates
 from bazaar.llm.packing import pack
 from bazaar.llm.quality_classifier import score_quality, train_quality_model
-from bazaar.llm.quality_rules import judge, train_rules
+from bazaar.llm.quality_rules import judge, measure, train_on_statistics
 from bazaar.llm.queries import labelled, table, vocabulary
 from bazaar.llm.repeated_lines import drop_repeated_lines
+from bazaar.llm.texts import fold
 from bazaar.session import stored_copy
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    scored = score_quality(docs, train_quality_model(labelled(docs, sf_dir)))
+    scored = score_quality(docs, train_quality_model(labelled(docs.select("doc_id", "text"), sf_dir)))
     return scored.where("predicted = 1").select(*docs.columns)
 
 
@@ -29,7 +30,8 @@ def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     The rules are calibrated on all labelled documents, as ``docs`` may hold no bad ones any more.
     """
-    return judge(docs, train_rules(labelled(table(spark, sf_dir, "documents"), sf_dir))).where("kept").select(*docs.columns)
+    measured = measure(table(spark, sf_dir, "documents").where(fold("doc_id", 3) != 1), keep=["doc_id"])
+    return judge(docs, train_on_statistics(labelled(measured, sf_dir))).where("kept").select(*docs.columns)
 
 
 def drop_lines_seen_before(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
