@@ -4,8 +4,9 @@ A text's features are its words, pairs and triples of consecutive words, and the
 word shapes (letter case, digits, punctuation, and whether a word repeats the one before), which
 tell about words never seen in training. All are hashed into one weight vector.
 A feature's value is its share of the text, so length does not sway the score. Weights are
-learnt with follow-the-regularised-leader updates on a bounded sample of labelled rows; scoring
-is a sparse dot product per text inside each task.
+learnt with follow-the-regularised-leader updates from every labelled row: each task learns from
+its own rows, and the tasks' weights are averaged. Scoring is a sparse dot product per text inside
+each task.
 
 Texts without words have no features and get the model's bias. Null texts count as empty.
 """
@@ -13,18 +14,24 @@ Texts without words have no features and get the model's bias. Null texts count
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.llm.texts import WordNumbers, map_texts, mix, word_hash
+from bazaar.llm.texts import WordNumbers, blocks, map_texts, mix, word_hash
 
 BITS = 20
 LONGEST = 3
 STEP = np.uint64(0x9E3779B97F4A7C15)
 REPEATED = 0x3A5
+ALPHA, BETA, L1, L2 = 1.0, 1.0, 1e-4, 1e-3  # of the FTRL-proximal updates
+HELD_ROWS, COPY_ROWS = 2_000, 6_000  # rows learnt from at a time, and rows for each copy of the weights at least
+FIRST_PASSES, PASSES = 6, 2  # over the rows that a copy starts with, and over later ones
+SLICE = 1 << 12
 RUNS = re.compile(rb"([a-z\x80-\xff])[a-z\x80-\xff]+|([A-Z])[A-Z]+|([0-9])[0-9]+|(([^A-Za-z0-9\x80-\xff])\5+)")
 CLASSES = bytes.maketrans(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789" + bytes(range(128, 256)),
                           b"a" * 26 + b"A" * 26 + b"0" * 10 + b"a" * 128)
@@ -74,58 +81,71 @@ class QualityModel:
         return 1.0 / (1.0 + np.exp(-np.clip(total, -35, 35)))
 
 
-def follow_the_leader(rows: list[tuple[np.ndarray, np.ndarray, int]], passes: int = 6, alpha: float = 1.0,
-                      beta: float = 1.0, l1: float = 1e-4, l2: float = 1e-3) -> QualityModel:
-    """FTRL-proximal updates, one labelled row at a time, over (features, values, label)."""
-    z, n = np.zeros((1 << BITS) + 1), np.zeros((1 << BITS) + 1)
-
-    def weights(i: np.ndarray) -> np.ndarray:
-        return np.where(np.abs(z[i]) <= l1, 0.0,
-                        (np.sign(z[i]) * l1 - z[i]) / ((beta + np.sqrt(n[i])) / alpha + l2))
-
+def follow_the_leader(z: np.ndarray, n: np.ndarray, rows: list[tuple[np.ndarray, np.ndarray, int]]) -> None:
+    """FTRL-proximal updates of the state ``z``, ``n``, one labelled row of (features, values, label) at a time."""
     order = np.random.default_rng(7)
-    for _ in range(passes):
+    for _ in range(PASSES if n.any() else FIRST_PASSES):
         for k in order.permutation(len(rows)):
             index, value, label = rows[k]
-            w = weights(index)
+            own, root = n[index], np.sqrt(n[index])
+            w = leader(z[index], root)
             gradient = (1 / (1 + np.exp(-np.clip(w @ value, -35, 35))) - label) * value
-            step = (np.sqrt(n[index] + gradient ** 2) - np.sqrt(n[index])) / alpha
-            z[index] += gradient - step * w
-            n[index] += gradient ** 2
-    final = weights(np.arange(len(z)))
-    return QualityModel(final[:-1].astype(np.float32), float(final[-1]))
+            own += gradient ** 2
+            z[index] += gradient - (np.sqrt(own) - root) / ALPHA * w
+            n[index] = own
 
 
-def train_quality_model(labelled: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id",
-                        most_rows: int = 6_000) -> QualityModel:
-    """Learn from at most ``most_rows`` labelled rows, those whose keys hash lowest.
+def leader(z: np.ndarray, root: np.ndarray) -> np.ndarray:
+    """The weights that belong to ``z`` and the square root of ``n``."""
+    return np.where(np.abs(z) <= L1, 0.0, (np.sign(z) * L1 - z) / ((BETA + root) / ALPHA + L2))
 
-    Rows without a label are not used. Without any labelled row every text scores 0.5.
-    """
-    chosen = (labelled.where(F.col(label).isNotNull()).select(F.col(key).alias("k"), F.col(label).alias("y"), F.col(text).alias("t"))
-              .withColumn("h", F.xxhash64(F.col("k").cast("string"))))
-    bound = chosen.select("h").orderBy("h").limit(most_rows).agg(F.max("h")).first()[0]
-    if bound is None:
-        return QualityModel(np.zeros(1 << BITS, np.float32), 0.0)
 
-    def prepare():
-        numbers = WordNumbers(word_number)
+def sparse_rows(texts: list[str], labels: list[int], numbers: WordNumbers) -> list[tuple[np.ndarray, np.ndarray, int]]:
+    """Each text's distinct features with the bias, their values, and its label."""
+    index, owner, value = features(texts, numbers)
+    found, where = np.unique(owner << BITS | index, return_inverse=True)
+    value = np.bincount(where, value, len(found))
+    cuts = np.searchsorted(found, np.arange(1, len(texts)) << BITS)
+    return [(np.append(i, 1 << BITS).astype(np.int32), np.append(v, 1.0).astype(np.float32), y)
+            for i, v, y in zip(np.split(found & (1 << BITS) - 1, cuts), np.split(value, cuts), labels)]
 
-        def make(texts: list[str]):
-            index, owner, value = features(texts, numbers)
-            found, where = np.unique(owner << BITS | index, return_inverse=True)
-            value = np.bincount(where, value, len(found))
-            cuts = np.searchsorted(found, np.arange(1, len(texts)) << BITS)
-            return ([x.astype(np.int32).tobytes() for x in np.split(found & (1 << BITS) - 1, cuts)],
-                    [x.astype(np.float32).tobytes() for x in np.split(value, cuts)])
-        return make
 
-    rows = map_texts(chosen.where(F.col("h") <= bound), "t", [("i", "binary"), ("v", "binary")], prepare,
-                     keep=["h", "y"]).toPandas().sort_values("h", kind="stable")
-    bias = np.array([1 << BITS])
-    return follow_the_leader([
-        (np.append(np.frombuffer(i, np.int32), bias), np.append(np.frombuffer(v, np.float32), 1.0), int(y))
-        for i, v, y in zip(rows["i"], rows["v"], rows["y"])])
+def train_quality_model(labelled: DataFrame, text: str = "text", label: str = "quality") -> QualityModel:
+    """Learn from every labelled row. Without any, every text scores 0.5.
+
+    Tasks learn weights from their share of the rows, a few thousand rows at a time. A feature's final weight
+    is the mean of theirs, in which each counts by what it has learnt about that feature.
+    """
+    chosen = labelled.where(F.col(label).isNotNull()).select(F.col(label).cast("int").alias("y"), F.col(text).alias("t"))
+    copies = max(1, chosen.select("y").count() // COPY_ROWS)  # small tables train few copies
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, z, n = WordNumbers(word_number), np.zeros((1 << BITS) + 1), np.zeros((1 << BITS) + 1)
+        held: list[tuple[np.ndarray, np.ndarray, int]] = []
+        for block in blocks(batches, "t"):
+            held += sparse_rows([t or "" for t in block.column("t").to_pylist()], block.column("y").to_pylist(), numbers)
+            if len(held) >= HELD_ROWS:
+                follow_the_leader(z, n, held)
+                held = []
+        follow_the_leader(z, n, held)
+        weights = leader(z, np.sqrt(n))
+        if n.any():
+            for at in range(0, len(n), SLICE):
+                yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), *(pa.array([x[at:at + SLICE].astype(np.float32).tobytes()]) for x in (n, weights))],
+                                                 names=["at", "n", "w"])
+
+    def average(copies: pa.Table) -> pa.Table:
+        pairs = sorted(zip(copies.column("n").to_pylist(), copies.column("w").to_pylist()))
+        n, w = (np.stack([np.frombuffer(x, np.float32) for x in own]).astype(float) for own in zip(*pairs))
+        mean = (n * w).sum(axis=0) / np.maximum(n.sum(axis=0), 1e-30)
+        return pa.table({"at": copies.column("at")[:1], "w": [mean.astype(np.float32).tobytes()]})
+
+    learnt = chosen.coalesce(copies).mapInArrow(learn, "at int, n binary, w binary").groupBy("at").applyInArrow(average, "at int, w binary")
+    slices = sorted(learnt.collect())  # 4 MB whatever the data
+    if not slices:
+        return QualityModel(np.zeros(1 << BITS, np.float32), 0.0)
+    final = np.concatenate([np.frombuffer(row.w, np.float32) for row in slices])
+    return QualityModel(final[:-1], float(final[-1]))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", keep: list[str] | None = None) -> DataFrame:

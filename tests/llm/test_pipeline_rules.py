@@ -5,8 +5,9 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from bazaar.llm.quality_classifier import score_quality, train_quality_model
 from bazaar.llm.quality_rules import judge, train_rules
-from corpus_pipeline import keep_by_rules
+from corpus_pipeline import keep_by_rules, keep_good_quality
 
 
 def few_bad_among_many(spark):
@@ -44,3 +45,18 @@ def test_rule_stage_learns_from_every_labelled_document(spark, tmp_path):
     rows.drop("text").write.parquet(f"{tmp_path}/labels.parquet")
     kept = keep_by_rules(spark, rows, str(tmp_path))
     assert kept.where("quality = 0").isEmpty() and kept.count() > 0.98 * 6920
+
+
+def test_classifier_learns_from_every_labelled_row(spark, tmp_path):
+    rows = few_bad_among_many(spark)
+    assert score_quality(rows, train_quality_model(rows)).where("predicted != quality").isEmpty()
+    rows.drop("quality").write.parquet(f"{tmp_path}/documents.parquet")
+    rows.drop("text").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = keep_good_quality(spark, rows, str(tmp_path))
+    assert kept.where("quality = 0").isEmpty() and kept.count() == 6920
+
+
+def test_copies_of_the_classifier_are_averaged(spark, monkeypatch):
+    monkeypatch.setattr("bazaar.llm.quality_classifier.COPY_ROWS", 1000)
+    rows = few_bad_among_many(spark).repartition(16)
+    assert score_quality(rows, train_quality_model(rows)).where("predicted != quality").count() < 7
