@@ -2,7 +2,8 @@
 
 The base model counts words: a token's probability is its smoothed share of all training tokens.
 Texts are read once, in blocks of a few megabytes; each block asks once for the corpus-wide count of
-each of its distinct words, so a word travels once per block and not once per occurrence.
+each of its distinct words, so a word travels once per block and not once per occurrence. Answers
+come back only for words that other blocks hold too.
 
 The second model is the causal self-attention model of ``attention``. It learns from every window of
 every training text: tasks train copies on their share, and the copies' weights are averaged after
@@ -30,10 +31,11 @@ from bazaar.llm.texts import blocks, word_hash
 from bazaar.session import stored_copy
 
 REPLICA_TOKENS = 500_000
+BLOCK_BYTES = 6_000_000  # larger blocks hold fewer distinct words a megabyte
 ID = np.uint16  # stores ids of vocabularies up to 65,536 tokens
-CARRIED = ("block", "keys", "held", "sizes", "numbers", "times", "ends")
+CARRIED = ("block", "keys", "held", "sizes", "steps", "times", "ends", "trained")
 BLOCKS = {"keys": pa.list_(pa.int64()), "held": pa.list_(pa.bool_()), "sizes": pa.list_(pa.int64()), "ids": pa.binary(), "id_ends": pa.binary(),
-          "numbers": pa.binary(), "times": pa.binary(), "ends": pa.binary(), "words": pa.list_(pa.int64()), "trained": pa.list_(pa.int32())}
+          "steps": pa.binary(), "times": pa.binary(), "ends": pa.binary(), "words": pa.list_(pa.int64()), "trained": pa.list_(pa.int32())}
 SCORED = {"key": pa.int64(), "held_out": pa.bool_(), "words": pa.int64(), "known": pa.int64(), "logs": pa.float64(), "distinct": pa.float64(), "score": pa.float64()}
 
 
@@ -51,14 +53,14 @@ def read_texts(rows: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=shared.value, special_tokens={})
-        for block in blocks(batches, "text"):
+        for block in blocks(batches, "text", BLOCK_BYTES):
             texts, held = [t or "" for t in block.column("text").to_pylist()], block.column("held").to_pylist()
             ids, ends = encoded(encoding, texts)
             made = {"keys": block.column("key").to_pylist(), "held": held, "ids": ids.astype(ID).tobytes(), "id_ends": ends.tobytes(),
                     **count_words(texts, ~np.array(held))}
             yield pa.RecordBatch.from_arrays([pa.array([made[name]], kind) for name, kind in BLOCKS.items()], names=list(BLOCKS))
 
-    schema = ("keys array<bigint>, held array<boolean>, sizes array<bigint>, ids binary, id_ends binary, numbers binary, times binary, "
+    schema = ("keys array<bigint>, held array<boolean>, sizes array<bigint>, ids binary, id_ends binary, steps binary, times binary, "
               "ends binary, words array<bigint>, trained array<int>")
     return stored_copy(rows.mapInArrow(read, schema).withColumn("block", F.monotonically_increasing_id()), "blocks", "zstd", large_rows=True)
 
@@ -101,7 +103,7 @@ def train_attention(read: DataFrame, size: int, rounds: int = 1) -> AttentionMod
 
             for ids, ends in learnt_ids(batches):
                 source, target, _ = windows(ids, ends, len(own.inputs) - 1)
-                held.append((own.inputs[source], np.where(target >= 0, own.classes[target], -1)))
+                held.append((own.inputs[source], np.where(target >= 0, own.inputs[target], -1)))
                 seen += len(source)
                 if sum(len(x) for x, _ in held) > 100_000:
                     weights = step(weights)
@@ -121,7 +123,10 @@ def train_attention(read: DataFrame, size: int, rounds: int = 1) -> AttentionMod
 
 
 def count_words(texts: list[str], learnt: np.ndarray) -> dict[str, object]:
-    """Words per text, each text's distinct words with their number of times, and the block's distinct words."""
+    """Words per text, each text's distinct words with their number of times, and the block's distinct words.
+
+    Words are numbered, and each number is given by its step from the one before: small values take less room.
+    """
     index: dict[bytes, int] = defaultdict(count().__next__)  # numbers words in order of appearance
     numbers, times, sizes = [], [], []
     trained = np.zeros(0, np.int64)
@@ -135,7 +140,7 @@ def count_words(texts: list[str], learnt: np.ndarray) -> dict[str, object]:
         numbers.append(own)
         times.append(n.astype(np.int32))
         sizes.append(len(words))
-    return {"sizes": sizes, "numbers": np.concatenate(numbers).tobytes(), "times": np.concatenate(times).tobytes(),
+    return {"sizes": sizes, "steps": np.diff(np.concatenate(numbers), prepend=np.int32(0)).tobytes(), "times": np.concatenate(times).tobytes(),
             "ends": np.cumsum([len(x) for x in numbers], dtype=np.int64).tobytes(), "words": [word_hash(w) for w in index],
             "trained": trained[:len(index)].astype(np.int32)}
 
@@ -160,15 +165,16 @@ def score_texts(docs: DataFrame, held_out: Column, ranks: dict[bytes, int], text
     asked = read_blocks.select("block", F.posexplode(F.arrays_zip("words", "trained")).alias("place", "x"))
     whole = Window.partitionBy("word")  # a row per block at most
     counts = asked.select("block", "place", F.col("x.words").alias("word"), F.col("x.trained").alias("n")).select(
-        "block", "place", F.sum("n").over(whole).alias("count"), F.count("*").over(whole).alias("asked"))
+        "block", "place", F.sum("n").over(whole).alias("count"), F.count("*").over(whole).alias("asked")).where("asked > 1")
 
     def look_up(own: pa.Table, found: pa.Table) -> pa.Table:
         row = own.to_pylist()[0]
-        count = np.zeros(found.num_rows, np.int64)
+        count = np.array(row["trained"], np.int64)  # right for words of this block only
+        asked = np.ones(len(count))
         place = found.column("place").to_numpy()
-        count[place] = found.column("count").to_numpy()
-        distinct = (1 / found.column("asked").to_numpy()[found.column("count").to_numpy() > 0]).sum()
-        numbers, times, ends = np.frombuffer(row["numbers"], np.int32), np.frombuffer(row["times"], np.int32), np.frombuffer(row["ends"], np.int64)
+        count[place], asked[place] = found.column("count").to_numpy(), found.column("asked").to_numpy()
+        distinct = (1 / asked[count > 0]).sum()
+        numbers, times, ends = np.cumsum(np.frombuffer(row["steps"], np.int32)), np.frombuffer(row["times"], np.int32), np.frombuffer(row["ends"], np.int64)
         owner = np.repeat(np.arange(len(ends)), np.diff(np.append(0, ends)))
         many = len(ends)
         made = {"key": row["keys"], "held_out": row["held"], "words": row["sizes"],
